@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from adcredit.operators.attribution import (
     attribute_all_leads,
@@ -11,10 +12,10 @@ from adcredit.operators.attribution import (
     attribute_one_lead,
 )
 from adcredit.functions.rules import is_not_organic, is_paid
+from adcredit.plans import sqltext as S
 from adcredit.sources import read_leads, read_sessions
 from adcredit.sources.schemas import LEADS_SCHEMA
 from adcredit.sources.sinks import export_csv, output_path, read_csv, store
-from pyspark.sql import types as T
 
 ATTRIBUTION_SCHEMA = T.StructType(
     [
@@ -91,23 +92,10 @@ def first_paid_click_attribution(spark: SparkSession, tables_dir: str) -> DataFr
     return attribute_first_touch(read_sessions(spark, tables_dir), read_leads(spark, tables_dir))
 
 
-PAID_LIST_SQL = "('cpc', 'cpm', 'cpa', 'youtube', 'cpp', 'tg', 'social')"
-
-LAST_PAID_VISIT_SQL = f"""
-SELECT visitor_id, visit_date, source AS utm_source, medium AS utm_medium, campaign AS utm_campaign
-FROM (
-  SELECT *, row_number() OVER (
-      PARTITION BY visitor_id
-      ORDER BY visit_date DESC NULLS FIRST, source ASC NULLS LAST,
-               medium ASC NULLS LAST, campaign ASC NULLS LAST) AS rn
-  FROM sessions WHERE medium IN {PAID_LIST_SQL}
-) WHERE rn = 1
-"""
-
 LAST_PAID_CLICK_SQL = f"""
 SELECT p.visitor_id, p.visit_date, p.utm_source, p.utm_medium, p.utm_campaign,
        l.lead_id, l.created_at, l.amount, l.closing_reason, l.status_id
-FROM ({LAST_PAID_VISIT_SQL}) p
+FROM ({S.last_visit(S.PAID)}) p
 LEFT JOIN leads l ON p.visitor_id = l.visitor_id AND p.visit_date <= l.created_at
 """
 
@@ -118,37 +106,9 @@ ORDER BY amount DESC NULLS LAST, visit_date, utm_source, utm_medium, utm_campaig
 LIMIT 10
 """
 
+LAST_PAID_CLICK_ONE_LEAD_SQL = S.one_lead(S.PAID)
 
-def one_lead_sql(visit_filter: str) -> str:
-    """SQL of last-touch attribution with the earliest qualifying lead."""
-    return f"""
-SELECT visitor_id, visit_date, utm_source, utm_medium, utm_campaign,
-       lead_id, created_at, amount, closing_reason, status_id
-FROM (
-  SELECT p.*, l.lead_id, l.created_at, l.amount, l.closing_reason, l.status_id,
-         row_number() OVER (
-           PARTITION BY p.visitor_id
-           ORDER BY l.created_at NULLS LAST, l.lead_id NULLS LAST, l.amount NULLS LAST,
-                    l.status_id NULLS LAST, l.closing_reason NULLS LAST) AS lrn
-  FROM (
-    SELECT visitor_id, visit_date, source AS utm_source, medium AS utm_medium,
-           campaign AS utm_campaign
-    FROM (
-      SELECT *, row_number() OVER (
-          PARTITION BY visitor_id
-          ORDER BY visit_date DESC NULLS FIRST, source ASC NULLS LAST,
-                   medium ASC NULLS LAST, campaign ASC NULLS LAST) AS rn
-      FROM sessions WHERE {visit_filter}
-    ) WHERE rn = 1
-  ) p
-  LEFT JOIN leads l ON p.visitor_id = l.visitor_id AND p.visit_date <= l.created_at
-) WHERE lrn = 1
-"""
-
-
-LAST_PAID_CLICK_ONE_LEAD_SQL = one_lead_sql(f"medium IN {PAID_LIST_SQL}")
-
-LAST_NON_ORGANIC_TOUCH_SQL = one_lead_sql("medium IS NOT NULL AND medium <> 'organic'")
+LAST_NON_ORGANIC_TOUCH_SQL = S.one_lead(S.NOT_ORGANIC)
 
 FIRST_PAID_CLICK_ATTRIBUTION_SQL = f"""
 SELECT visitor_id, visit_date, utm_source, utm_medium, utm_campaign,
@@ -168,7 +128,7 @@ FROM (
           ORDER BY visit_date ASC, source ASC NULLS LAST,
                    medium ASC NULLS LAST, campaign ASC NULLS LAST) AS rn
       FROM sessions
-      WHERE medium IN {PAID_LIST_SQL} AND visitor_id IS NOT NULL AND visit_date IS NOT NULL
+      WHERE {S.PAID} AND visitor_id IS NOT NULL AND visit_date IS NOT NULL
     ) WHERE rn = 1
   ) p
   LEFT JOIN leads l ON p.visitor_id = l.visitor_id AND p.visit_date <= l.created_at

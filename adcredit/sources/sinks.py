@@ -70,7 +70,8 @@ def export_csv(df: DataFrame, path: str, single_file: bool = False) -> None:
     """Write a CSV folder: header, UTF-8, millisecond timestamps, NULL as empty.
 
     NULL is written as an empty unquoted field and an empty string as ``""``,
-    so the two stay apart when the file is read back.
+    so the two stay apart when the file is read back.  Blanks around values
+    are kept: tags are compared as stored.
     """
     out = df.coalesce(1) if single_file else df
     (
@@ -82,6 +83,8 @@ def export_csv(df: DataFrame, path: str, single_file: bool = False) -> None:
         .option("nullValue", "")
         .option("emptyValue", '""')
         .option("escapeQuotes", True)
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
         .csv(path)
     )
 
@@ -97,6 +100,8 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
         .option("nullValue", "")
         .option("emptyValue", "")
         .option("mode", "FAILFAST")
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
         .csv(path)
     )
 
@@ -111,5 +116,7 @@ def read_csv_text(spark: SparkSession, path: str, columns: list[str]) -> DataFra
         .option("encoding", "UTF-8")
         .option("nullValue", "")
         .option("mode", "FAILFAST")
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
         .csv(path)
     )
