@@ -57,6 +57,11 @@ def duck_for(tables_dir: str) -> duckdb.DuckDBPyConnection:
     con = duckdb.connect()
     for t in RAW_TABLES:
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{tables_dir}/{t}.parquet')")
+    # The export order of the leads, for "newest exported state" statements.
+    con.execute(
+        "CREATE VIEW leads_ordered AS SELECT * FROM "
+        f"read_parquet('{tables_dir}/leads.parquet', file_row_number = true)"
+    )
     return con
 
 

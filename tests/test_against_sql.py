@@ -46,6 +46,29 @@ JOBS = {
         "campaign_profit",
         "spend_reconciliation",
     ],
+    "adcredit.plans.leads": [
+        "lead_status_conflicts",
+        "lead_current_state",
+        "repeat_buyers",
+        "unattributed_leads",
+        "visitor_profile",
+    ],
+    "adcredit.plans.analysis": [
+        "paid_rule_disagreement",
+        "utm_tag_variants",
+        "top_visitors",
+        "lead_latency_by_source",
+        "weekly_cohort_conversion",
+        "new_vs_returning_daily",
+        "source_overlap",
+        "week_over_week_traffic",
+        "top_campaigns_per_week",
+        "revenue_by_lead_date",
+        "lead_outcome_by_source",
+        "bot_filtered_daily_traffic",
+        "spend_anomaly_days",
+        "data_quality_summary",
+    ],
 }
 
 CASES = [(module, name) for module, names in JOBS.items() for name in names]
