@@ -104,7 +104,7 @@ def utm_tag_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
 def top_visitors(spark: SparkSession, tables_dir: str, k: int = 20) -> DataFrame:
     """The ``k`` visitors with the most visits, with share, active days and sources."""
     sessions = read_sessions(spark, tables_dir)
-    total = sessions.agg(F.count(F.lit(1)).alias("all_rows"))
+    all_rows = sessions.agg(F.count(F.lit(1))).scalar()
     per_visitor = (
         sessions.filter(F.col("visitor_id").isNotNull())
         .groupBy("visitor_id")
@@ -116,11 +116,11 @@ def top_visitors(spark: SparkSession, tables_dir: str, k: int = 20) -> DataFrame
     )
     order = [F.col("visits").desc(), F.col("visitor_id").asc()]
     top = per_visitor.orderBy(*order).limit(k)
-    return top.crossJoin(total).select(
+    return top.select(
         F.row_number().over(Window.orderBy(*order)).alias("rank"),
         "visitor_id",
         "visits",
-        percent("visits", "all_rows").alias("share_percent"),
+        percent("visits", all_rows).alias("share_percent"),
         "active_days",
         "sources",
     )
@@ -357,8 +357,7 @@ def bot_filtered_daily_traffic(
             calendar_date("visit_date").alias("visit_date"),
         ],
     )
-    removed = crawlers.agg(F.count(F.lit(1)).alias("crawlers"))
-    return daily.crossJoin(removed)
+    return daily.withColumn("crawlers", crawlers.agg(F.count(F.lit(1))).scalar())
 
 
 def spend_anomaly_days(spark: SparkSession, tables_dir: str, z: float = 3.0, min_days: int = 7) -> DataFrame:

@@ -115,16 +115,13 @@ def spend_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
         .join(ya.select("cost_day", *UTM), ["cost_day", *UTM], "left_anti")
         .agg(F.sum("cost").alias("attached"))
     )
-    totals = {
-        name: ads[name].agg(F.sum("daily_spent").alias("total_spend")) for name in ("yandex", "vk")
-    }
     rows = []
     for name, attached in (("yandex", ya_attached), ("vk", vk_attached)):
         rows.append(
-            totals[name].crossJoin(attached).select(
+            ads[name].agg(
                 F.lit(name).alias("ad_platform"),
-                F.coalesce("total_spend", F.lit(0)).alias("total_spend"),
-                F.coalesce("attached", F.lit(0)).alias("attached_spend"),
+                F.coalesce(F.sum("daily_spent"), F.lit(0)).alias("total_spend"),
+                F.coalesce(attached.scalar(), F.lit(0)).alias("attached_spend"),
             )
         )
     out = rows[0].unionByName(rows[1])

@@ -141,14 +141,14 @@ def lead_authors(spark: SparkSession, tables_dir: str) -> DataFrame:
 def click_to_lead_conversion(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Lead authors as a percentage of all distinct visitors.
 
-    Two one-row aggregates joined by a cross join of 1 x 1 rows.  Lead
-    authors are not matched to visitors, so the rate can pass 100.
+    The lead-author count is a scalar subquery beside the visitor count.
+    Lead authors are not matched to visitors, so the rate can pass 100.
     """
-    visitors = read_sessions(spark, tables_dir).agg(
-        F.count_distinct("visitor_id").alias("total_unique_visitors")
+    authors = read_leads(spark, tables_dir).agg(F.count_distinct("visitor_id"))
+    both = read_sessions(spark, tables_dir).agg(
+        F.count_distinct("visitor_id").alias("total_unique_visitors"),
+        authors.scalar().alias("total_lead_authors"),
     )
-    authors = read_leads(spark, tables_dir).agg(F.count_distinct("visitor_id").alias("total_lead_authors"))
-    both = visitors.crossJoin(authors)
     return both.withColumn(
         "click_to_lead_conversion_rate", percent("total_lead_authors", "total_unique_visitors")
     )

@@ -69,6 +69,13 @@ JOBS = {
         "spend_anomaly_days",
         "data_quality_summary",
     ],
+    "adcredit.plans.multitouch": [
+        "linear_touch_attribution",
+        "time_decay_attribution",
+        "conversion_paths",
+        "shapley_source_attribution",
+        "visit_journeys",
+    ],
 }
 
 CASES = [(module, name) for module, names in JOBS.items() for name in names]
