@@ -14,10 +14,15 @@ warehouse so that checkpoints never land on a machine-local temp folder.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 CSV_TIMESTAMP_FORMAT = "yyyy-MM-dd HH:mm:ss.SSS"
 
+# Stand-in the reader gives a quoted empty field, told apart from an empty
+# (NULL) field and turned back into an empty string after parsing.
+_EMPTY_MARK = "\u0000empty\u0000"
+
 
 def warehouse_dir(spark: SparkSession) -> str:
     return spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
@@ -83,6 +88,7 @@ def export_csv(df: DataFrame, path: str, single_file: bool = False) -> None:
         .option("nullValue", "")
         .option("emptyValue", '""')
         .option("escapeQuotes", True)
+        .option("escape", '"')
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
         .csv(path)
@@ -91,32 +97,48 @@ def export_csv(df: DataFrame, path: str, single_file: bool = False) -> None:
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Read an exported CSV folder back with an explicit schema (never inferred)."""
-    return (
+    raw = (
         spark.read.schema(schema)
         .option("header", True)
         .option("encoding", "UTF-8")
         .option("timestampNTZFormat", CSV_TIMESTAMP_FORMAT)
         .option("dateFormat", "yyyy-MM-dd")
         .option("nullValue", "")
-        .option("emptyValue", "")
+        .option("emptyValue", _EMPTY_MARK)
+        .option("escape", '"')
         .option("mode", "FAILFAST")
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
         .csv(path)
     )
+    return _restore_empty(raw)
 
 
 def read_csv_text(spark: SparkSession, path: str, columns: list[str]) -> DataFrame:
     """Read an exported CSV folder back as text columns, header checked by name."""
     schema = T.StructType([T.StructField(c, T.StringType()) for c in columns])
-    return (
+    raw = (
         spark.read.schema(schema)
         .option("header", True)
         .option("enforceSchema", False)
         .option("encoding", "UTF-8")
         .option("nullValue", "")
+        .option("emptyValue", _EMPTY_MARK)
+        .option("escape", '"')
         .option("mode", "FAILFAST")
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
         .csv(path)
     )
+    return _restore_empty(raw)
+
+
+def _restore_empty(df: DataFrame) -> DataFrame:
+    return df.select(
+        *[
+            F.when(F.col(f.name) == F.lit(_EMPTY_MARK), F.lit("")).otherwise(F.col(f.name)).alias(f.name)
+            if isinstance(f.dataType, T.StringType)
+            else F.col(f.name)
+            for f in df.schema.fields
+        ]
+    )

@@ -69,6 +69,11 @@ JOBS = {
         "spend_anomaly_days",
         "data_quality_summary",
     ],
+    "adcredit.plans.ingest": [
+        "ingest_sessions",
+        "ingest_ad_spend",
+        "last_paid_click_csv_export",
+    ],
     "adcredit.plans.multitouch": [
         "linear_touch_attribution",
         "time_decay_attribution",
