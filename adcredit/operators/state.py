@@ -1,36 +1,47 @@
 """Current-state tables kept up to date by idempotent merges.
 
-A state table holds one row per key: the newest version by an order key
-stored with the row.  It is partitioned by ``bucket = pmod(xxhash64(key), n)``
-and a merge rewrites only the buckets its updates touch, with Spark's dynamic
-partition overwrite (output is staged, then swapped in per bucket).
-
-Because the order key travels with the row, merging the same updates again,
-or re-running a merge that stopped half-way, yields the same table: the
-newest version of every key wins no matter how often it has been seen.
+A state table holds one row per key: the best version by a rank computed
+from the row itself (newest export position, latest visit, last batch).  It
+is partitioned by ``bucket = pmod(xxhash64(keys), n)`` and a merge rewrites
+only the buckets its updates touch, with Spark's dynamic partition overwrite
+(output is staged, then swapped in per bucket).
+
+The rank travels with the row, so merging the same updates again, or
+re-running a merge that stopped half-way, yields the same table: the best
+version of every key wins however often it has been seen.  This is what
+makes re-delivered streaming batches harmless.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 DEFAULT_BUCKETS = 64
 
+RankFn = Callable[[], Column]
+
 
-def bucket_of(key: str, buckets: int) -> F.Column:
-    return F.pmod(F.xxhash64(F.col(key)), F.lit(buckets)).cast("int")
+def bucket_of(keys: list[str], buckets: int) -> Column:
+    return F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(buckets)).cast("int")
+
+
+def best_per_key(rows: DataFrame, keys: list[str], rank: RankFn, payload: list[str], best: str = "max") -> DataFrame:
+    """The row with the greatest (or least) ``rank`` per key, as a partial aggregate."""
+    agg = F.max if best == "max" else F.min
+    values = [c for c in payload if c not in keys]
+    picked = rows.groupBy(*keys).agg(agg(F.struct(rank().alias("_rank"), *[F.col(c) for c in values])).alias("m"))
+    return picked.select(*keys, *[F.col("m")[c].alias(c) for c in values])
 
 
 def latest_per_key(rows: DataFrame, key: str, order: list[str], payload: list[str]) -> DataFrame:
-    """The row with the greatest ``order`` per ``key`` (a partial aggregate)."""
-    picked = rows.groupBy(key).agg(
-        F.max(F.struct(*[F.col(c) for c in order], *[F.col(c) for c in payload if c != key])).alias("m")
-    )
-    return picked.select(
-        key, *[F.col("m")[c].alias(c) for c in order], *[F.col("m")[c].alias(c) for c in payload if c != key]
-    )
+    """The row with the greatest ``order`` columns per ``key``, order columns kept."""
+    return best_per_key(
+        rows, [key], lambda: F.struct(*[F.col(c) for c in order]), [*order, *payload], "max"
+    ).select(key, *order, *[c for c in payload if c != key])
 
 
 def read_state(spark: SparkSession, path: str) -> DataFrame | None:
@@ -40,24 +51,25 @@ def read_state(spark: SparkSession, path: str) -> DataFrame | None:
         return None
 
 
-def merge_latest(
+def merge_state(
     spark: SparkSession,
     path: str,
     updates: DataFrame,
-    key: str,
-    order: list[str],
+    keys: list[str],
+    rank: RankFn,
     payload: list[str],
+    best: str = "max",
     buckets: int = DEFAULT_BUCKETS,
 ) -> None:
     """Merge ``updates`` into the state table at ``path`` (created when missing)."""
-    columns = [key, *order, *[c for c in payload if c != key]]
-    fresh = updates.select(*columns).withColumn("bucket", bucket_of(key, buckets))
+    columns = [*keys, *[c for c in payload if c not in keys]]
+    fresh = updates.select(*columns).withColumn("bucket", bucket_of(keys, buckets))
     state = read_state(spark, path)
     if state is not None:
         touched = fresh.select("bucket").distinct()
         current = state.join(touched, "bucket", "left_semi").select(*columns, "bucket")
         fresh = current.unionByName(fresh)
-    merged = latest_per_key(fresh, key, order, payload).withColumn("bucket", bucket_of(key, buckets))
+    merged = best_per_key(fresh, keys, rank, columns, best).withColumn("bucket", bucket_of(keys, buckets))
     (
         merged.repartition("bucket")
         .write.mode("overwrite")
@@ -65,3 +77,18 @@ def merge_latest(
         .partitionBy("bucket")
         .parquet(path)
     )
+
+
+def merge_latest(
+    spark: SparkSession,
+    path: str,
+    updates: DataFrame,
+    key: str,
+    order: list[str],
+    payload: list[str],
+    buckets: int = DEFAULT_BUCKETS,
+) -> None:
+    """Merge keeping, per ``key``, the row with the greatest ``order`` columns."""
+    merge_state(
+        spark, path, updates, [key], lambda: F.struct(*[F.col(c) for c in order]), [*order, *payload], "max", buckets
+    )

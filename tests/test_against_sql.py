@@ -74,6 +74,13 @@ JOBS = {
         "ingest_ad_spend",
         "last_paid_click_csv_export",
     ],
+    "adcredit.streaming.jobs": [
+        "sessions_stream_append",
+        "stream_daily_traffic",
+        "stream_spend_totals",
+        "leads_stream_upsert",
+        "stream_last_paid_click",
+    ],
     "adcredit.plans.multitouch": [
         "linear_touch_attribution",
         "time_decay_attribution",
