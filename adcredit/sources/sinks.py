@@ -78,7 +78,9 @@ def export_csv(df: DataFrame, path: str, single_file: bool = False) -> None:
     so the two stay apart when the file is read back.  Blanks around values
     are kept: tags are compared as stored.
     """
-    out = df.coalesce(1) if single_file else df
+    # repartition(1) moves only the final rows; coalesce(1) would pull the
+    # whole upstream stage into one task.
+    out = df.repartition(1) if single_file else df
     (
         out.write.mode("overwrite")
         .option("header", True)
