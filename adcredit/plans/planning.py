@@ -10,14 +10,17 @@ from adcredit.operators.planning import FORECAST_SCHEMA, forecast_daily_visits,
 from adcredit.operators.spend import UTM
 from adcredit.plans.campaigns import daily_campaign_rows
 from adcredit.sources import read_sessions
-from adcredit.sources.sinks import store
+from adcredit.sources.sinks import output_path, store, write_table
 
 
 def daily_visits_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Daily visits per source and medium for the four weeks after the last visit day.
 
-    Visits are counted per day and channel by Spark; each channel's last
-    twelve weeks are fitted in its own group.  The forecast is stored.
+    Visits are counted per day and channel by Spark and the counts are
+    stored (one row per channel and day, small next to the visits), so the
+    last visit day and the fit both read that table instead of scanning the
+    visits twice.  Each channel's last twelve weeks are fitted in its own
+    group.  The forecast is stored.
     """
     sessions = read_sessions(spark, tables_dir)
     daily = (
@@ -29,6 +32,7 @@ def daily_visits_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
         )
         .agg(F.count(F.lit(1)).alias("visits"))
     )
+    daily = write_table(daily, output_path(spark, "daily_visits_forecast/daily_counts"))
     end = daily.agg(F.max("day")).first()[0]
     if end is None:
         return spark.createDataFrame([], FORECAST_SCHEMA)
