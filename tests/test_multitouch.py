@@ -1,4 +1,4 @@
-"""Path and journey operators: bucket boundaries, gaps, and the Markov solve."""
+"""Path and journey operators, the Markov solve, and multi-touch credit against brute force."""
 
 from __future__ import annotations
 
@@ -96,3 +96,67 @@ def test_paths_match_sql_paths(spark, odd_dir):
     )
     got = {r.path: (r.visitors, r.converted) for r in M.conversion_paths(spark, odd_dir).collect()}
     assert got == expected
+
+
+# Each lead's touches by a direct lead-by-visit comparison, with the share each touch gets.
+_TOUCH_SHARES_SQL = """
+WITH cur AS (
+    SELECT * FROM (
+        SELECT *, row_number() OVER (PARTITION BY lead_id ORDER BY file_row_number DESC) AS rn
+        FROM leads_ordered WHERE visitor_id IS NOT NULL
+    ) WHERE rn = 1
+),
+touches AS (
+    SELECT c.lead_id, s.source, s.medium, s.campaign,
+           coalesce(c.amount, 0) AS amount_value,
+           CASE WHEN c.closing_reason = 'Успешная продажа' OR c.status_id = 142 THEN 1.0 ELSE 0.0 END
+               AS purchase_value,
+           {weight} AS w
+    FROM cur c
+    JOIN sessions s
+      ON s.visitor_id = c.visitor_id
+     AND s.medium IN ('cpc', 'cpm', 'cpa', 'youtube', 'cpp', 'tg', 'social')
+     AND s.visit_date >= c.created_at - INTERVAL 30 DAY
+     AND s.visit_date <= c.created_at
+)
+SELECT source, medium, campaign,
+       sum(w / total) AS credited_leads,
+       sum(amount_value * w / total) AS credited_revenue,
+       sum(purchase_value * w / total) AS credited_purchases
+FROM (SELECT *, sum(w) OVER (PARTITION BY lead_id) AS total FROM touches)
+GROUP BY source, medium, campaign
+"""
+
+_HALF_LIFE_WEIGHT = (
+    "pow(2.0, -(epoch_us(c.created_at) - epoch_us(s.visit_date)) / (7 * 86400 * 1e6))"
+)
+
+
+@pytest.mark.parametrize(
+    ("job", "weight"),
+    [("linear_touch_attribution", "1.0"), ("time_decay_attribution", _HALF_LIFE_WEIGHT)],
+)
+def test_touch_credit_matches_brute_force(spark, odd_dir, job, weight):
+    con = duck_for(odd_dir)
+    expected = {
+        (s, m, c): (leads, revenue, purchases)
+        for s, m, c, leads, revenue, purchases in con.execute(_TOUCH_SHARES_SQL.format(weight=weight)).fetchall()
+    }
+    got = {
+        (r.utm_source, r.utm_medium, r.utm_campaign): (r.credited_leads, r.credited_revenue, r.credited_purchases)
+        for r in getattr(M, job)(spark, odd_dir).collect()
+    }
+    assert set(got) == set(expected)
+    for key, values in expected.items():
+        assert got[key] == pytest.approx(values, rel=1e-9, abs=1e-9), key
+
+
+def test_touch_credit_sums_to_leads_with_touches(spark, odd_dir):
+    """Every lead with at least one touch hands out exactly one lead of credit."""
+    con = duck_for(odd_dir)
+    per_lead = _TOUCH_SHARES_SQL.format(weight="1.0").split("SELECT source, medium, campaign,")[0]
+    leads_with_touches = con.execute(per_lead + "SELECT count(DISTINCT lead_id) FROM touches").fetchone()[0]
+    assert leads_with_touches > 0
+    for job in ("linear_touch_attribution", "time_decay_attribution"):
+        total = sum(r.credited_leads for r in getattr(M, job)(spark, odd_dir).collect())
+        assert total == pytest.approx(leads_with_touches, rel=1e-9)
