@@ -6,6 +6,11 @@ on (visitor, calendar day) against the lead repeated once per day of its
 window, followed by the exact time test.  The day key spreads a crawler's
 visits over many join keys instead of one, and AQE can split what remains.
 
+Equal (linear) credit needs only how many touches each UTM triple has per
+lead, which :func:`windowed_touch_counts` gets from running visit counts
+without building the pairs at all.  Time-decay credit weighs each touch by
+its own age and still uses the pairs.
+
 Credit is then computed without collecting any lead's touches: touches are
 summed per (lead, UTM triple) in a partial aggregate, each lead's total
 weight is a window over those few rows, and credits are summed per triple.
@@ -20,6 +25,7 @@ from pyspark.sql import functions as F
 
 from adcredit.functions.dates import epoch_micros
 from adcredit.functions.rules import is_paid, sale_or_won
+from adcredit.operators.sequences import hour_bucket
 from adcredit.operators.spend import UTM
 
 DAY_MICROS = 86_400_000_000
@@ -58,8 +64,74 @@ def lead_touches(sessions: DataFrame, leads: DataFrame, lookback_days: int = 30)
     return joined.drop("t_visitor", "t_day", "touch_day")
 
 
-def linear_weight() -> Column:
-    return F.lit(1.0)
+def windowed_touch_counts(sessions: DataFrame, leads: DataFrame, lookback_days: int = 30) -> DataFrame:
+    """Per (lead, UTM triple): the visitor's paid visits with created_at - lookback <= visit_date <= created_at.
+
+    The same touches as :func:`lead_touches`, counted without pairing a lead
+    with each visit.  For every UTM triple the visitor used, the count is
+    the visitor's running number of paid visits of that triple at
+    created_at, minus the running number just before created_at - lookback.
+    Running numbers come from windows inside (visitor, triple, hour)
+    buckets plus a sum over the earlier buckets, so a task holds at most one
+    hour of one visitor's visits, and rows grow with leads times the
+    visitor's triples, not with its visits.  Returns lead_id, the UTM
+    triple, ``touches`` (> 0) and the lead's other columns.
+    """
+    lookback = F.expr(f"INTERVAL {lookback_days} DAYS")
+    triple = F.to_json(F.struct(*[F.col(c) for c in UTM]))
+    visits = sessions.filter(
+        is_paid() & F.col("visitor_id").isNotNull() & F.col("visit_date").isNotNull()
+    ).select(
+        "visitor_id",
+        F.col("source").alias("utm_source"),
+        F.col("medium").alias("utm_medium"),
+        F.col("campaign").alias("utm_campaign"),
+        F.col("visit_date").alias("t"),
+    ).withColumn("triple", triple)
+    used = visits.select("visitor_id", "triple", *UTM).distinct()
+    lead_cols = [c for c in leads.columns if c not in ("visitor_id", *UTM)]
+    asked = leads.filter(F.col("visitor_id").isNotNull() & F.col("created_at").isNotNull()).join(used, "visitor_id")
+
+    # Visits count at their time; a window end counts visits at or before it
+    # (kind 2 sorts after a visit of the same instant), a window start counts
+    # visits strictly before it (kind 0 sorts first).
+    def probes(at: Column, kind: int) -> DataFrame:
+        return asked.select(
+            "visitor_id", "triple", at.alias("t"), F.lit(kind).alias("kind"), "lead_id", F.lit(0).alias("is_visit")
+        )
+
+    events = (
+        visits.select(
+            "visitor_id", "triple", "t", F.lit(1).alias("kind"), F.lit(None).cast("string").alias("lead_id"),
+            F.lit(1).alias("is_visit"),
+        )
+        .unionByName(probes(F.col("created_at"), 2))
+        .unionByName(probes(F.col("created_at") - lookback, 0))
+        .withColumn("hb", hour_bucket("t"))
+    )
+    inside = Window.partitionBy("visitor_id", "triple", "hb").orderBy("t", "kind", "lead_id").rowsBetween(
+        Window.unboundedPreceding, Window.currentRow
+    )
+    running = events.select(
+        "visitor_id", "triple", "hb", "kind", "lead_id", F.sum("is_visit").over(inside).alias("in_bucket")
+    ).filter(F.col("kind") != 1)
+    totals = events.groupBy("visitor_id", "triple", "hb").agg(F.sum("is_visit").alias("n"))
+    earlier = Window.partitionBy("visitor_id", "triple").orderBy("hb").rowsBetween(Window.unboundedPreceding, -1)
+    before = totals.select(
+        "visitor_id", "triple", "hb", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("before_bucket")
+    )
+    running_total = F.col("before_bucket") + F.col("in_bucket")
+    counted = running.join(before, ["visitor_id", "triple", "hb"]).groupBy("lead_id", "triple").agg(
+        (
+            F.sum(F.when(F.col("kind") == 2, running_total).otherwise(0))
+            - F.sum(F.when(F.col("kind") == 0, running_total).otherwise(0))
+        ).alias("touches")
+    )
+    return (
+        counted.filter(F.col("touches") > 0)
+        .join(asked.select("lead_id", "triple", *UTM, *[c for c in lead_cols if c != "lead_id"]), ["lead_id", "triple"])
+        .drop("triple")
+    )
 
 
 def half_life_weight(half_life_days: float = 7.0) -> Column:

@@ -13,7 +13,7 @@ from adcredit.operators.multitouch import (
     half_life_weight,
     lead_touches,
     lead_values,
-    linear_weight,
+    windowed_touch_counts,
 )
 from adcredit.operators.sequences import collapsed_paths, journeys
 from adcredit.operators.state import latest_per_key
@@ -32,9 +32,13 @@ def _current_leads_with_visitor(spark: SparkSession, tables_dir: str) -> DataFra
 
 
 def linear_touch_attribution(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Each lead split equally over its visitor's paid visits in the 30 days before it."""
-    touches = lead_touches(read_sessions(spark, tables_dir), _current_leads_with_visitor(spark, tables_dir))
-    return credit_touches(touches, linear_weight())
+    """Each lead split equally over its visitor's paid visits in the 30 days before it.
+
+    Touches are counted per (lead, UTM triple) from running visit counts, so
+    no lead is paired with each of its visitor's visits.
+    """
+    counts = windowed_touch_counts(read_sessions(spark, tables_dir), _current_leads_with_visitor(spark, tables_dir))
+    return credit_touches(counts, F.col("touches").cast("double"))
 
 
 def time_decay_attribution(spark: SparkSession, tables_dir: str) -> DataFrame:

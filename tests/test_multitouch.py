@@ -160,3 +160,39 @@ def test_touch_credit_sums_to_leads_with_touches(spark, odd_dir):
     for job in ("linear_touch_attribution", "time_decay_attribution"):
         total = sum(r.credited_leads for r in getattr(M, job)(spark, odd_dir).collect())
         assert total == pytest.approx(leads_with_touches, rel=1e-9)
+
+
+def test_windowed_counts_equal_pairs_at_window_edges(spark):
+    from adcredit.operators.multitouch import lead_touches, windowed_touch_counts
+    from adcredit.sources.schemas import SESSIONS_SCHEMA
+
+    created = dt.datetime(2024, 3, 31, 12, 0)
+    start = created - dt.timedelta(days=30)
+    # Made-up visits around both ends of one visitor's 30-day window.
+    visits = [
+        ("v1", start, "ya", "cpc", "a", None),
+        ("v1", start - dt.timedelta(microseconds=1), "ya", "cpc", "a", None),
+        ("v1", created, "ya", "cpc", "a", None),
+        ("v1", created, "ya", "cpc", "a", None),
+        ("v1", created + dt.timedelta(microseconds=1), "ya", "cpc", "a", None),
+        ("v1", dt.datetime(2024, 3, 15, 23, 59, 59), "vk", "cpm", None, None),
+        ("v1", dt.datetime(2024, 3, 16, 0, 0, 0), "vk", "cpm", None, None),
+        ("v1", dt.datetime(2024, 3, 16, 0, 0, 0), "vk", "organic", None, None),
+        ("v2", dt.datetime(2024, 3, 20), "ya", "cpc", "a", None),
+        (None, dt.datetime(2024, 3, 20), "ya", "cpc", "a", None),
+    ]
+    leads = spark.createDataFrame(
+        [("v1", "L1", created), ("v1", "L2", created), ("v2", "L3", start), ("v3", "L4", created)],
+        "visitor_id string, lead_id string, created_at timestamp_ntz",
+    )
+    sessions = spark.createDataFrame(visits, SESSIONS_SCHEMA)
+    pairs = lead_touches(sessions, leads).groupBy("lead_id", "utm_source", "utm_medium", "utm_campaign").count()
+    expected = sorted(tuple(r) for r in pairs.collect())
+    got = sorted(
+        tuple(r)
+        for r in windowed_touch_counts(sessions, leads)
+        .select("lead_id", "utm_source", "utm_medium", "utm_campaign", "touches")
+        .collect()
+    )
+    assert got == expected
+    assert ("L1", "ya", "cpc", "a", 3) in got
