@@ -6,10 +6,10 @@ on (visitor, calendar day) against the lead repeated once per day of its
 window, followed by the exact time test.  The day key spreads a crawler's
 visits over many join keys instead of one, and AQE can split what remains.
 
-Equal (linear) credit needs only how many touches each UTM triple has per
-lead, which :func:`windowed_touch_counts` gets from running visit counts
-without building the pairs at all.  Time-decay credit weighs each touch by
-its own age and still uses the pairs.
+Credit needs only, per lead and UTM triple, how many touches there are and
+their summed half-life weights; :func:`windowed_touch_counts` gets both
+from running sums without building the pairs at all.  :func:`lead_touches`
+still lists the pairs themselves, for auditing the touches of given leads.
 
 Credit is then computed without collecting any lead's touches: touches are
 summed per (lead, UTM triple) in a partial aggregate, each lead's total
@@ -29,6 +29,7 @@ from adcredit.operators.sequences import hour_bucket
 from adcredit.operators.spend import UTM
 
 DAY_MICROS = 86_400_000_000
+HOUR_MICROS = 3_600_000_000
 
 
 def lead_touches(sessions: DataFrame, leads: DataFrame, lookback_days: int = 30) -> DataFrame:
@@ -64,20 +65,32 @@ def lead_touches(sessions: DataFrame, leads: DataFrame, lookback_days: int = 30)
     return joined.drop("t_visitor", "t_day", "touch_day")
 
 
-def windowed_touch_counts(sessions: DataFrame, leads: DataFrame, lookback_days: int = 30) -> DataFrame:
+def windowed_touch_counts(
+    sessions: DataFrame, leads: DataFrame, lookback_days: int = 30, half_life_days: float = 7.0
+) -> DataFrame:
     """Per (lead, UTM triple): the visitor's paid visits with created_at - lookback <= visit_date <= created_at.
 
-    The same touches as :func:`lead_touches`, counted without pairing a lead
-    with each visit.  For every UTM triple the visitor used, the count is
-    the visitor's running number of paid visits of that triple at
+    The same touches as :func:`lead_touches`, summarised without pairing a
+    lead with each visit.  For every UTM triple the visitor used, the count
+    is the visitor's running number of paid visits of that triple at
     created_at, minus the running number just before created_at - lookback.
     Running numbers come from windows inside (visitor, triple, hour)
     buckets plus a sum over the earlier buckets, so a task holds at most one
     hour of one visitor's visits, and rows grow with leads times the
-    visitor's triples, not with its visits.  Returns lead_id, the UTM
-    triple, ``touches`` (> 0) and the lead's other columns.
+    visitor's triples, not with its visits.
+
+    ``decayed`` is the sum of 2 ** (-(created_at - visit_date) / half_life)
+    over the same touches, from the same running sums.  Each visit's term is
+    split into exact factors: its offset inside its hour bucket, the bucket's
+    offset from the triple's latest visit, and that visit's offset from the
+    lead.  Every stored factor is at most about 1, so nothing overflows; terms
+    underflow only for histories longer than about 1000 half-lives.
+
+    Returns lead_id, the UTM triple, ``touches`` (> 0), ``decayed`` and the
+    lead's other columns.
     """
     lookback = F.expr(f"INTERVAL {lookback_days} DAYS")
+    half_life = F.lit(float(half_life_days * DAY_MICROS))
     triple = F.to_json(F.struct(*[F.col(c) for c in UTM]))
     visits = sessions.filter(
         is_paid() & F.col("visitor_id").isNotNull() & F.col("visit_date").isNotNull()
@@ -88,7 +101,7 @@ def windowed_touch_counts(sessions: DataFrame, leads: DataFrame, lookback_days:
         F.col("campaign").alias("utm_campaign"),
         F.col("visit_date").alias("t"),
     ).withColumn("triple", triple)
-    used = visits.select("visitor_id", "triple", *UTM).distinct()
+    used = visits.groupBy("visitor_id", "triple", *UTM).agg(F.max(epoch_micros("t")).alias("ref"))
     lead_cols = [c for c in leads.columns if c not in ("visitor_id", *UTM)]
     asked = leads.filter(F.col("visitor_id").isNotNull() & F.col("created_at").isNotNull()).join(used, "visitor_id")
 
@@ -97,49 +110,80 @@ def windowed_touch_counts(sessions: DataFrame, leads: DataFrame, lookback_days:
     # visits strictly before it (kind 0 sorts first).
     def probes(at: Column, kind: int) -> DataFrame:
         return asked.select(
-            "visitor_id", "triple", at.alias("t"), F.lit(kind).alias("kind"), "lead_id", F.lit(0).alias("is_visit")
+            "visitor_id",
+            "triple",
+            at.alias("t"),
+            F.lit(kind).alias("kind"),
+            "lead_id",
+            F.lit(0).alias("is_visit"),
+            F.lit(0.0).alias("d"),
         )
 
+    bucket_start = F.col("hb") * F.lit(HOUR_MICROS)
     events = (
         visits.select(
-            "visitor_id", "triple", "t", F.lit(1).alias("kind"), F.lit(None).cast("string").alias("lead_id"),
+            "visitor_id",
+            "triple",
+            "t",
+            F.lit(1).alias("kind"),
+            F.lit(None).cast("string").alias("lead_id"),
             F.lit(1).alias("is_visit"),
         )
-        .unionByName(probes(F.col("created_at"), 2))
-        .unionByName(probes(F.col("created_at") - lookback, 0))
         .withColumn("hb", hour_bucket("t"))
+        .withColumn("d", F.pow(F.lit(2.0), (epoch_micros("t") - bucket_start).cast("double") / half_life))
+        .unionByName(probes(F.col("created_at"), 2).withColumn("hb", hour_bucket("t")))
+        .unionByName(probes(F.col("created_at") - lookback, 0).withColumn("hb", hour_bucket("t")))
     )
     inside = Window.partitionBy("visitor_id", "triple", "hb").orderBy("t", "kind", "lead_id").rowsBetween(
         Window.unboundedPreceding, Window.currentRow
     )
     running = events.select(
-        "visitor_id", "triple", "hb", "kind", "lead_id", F.sum("is_visit").over(inside).alias("in_bucket")
+        "visitor_id",
+        "triple",
+        "hb",
+        "kind",
+        "lead_id",
+        F.sum("is_visit").over(inside).alias("n_in"),
+        F.sum("d").over(inside).alias("d_in"),
     ).filter(F.col("kind") != 1)
-    totals = events.groupBy("visitor_id", "triple", "hb").agg(F.sum("is_visit").alias("n"))
+
+    totals = events.groupBy("visitor_id", "triple", "hb").agg(
+        F.sum("is_visit").alias("n"), F.sum("d").alias("d")
+    ).join(used.select("visitor_id", "triple", "ref"), ["visitor_id", "triple"])
+    to_ref = F.pow(F.lit(2.0), (bucket_start - F.col("ref")).cast("double") / half_life)
     earlier = Window.partitionBy("visitor_id", "triple").orderBy("hb").rowsBetween(Window.unboundedPreceding, -1)
     before = totals.select(
-        "visitor_id", "triple", "hb", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("before_bucket")
+        "visitor_id",
+        "triple",
+        "hb",
+        to_ref.alias("to_ref"),
+        F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("n_before"),
+        F.coalesce(F.sum(F.col("d") * to_ref).over(earlier), F.lit(0.0)).alias("d_before"),
     )
-    running_total = F.col("before_bucket") + F.col("in_bucket")
+    count_at = F.col("n_before") + F.col("n_in")
+    decay_at = F.col("d_before") + F.col("d_in") * F.col("to_ref")
+
+    def end_minus_start(value: Column) -> Column:
+        return F.sum(F.when(F.col("kind") == 2, value).otherwise(0)) - F.sum(
+            F.when(F.col("kind") == 0, value).otherwise(0)
+        )
+
     counted = running.join(before, ["visitor_id", "triple", "hb"]).groupBy("lead_id", "triple").agg(
-        (
-            F.sum(F.when(F.col("kind") == 2, running_total).otherwise(0))
-            - F.sum(F.when(F.col("kind") == 0, running_total).otherwise(0))
-        ).alias("touches")
+        end_minus_start(count_at).alias("touches"),
+        end_minus_start(decay_at).alias("decayed_at_ref"),
     )
+    from_ref = F.pow(F.lit(2.0), (F.col("ref") - epoch_micros("created_at")).cast("double") / half_life)
     return (
         counted.filter(F.col("touches") > 0)
-        .join(asked.select("lead_id", "triple", *UTM, *[c for c in lead_cols if c != "lead_id"]), ["lead_id", "triple"])
-        .drop("triple")
+        .join(
+            asked.select("lead_id", "triple", "ref", *UTM, *[c for c in lead_cols if c != "lead_id"]),
+            ["lead_id", "triple"],
+        )
+        .withColumn("decayed", F.col("decayed_at_ref") * from_ref)
+        .drop("triple", "ref", "decayed_at_ref")
     )
 
 
-def half_life_weight(half_life_days: float = 7.0) -> Column:
-    """2 ** (-(created_at - visit_date) / half_life), from exact microseconds."""
-    age = (epoch_micros("created_at") - epoch_micros("visit_date")).cast("double")
-    return F.pow(F.lit(2.0), -age / F.lit(half_life_days * DAY_MICROS))
-
-
 def credit_touches(touches: DataFrame, weight: Column) -> DataFrame:
     """Sum each lead's unit, amount and purchase flag over UTM triples by weight share."""
     per_triple = touches.groupBy("lead_id", *UTM).agg(

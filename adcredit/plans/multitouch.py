@@ -10,8 +10,6 @@ from adcredit.functions.rules import is_paid
 from adcredit.operators.chains import markov_credit, shapley_credit
 from adcredit.operators.multitouch import (
     credit_touches,
-    half_life_weight,
-    lead_touches,
     lead_values,
     windowed_touch_counts,
 )
@@ -42,9 +40,15 @@ def linear_touch_attribution(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def time_decay_attribution(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Each lead split over its paid touches in 30 days by a seven-day half-life weight."""
-    touches = lead_touches(read_sessions(spark, tables_dir), _current_leads_with_visitor(spark, tables_dir))
-    return credit_touches(touches, half_life_weight(7.0))
+    """Each lead split over its paid touches in 30 days by a seven-day half-life weight.
+
+    The weights are summed per (lead, UTM triple) from running decayed sums,
+    so no lead is paired with each of its visitor's visits.
+    """
+    counts = windowed_touch_counts(
+        read_sessions(spark, tables_dir), _current_leads_with_visitor(spark, tables_dir), half_life_days=7.0
+    )
+    return credit_touches(counts, F.col("decayed"))
 
 
 def first_lead_times(spark: SparkSession, tables_dir: str) -> DataFrame:

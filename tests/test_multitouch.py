@@ -186,13 +186,17 @@ def test_windowed_counts_equal_pairs_at_window_edges(spark):
         "visitor_id string, lead_id string, created_at timestamp_ntz",
     )
     sessions = spark.createDataFrame(visits, SESSIONS_SCHEMA)
-    pairs = lead_touches(sessions, leads).groupBy("lead_id", "utm_source", "utm_medium", "utm_campaign").count()
-    expected = sorted(tuple(r) for r in pairs.collect())
-    got = sorted(
-        tuple(r)
-        for r in windowed_touch_counts(sessions, leads)
-        .select("lead_id", "utm_source", "utm_medium", "utm_campaign", "touches")
-        .collect()
-    )
-    assert got == expected
-    assert ("L1", "ya", "cpc", "a", 3) in got
+    weights: dict = defaultdict(lambda: [0, 0.0])
+    for r in lead_touches(sessions, leads).collect():
+        w = weights[(r.lead_id, r.utm_source, r.utm_medium, r.utm_campaign)]
+        w[0] += 1
+        w[1] += 2.0 ** (-(r.created_at - r.visit_date).total_seconds() / (7 * 86400))
+    got = {
+        (r.lead_id, r.utm_source, r.utm_medium, r.utm_campaign): (r.touches, r.decayed)
+        for r in windowed_touch_counts(sessions, leads).collect()
+    }
+    assert set(got) == set(weights)
+    for key, (n, w) in weights.items():
+        assert got[key][0] == n, key
+        assert got[key][1] == pytest.approx(w, rel=1e-12), key
+    assert got[("L1", "ya", "cpc", "a")][0] == 3
