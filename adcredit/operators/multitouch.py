@@ -27,6 +27,7 @@ from adcredit.functions.dates import epoch_micros
 from adcredit.functions.rules import is_paid, sale_or_won
 from adcredit.operators.sequences import hour_bucket
 from adcredit.operators.spend import UTM
+from adcredit.sources.sinks import checkpoint_dir
 
 DAY_MICROS = 86_400_000_000
 HOUR_MICROS = 3_600_000_000
@@ -101,9 +102,18 @@ def windowed_touch_counts(
         F.col("campaign").alias("utm_campaign"),
         F.col("visit_date").alias("t"),
     ).withColumn("triple", triple)
-    used = visits.groupBy("visitor_id", "triple", *UTM).agg(F.max(epoch_micros("t")).alias("ref"))
+    # ``used`` (one row per visitor and triple) and ``asked`` (leads times
+    # their visitor's triples) feed several branches below; each is
+    # checkpointed once so the visits and leads are not scanned again per
+    # branch, and a lost executor re-reads the checkpoint.
+    checkpoint_dir(sessions.sparkSession)
+    used = visits.groupBy("visitor_id", "triple", *UTM).agg(F.max(epoch_micros("t")).alias("ref")).checkpoint()
     lead_cols = [c for c in leads.columns if c not in ("visitor_id", *UTM)]
-    asked = leads.filter(F.col("visitor_id").isNotNull() & F.col("created_at").isNotNull()).join(used, "visitor_id")
+    asked = (
+        leads.filter(F.col("visitor_id").isNotNull() & F.col("created_at").isNotNull())
+        .join(used, "visitor_id")
+        .checkpoint()
+    )
 
     # Visits count at their time; a window end counts visits at or before it
     # (kind 2 sorts after a visit of the same instant), a window start counts
