@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from adcredit.sources.tables import table_path
 
@@ -19,3 +20,8 @@ def read(spark: SparkSession, tables_dir: str, table: str = "documents") -> Data
 def tokenizer_file(name: str, folder: str | None = None) -> str:
     """Path of the vocabulary file ``name``; the folder defaults to the environment's ``TOKENIZER_DIR``."""
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
+
+
+def broadcast_up_to(stored: DataFrame, rows: int) -> DataFrame:
+    """``stored`` (a checkpoint or table), marked for a broadcast join if it has at most ``rows`` rows."""
+    return F.broadcast(stored) if stored.count() <= rows else stored

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adcredit.llm import documents
+from adcredit.llm.documents import broadcast_up_to
 from adcredit.sources.sinks import checkpoint_dir
 
 PREFIX_CHARS = 64
@@ -57,8 +58,7 @@ def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
         .select("length", "prefix")
         .checkpoint()
     )
-    if prefixes.count() <= BROADCAST_KEYS:
-        prefixes = F.broadcast(prefixes)
+    prefixes = broadcast_up_to(prefixes, BROADCAST_KEYS)
 
     read_again = (
         keyed.join(prefixes, ["length", "prefix"], "left_semi")

@@ -17,16 +17,17 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from adcredit.llm import documents
+from adcredit.llm.documents import broadcast_up_to
 from adcredit.sources.sinks import checkpoint_dir
 
 SHORTEST = 20
 
-# Up to this many lines are looked up by sending their places to every executor.
-BROADCAST_LINES = 500_000
+# Up to this many keys or line places are sent to every executor; more are shuffled.
+BROADCAST_ROWS = 500_000
 
 # Base of the polynomial hash, odd and so invertible modulo 2**64.
 _BASE = 0x9E3779B97F4A7C15
@@ -84,46 +85,58 @@ def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
         .where(F.char_length("text") >= shortest)
         .select(F.struct("id", "line").alias("place"), "text")
     )
-    same = [F.xxhash64("text").alias("a"), F.xxhash64(F.lit(1), "text").alias("b")]
-    narrow = lines.select("place", *same, _half_keys(F.col("text")).alias("halves"))
-    distinct = narrow.groupBy("a", "b").agg(F.min(F.struct("place", "halves")).alias("first")).select("a", "b", "first.*").checkpoint()
-
-    halves = distinct.select("place", F.explode("halves").alias("half"))
-    shared = halves.groupBy("half").count().where("count > 1").select("half")
-    partnered = halves.join(shared, "half", "left_semi").select("place").distinct().checkpoint()
-    if partnered.count() <= BROADCAST_LINES:
-        partnered = F.broadcast(partnered)
-    texts = lines.join(partnered, "place", "left_semi").dropDuplicates(["place"]).checkpoint()
-
-    place = distinct.schema["place"].dataType.simpleString()
+    narrow = lines.select("place", F.xxhash64("text").alias("a"), F.xxhash64(F.lit(1), "text").alias("b"))
+    near = _near_earlier(lines)
+    firsts = (
+        narrow.groupBy("a", "b")
+        .agg(F.min("place").alias("first"))
+        .join(near.withColumnRenamed("place", "first"), "first", "left")
+    )
+    return (
+        narrow.join(firsts, ["a", "b"])
+        .where((F.col("place") != F.col("first")) | F.col("near"))
+        .select("place.id", "place.line")
+        .distinct()
+    )
+
+
+def _near_earlier(lines: DataFrame) -> DataFrame:
+    """``(place, near)`` of the lines that are the first with their text and have an earlier one within one edit."""
+    halves = lines.select("place", F.xxhash64("text").alias("a"), F.explode(_half_keys(F.col("text"))).alias("half"))
+    shared = halves.groupBy("half").agg(F.min("a").alias("least"), F.max("a").alias("most")).where("least != most").select("half")
+    partnered = (
+        halves.join(broadcast_up_to(shared.checkpoint(), BROADCAST_ROWS), "half", "left_semi")
+        .groupBy("a")
+        .agg(F.min("place").alias("place"))
+        .select("place")
+    )
+    texts = lines.join(broadcast_up_to(partnered.checkpoint(), BROADCAST_ROWS), "place", "left_semi").dropDuplicates(["place"]).checkpoint()
+
+    place = lines.schema["place"].dataType.simpleString()
     variants = texts.mapInArrow(_variants, f"place {place}, variant long, missing int")
     # Lines with the same character missing differ in it alone; a whole line differs from a variant by that character.
-    by_place = variants.groupBy("variant", "missing").agg(F.min("place").alias("earliest"))
-    by_variant = by_place.groupBy("variant").agg(
-        F.min(F.when(F.col("missing") < 0, F.col("earliest"))).alias("whole"),
-        F.min(F.when(F.col("missing") >= 0, F.col("earliest"))).alias("longer"),
-    )
+    same_missing, same_variant = Window.partitionBy("variant", "missing"), Window.partitionBy("variant")
+    is_whole = F.col("missing") < 0
     found = (
-        variants.join(by_place, ["variant", "missing"])
-        .join(by_variant, "variant")
-        .select("place", F.least("earliest", F.when(F.col("missing") < 0, F.col("longer")).otherwise(F.col("whole"))).alias("earlier"))
+        variants.repartition("variant")
+        .select(
+            "place",
+            F.min("place").over(same_missing).alias("same"),
+            F.min(F.when(is_whole, F.col("place"))).over(same_variant).alias("whole"),
+            F.min(F.when(~is_whole, F.col("place"))).over(same_variant).alias("longer"),
+            is_whole.alias("is_whole"),
+        )
+        .select("place", F.least("same", F.when(F.col("is_whole"), F.col("longer")).otherwise(F.col("whole"))).alias("earlier"))
         .where(F.col("earlier") < F.col("place"))
         .groupBy("place")
         .agg(F.min("earlier").alias("earlier"))
     )
-    near = (
+    return (
         found.join(texts, "place")
         .join(texts.select(F.col("place").alias("earlier"), F.col("text").alias("earlier_text")), "earlier")
         .where(F.levenshtein("text", "earlier_text", 1).between(0, 1))
         .select("place", F.lit(True).alias("near"))
-    )
-    classes = distinct.select("a", "b", F.col("place").alias("first")).join(near.withColumnRenamed("place", "first"), "first", "left")
-    return (
-        narrow.select("place", "a", "b")
-        .join(classes, ["a", "b"])
-        .where((F.col("place") != F.col("first")) | F.col("near"))
-        .select("place.id", "place.line")
-        .distinct()
+        .checkpoint()
     )
 
 
