@@ -25,6 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adcredit.llm import documents
+from adcredit.llm.documents import broadcast_up_to
 from adcredit.sources.sinks import checkpoint_dir
 
 ORDER = 5
@@ -33,6 +34,9 @@ PRIOR_BYTES = 200
 FENCE = 4.0
 SHARD_ENTRIES = 4_000_000
 
+# Up to this many trusted ids are sent to every executor; beyond it the texts are shuffled to them.
+BROADCAST_IDS = 1_000_000
+
 _BLOCK = 1 << 20
 
 
@@ -120,15 +124,17 @@ def train(texts: DataFrame, text_col: str, order: int = ORDER) -> DataFrame:
 class _Shard:
     """The part of the model for predictions after certain bytes, as sorted arrays."""
 
-    def __init__(self, rows: pd.DataFrame, order: int, after: np.ndarray):
+    def __init__(self, rows: pa.Table, order: int, after: np.ndarray):
         self.order, self.after = order, after
-        self.p = {n: self._sorted(rows, n, "log_p") for n in range(1, order + 1)}
-        self.rest = {n: self._sorted(rows, n, "log_rest") for n in range(order)}
+        lengths, grams, log_p, log_rest = (rows[c].to_numpy() for c in ("length", "gram", "log_p", "log_rest"))
+
+        def table(length: int, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+            own = np.flatnonzero((lengths == length) & ~np.isnan(values))
+            own = own[grams[own].argsort()]
+            return np.append(grams[own], np.iinfo(np.int64).max), np.append(values[own], 0.0)
 
-    @staticmethod
-    def _sorted(rows: pd.DataFrame, length: int, column: str) -> tuple[np.ndarray, np.ndarray]:
-        own = rows[(rows["length"] == length) & rows[column].notna()].sort_values("gram")
-        return np.append(own["gram"].to_numpy(np.int64), np.iinfo(np.int64).max), np.append(own[column].to_numpy(np.float64), 0.0)
+        self.p = {n: table(n, log_p) for n in range(1, order + 1)}
+        self.rest = {n: table(n, log_rest) for n in range(order)}
 
     def log_likelihood(self, text: str) -> float:
         raw, total = text.encode("utf-8", "surrogatepass"), 0.0
@@ -183,8 +189,8 @@ def log_likelihoods(docs: DataFrame, text_col: str, model: DataFrame, order: int
     rows = docs.withColumn("_row", F.monotonically_increasing_id())
     scored = []
     for own in shards:
-        part = keyed.where(F.col("before").isNull() | F.col("before").isin(own)).drop("before").toPandas()
-        shard = spark.sparkContext.broadcast(_Shard(part, order, np.isin(np.arange(256), own)))
+        part = keyed.where(F.col("before").isNull() | F.col("before").isin(own)).drop("before")
+        shard = spark.sparkContext.broadcast(_Shard(part.toArrow(), order, np.isin(np.arange(256), own)))
         scored.append(rows.withColumn("log_likelihood", _scorer(shard)(F.coalesce(text_col, F.lit("")))))
     result = scored[0]
     for more in scored[1:]:
@@ -214,7 +220,8 @@ def judge(
     trusted text every document is kept.  A NULL or empty text is kept, for it has
     no bytes that speak against it.  Repeated rows are judged alike.
     """
-    ids = trusted_ids.select(F.col(id_col).alias("_trusted")).distinct()
+    checkpoint_dir(docs.sparkSession)
+    ids = broadcast_up_to(trusted_ids.select(F.col(id_col).alias("_trusted")).distinct().checkpoint(), BROADCAST_IDS)
     held_out = F.pmod(F.xxhash64("id"), F.lit(HELD_OUT_ONE_IN)) == 0
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), F.col(lang_col).alias("lang"))
     learnt = texts.join(ids, F.col("id") == F.col("_trusted"), "left_semi").where(~held_out)
