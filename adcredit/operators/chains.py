@@ -7,7 +7,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-START, CONVERSION, NULL = "start", "conversion", "null"
+# End states; the leading NUL keeps them apart from any source name.
+START, CONVERSION, LOST = "\0start", "\0conversion", "\0lost"
 
 REMOVAL_SCHEMA = "utm_source string, removal_effect double, credited_conversions double"
 
@@ -16,12 +17,12 @@ def path_transitions(paths: DataFrame) -> DataFrame:
     """First-order transition counts of (path, converted, visitors) rows.
 
     Each distinct path is expanded once, weighted by its visitor count:
-    start -> first -> ... -> last -> conversion or null.
+    start -> first -> ... -> last -> conversion or lost.
     """
     states = F.concat(
         F.array(F.lit(START)),
         F.col("path"),
-        F.array(F.when(F.col("converted"), F.lit(CONVERSION)).otherwise(F.lit(NULL))),
+        F.array(F.when(F.col("converted"), F.lit(CONVERSION)).otherwise(F.lit(LOST))),
     )
     steps = paths.select(
         "visitors",
@@ -57,7 +58,7 @@ def removal_effects(transitions: pd.DataFrame, conversions: float) -> pd.DataFra
     the number of visitors.
     """
     transient = [START] + sorted(
-        {s for s in transitions["src"] if s != START} | {d for d in transitions["dst"] if d not in (CONVERSION, NULL)}
+        {s for s in transitions["src"] if s != START} | {d for d in transitions["dst"] if d not in (CONVERSION, LOST)}
     )
     index = {s: i for i, s in enumerate(transient)}
     counts = np.zeros((len(transient), len(transient)))
@@ -68,7 +69,7 @@ def removal_effects(transitions: pd.DataFrame, conversions: float) -> pd.DataFra
         out_total[i] += n
         if dst == CONVERSION:
             to_conv[i] += n
-        elif dst != NULL:
+        elif dst != LOST:
             counts[i, index[dst]] += n
     safe = np.where(out_total > 0, out_total, 1.0)
     prob = counts / safe[:, None]

@@ -2,7 +2,7 @@
 
 Forecasts are fitted per channel by ``applyInPandas``.  A group is one
 channel's daily visit counts, so its size is bounded by the number of days
-in the history window, not by the number of visits; the counting itself is
+in the history, not by the number of visits; the counting itself is
 a Spark aggregate.
 
 Response curves are fitted with Spark aggregates only.  Each campaign's
@@ -22,8 +22,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 HORIZON_DAYS = 28
-HISTORY_DAYS = 84
-MIN_TREND_DAYS = 21
+HALF_LIFE_DAYS = 28
+PENALTY_DAYS = 1.0
 Z_90 = 1.6449
 
 FORECAST_SCHEMA = T.StructType(
@@ -35,52 +35,32 @@ FORECAST_SCHEMA = T.StructType(
         T.StructField("visits_low", T.DoubleType()),
         T.StructField("visits_high", T.DoubleType()),
         T.StructField("history_days", T.IntegerType()),
-        T.StructField("method", T.StringType()),
     ]
 )
 
 
-def _design(days: np.ndarray, weekdays: np.ndarray, trend: bool) -> np.ndarray:
-    """Intercept, optional linear trend, and Monday..Saturday indicators."""
-    cols = [np.ones(len(days))]
-    if trend:
-        cols.append(days.astype(float))
-    for d in range(6):
-        cols.append((weekdays == d).astype(float))
-    return np.column_stack(cols)
+def _design(ages: np.ndarray, weekdays: np.ndarray) -> np.ndarray:
+    """Intercept, linear trend per horizon, and an effect for each weekday."""
+    return np.column_stack([np.ones(len(ages)), -ages / HORIZON_DAYS, *(weekdays == d for d in range(7))]).astype(float)
 
 
-def fit_channel(history: pd.DataFrame, end: dt.date, horizon: int, window: int) -> pd.DataFrame:
-    """Forecast one channel from (day, visits) rows; missing days count as zero visits."""
+def fit_channel(history: pd.DataFrame, end: dt.date, horizon: int) -> pd.DataFrame:
+    """Forecast one channel from (day, visits) rows; days without visits count as zero."""
     source, medium = history["utm_source"].iloc[0], history["utm_medium"].iloc[0]
-    counts = history.groupby("day")["visits"].sum()
-    first = max(min(counts.index), end - dt.timedelta(days=window - 1))
-    days = pd.date_range(first, end, freq="D").date
-    y = np.array([float(counts.get(d, 0)) for d in days])
-    t = np.array([(d - end).days for d in days])
-    wd = np.array([d.weekday() for d in days])
-
-    trend = len(days) >= MIN_TREND_DAYS
-    weekly = len(days) >= 14
-    if weekly:
-        X = _design(t, wd, trend)
-        coef, *_ = np.linalg.lstsq(X, y, rcond=None)
-        fitted = X @ coef
-        method = "trend+weekday" if trend else "weekday"
-    else:
-        coef = np.array([y.mean()])
-        fitted = np.full(len(y), y.mean())
-        method = "mean"
-    dof = max(len(y) - len(coef), 1)
-    sigma = float(np.sqrt(np.sum((y - fitted) ** 2) / dof))
+    counts = history[history["day"] <= end].groupby("day")["visits"].sum()
+    first = min(counts.index, default=end)
+    ages = np.arange((end - first).days, -1, -1)
+    y = np.array([float(counts.get(end - dt.timedelta(days=int(k)), 0)) for k in ages])
+    weight = 0.5 ** (ages / HALF_LIFE_DAYS)
+    X = _design(ages, np.array([(end - dt.timedelta(days=int(k))).weekday() for k in ages]))
+    # The penalty holds trend and weekday effects near zero until enough days speak for them.
+    penalty = np.diag([0.0] + [PENALTY_DAYS] * (X.shape[1] - 1))
+    coef = np.linalg.solve(X.T @ (weight[:, None] * X) + penalty, X.T @ (weight * y))
+    # As if one day more had missed by the root of the mean: a short history is an uncertain one.
+    sigma = float(np.sqrt((np.sum(weight * (y - X @ coef) ** 2) + max(coef[0], 1.0)) / weight.sum()))
 
     ahead = [end + dt.timedelta(days=k) for k in range(1, horizon + 1)]
-    ta = np.array([k for k in range(1, horizon + 1)])
-    if weekly:
-        pred = _design(ta, np.array([d.weekday() for d in ahead]), trend) @ coef
-    else:
-        pred = np.full(horizon, coef[0])
-    pred = np.maximum(pred, 0.0)
+    pred = np.maximum(_design(-np.arange(1, horizon + 1), np.array([d.weekday() for d in ahead])) @ coef, 0.0)
     return pd.DataFrame(
         {
             "utm_source": source,
@@ -89,30 +69,32 @@ def fit_channel(history: pd.DataFrame, end: dt.date, horizon: int, window: int)
             "visits_forecast": pred,
             "visits_low": np.maximum(pred - Z_90 * sigma, 0.0),
             "visits_high": pred + Z_90 * sigma,
-            "history_days": len(days),
-            "method": method,
+            "history_days": len(ages),
         }
     )
 
 
-def forecast_daily_visits(
-    daily: DataFrame, end: dt.date, horizon: int = HORIZON_DAYS, window: int = HISTORY_DAYS
-) -> DataFrame:
+def last_busy_day(daily: DataFrame) -> dt.date | None:
+    """The latest day with at least a hundredth of a usual day's visits, so that a few misdated rows do not count."""
+    days = daily.groupBy("day").agg(F.sum("visits").alias("visits"))
+    usual = days.agg(F.percentile_approx("visits", 0.5)).first()[0]
+    return days.where(F.col("visits") * 100 >= F.lit(usual or 0)).agg(F.max("day")).first()[0]
+
+
+def forecast_daily_visits(daily: DataFrame, end: dt.date, horizon: int = HORIZON_DAYS) -> DataFrame:
     """Per (utm_source, utm_medium): daily visits for the ``horizon`` days after ``end``.
 
-    ``daily`` has utm_source, utm_medium, day (date) and visits.  Only the
-    last ``window`` days up to ``end`` are fitted; days without visits are
-    zeros.  A channel with at least three weeks of history gets a linear
-    trend plus weekday effects, with two weeks weekday effects alone, else
-    its mean.  The band is a 90% interval from the residual spread.
+    ``daily`` has utm_source, utm_medium, day (date) and visits.  Every channel is
+    fitted by the same model over its whole history up to ``end``: a trend and
+    weekday effects, both penalised, with a day's weight halved every
+    ``HALF_LIFE_DAYS``.  The band is a 90% interval from the residual spread.
+    A channel seen only after ``end`` is forecast from no visits.
     """
-    start = end - dt.timedelta(days=window - 1)
-    recent = daily.filter((F.col("day") >= F.lit(start)) & (F.col("day") <= F.lit(end)))
 
     def fit(pdf: pd.DataFrame) -> pd.DataFrame:
-        return fit_channel(pdf, end, horizon, window)
+        return fit_channel(pdf, end, horizon)
 
-    return recent.groupBy("utm_source", "utm_medium").applyInPandas(fit, FORECAST_SCHEMA)
+    return daily.groupBy("utm_source", "utm_medium").applyInPandas(fit, FORECAST_SCHEMA)
 
 
 def response_curves(points: DataFrame, keys: list[str]) -> DataFrame:
@@ -125,7 +107,8 @@ def response_curves(points: DataFrame, keys: list[str]) -> DataFrame:
     where a flat line fits better.  Returns the fit, the revenue and
     marginal ROI (extra revenue per extra unit of spend) at the average daily
     spend, and advice: spend more where the marginal ROI is above 1, less
-    where it is below.
+    where it is below.  ``curve_scale_error`` is the standard error of ``a``,
+    NULL for a single day, so readers can tell firm advice from weak.
     """
     by_group = Window.partitionBy(*keys)
     with_scale = points.withColumn("s", F.percentile("spend", 0.5).over(by_group))
@@ -153,14 +136,14 @@ def response_curves(points: DataFrame, keys: list[str]) -> DataFrame:
         avg.alias("avg_daily_spend"),
         "half_saturation_spend",
         F.col("a").alias("curve_scale"),
+        F.when((F.col("spend_days") > 1) & (F.col("sxx") > 0), F.sqrt(F.greatest(sse, F.lit(0.0)) / (F.col("spend_days") - 1) / F.col("sxx"))).alias("curve_scale_error"),
         F.when(sst > 0, 1 - sse / sst).alias("r2"),
         (F.col("a") * F.log1p(avg / F.col("half_saturation_spend"))).alias("revenue_at_avg_spend"),
         (F.col("a") / (F.col("half_saturation_spend") + avg)).alias("marginal_roi_at_avg_spend"),
     )
     roi = F.col("marginal_roi_at_avg_spend")
     advice = (
-        F.when(F.col("spend_days") < 3, "too few days")
-        .when(roi > 1, "increase")
+        F.when(roi > 1, "increase")
         .when(roi < 1, "decrease")
         .otherwise("hold")
     )

@@ -341,7 +341,7 @@ def bot_filtered_daily_traffic(
     """
     sessions = read_sessions(spark, tables_dir)
     crawlers = (
-        sessions.filter(F.col("visitor_id").isNotNull())
+        sessions.filter(F.col("visitor_id").isNotNull() & F.col("visit_date").isNotNull())
         .groupBy("visitor_id", calendar_date("visit_date").alias("d"))
         .agg(F.count(F.lit(1)).alias("n"))
         .filter(F.col("n") > max_daily_visits)
@@ -600,7 +600,7 @@ GROUP BY 1, 2, 3
 """
 
 BOT_FILTERED_DAILY_TRAFFIC_SQL = """
-WITH c AS (SELECT DISTINCT visitor_id FROM sessions WHERE visitor_id IS NOT NULL
+WITH c AS (SELECT DISTINCT visitor_id FROM sessions WHERE visitor_id IS NOT NULL AND visit_date IS NOT NULL
            GROUP BY visitor_id, CAST(visit_date AS DATE) HAVING count(*) > 50)
 SELECT source, medium, CAST(visit_date AS DATE), count(DISTINCT visitor_id), count(*),
        (SELECT count(*) FROM c)

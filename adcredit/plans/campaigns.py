@@ -13,7 +13,7 @@ from adcredit.operators.funnel import FUNNEL_MEASURES, funnel_with_spend
 from adcredit.operators.spend import UTM, daily_ad_spend, sum_spend_by_day, tag_platforms
 from adcredit.plans import sqltext as S
 from adcredit.sources import read_ads, read_leads, read_sessions
-from adcredit.sources.sinks import export_csv, output_path, read_csv, read_csv_text, store
+from adcredit.sources.sinks import check_csv, checkpoint_dir, export_csv, output_path, read_csv, read_csv_text, store
 
 DAILY_COLUMNS = [*UTM, "visit_date", *FUNNEL_MEASURES]
 
@@ -63,12 +63,14 @@ def daily_campaign_performance_top15(spark: SparkSession, tables_dir: str) -> Da
 def daily_campaign_csv_export(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write the whole daily campaign table as a CSV folder; return it read back as text.
 
-    Files are written in parallel, one per task; the read-back with the
-    explicit schema is the round-trip check.
+    Files are written in parallel, one per task.  All rows are read back with
+    the explicit schema and compared with those written.
     """
     path = output_path(spark, "daily_campaign_performance_csv")
-    export_csv(daily_campaign_rows(spark, tables_dir), path)
-    read_csv(spark, path, DAILY_SCHEMA).limit(1).collect()  # fails fast on a malformed file
+    checkpoint_dir(spark)
+    rows = daily_campaign_rows(spark, tables_dir).checkpoint()
+    export_csv(rows, path)
+    check_csv(path, rows, DAILY_SCHEMA)
     return read_csv_text(spark, path, DAILY_COLUMNS)
 
 

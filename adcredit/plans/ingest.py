@@ -21,7 +21,7 @@ from adcredit.plans.attribution import ATTRIBUTION_SCHEMA, last_paid_click_rows
 from adcredit.plans.campaigns import ad_spend_by_platform
 from adcredit.sources import read_ads, read_sessions
 from adcredit.sources.schemas import SESSIONS_SCHEMA
-from adcredit.sources.sinks import export_csv, output_path, read_csv, read_csv_text, store
+from adcredit.sources.sinks import check_csv, checkpoint_dir, export_csv, output_path, read_csv_text, store
 
 SESSION_COLUMNS = [f.name for f in SESSIONS_SCHEMA.fields]
 
@@ -82,12 +82,14 @@ def last_paid_click_csv_export(spark: SparkSession, tables_dir: str) -> DataFram
     """Write the whole last-paid-click attribution as a CSV folder; return it read back as text.
 
     Timestamps are written with milliseconds, lead ids stay text, NULL is an
-    empty field.  Reading the folder back with the declared schema is the
-    round-trip check.
+    empty field.  All rows are read back with the declared schema and compared
+    with those written.
     """
     path = output_path(spark, "last_paid_click_csv")
-    export_csv(last_paid_click_rows(spark, tables_dir), path)
-    read_csv(spark, path, ATTRIBUTION_SCHEMA).limit(1).collect()  # fails fast on a malformed file
+    checkpoint_dir(spark)
+    rows = last_paid_click_rows(spark, tables_dir).checkpoint()
+    export_csv(rows, path)
+    check_csv(path, rows, ATTRIBUTION_SCHEMA)
     return read_csv_text(spark, path, ATTRIBUTION_COLUMNS)
 
 

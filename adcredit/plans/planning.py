@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adcredit.functions.dates import calendar_date
-from adcredit.operators.planning import FORECAST_SCHEMA, forecast_daily_visits, response_curves
+from adcredit.operators.planning import FORECAST_SCHEMA, forecast_daily_visits, last_busy_day, response_curves
 from adcredit.operators.spend import UTM
 from adcredit.plans.campaigns import daily_campaign_rows
 from adcredit.sources import read_sessions
@@ -19,7 +19,7 @@ def daily_visits_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
     Visits are counted per day and channel by Spark and the counts are
     stored (one row per channel and day, small next to the visits), so the
     last visit day and the fit both read that table instead of scanning the
-    visits twice.  Each channel's last twelve weeks are fitted in its own
+    visits twice.  Each channel's whole history is fitted in its own
     group.  The forecast is stored.
     """
     sessions = read_sessions(spark, tables_dir)
@@ -33,7 +33,7 @@ def daily_visits_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
         .agg(F.count(F.lit(1)).alias("visits"))
     )
     daily = write_table(daily, output_path(spark, "daily_visits_forecast/daily_counts"))
-    end = daily.agg(F.max("day")).first()[0]
+    end = last_busy_day(daily)
     if end is None:
         return spark.createDataFrame([], FORECAST_SCHEMA)
     return store(spark, forecast_daily_visits(daily, end), "daily_visits_forecast")

@@ -45,8 +45,12 @@ def checkpoint_dir(spark: SparkSession) -> str:
 
 
 def stream_checkpoint(spark: SparkSession, name: str) -> str:
-    """Progress folder of the streaming job ``name``."""
-    return f"{checkpoint_dir(spark)}/streams/{name}"
+    """Progress folder of the streaming job ``name``, beside its tables.
+
+    The session's checkpoint folder changes with every process; progress kept
+    there would be lost on a restart while the tables stay.
+    """
+    return output_path(spark, f"_progress/{name}")
 
 
 def write_table(
@@ -97,6 +101,28 @@ def export_csv(df: DataFrame, path: str, single_file: bool = False) -> None:
     )
 
 
+class CsvRoundTripError(ValueError):
+    """An exported CSV folder does not hold the rows that were written."""
+
+
+def _row_digest(df: DataFrame) -> tuple:
+    """Count and order-free hash of all rows, with times to the millisecond and NULL apart from other values."""
+    cols = [
+        F.date_format(f.name, CSV_TIMESTAMP_FORMAT) if isinstance(f.dataType, (T.TimestampNTZType, T.TimestampType)) else F.col(f.name)
+        for f in df.schema.fields
+    ]
+    h = F.xxhash64(*cols, *[c.isNull() for c in cols])
+    return tuple(df.agg(F.count(F.lit(1)), F.bit_xor(h), F.sum(h.cast("decimal(38,0)"))).first())
+
+
+def check_csv(path: str, written: DataFrame, schema: T.StructType) -> None:
+    """Reads every exported row back with its declared types and compares all of them with ``written``."""
+    spark = written.sparkSession
+    expected = written.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
+    if _row_digest(read_csv(spark, path, schema)) != _row_digest(expected):
+        raise CsvRoundTripError(f"rows read back from {path} differ from the rows written")
+
+
 def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Read an exported CSV folder back with an explicit schema (never inferred)."""
     raw = (

@@ -147,7 +147,7 @@ def stream_spend_totals(spark: SparkSession, tables_dir: str, max_files_per_trig
 def leads_stream_upsert(spark: SparkSession, tables_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Keep the current-state lead table up to date from the lead export stream.
 
-    Every row carries its export position (file, row); each batch is merged
+    Every row carries its arrival (the file's time, the file, the row); each batch is merged
     by lead_id keeping the latest position, so batches may be re-delivered
     or split differently after a restart without changing the result.
     """
@@ -155,7 +155,7 @@ def leads_stream_upsert(spark: SparkSession, tables_dir: str, max_files_per_trig
     leads = stream_leads(spark, tables_dir, stored_order=True, max_files_per_trigger=max_files_per_trigger)
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        merge_latest(spark, out, batch, "lead_id", ORDER_COLUMNS, LEAD_FIELDS)
+        merge_latest(spark, out, batch, "lead_id", ["src_time", *ORDER_COLUMNS], LEAD_FIELDS)
 
     query = leads.writeStream.foreachBatch(upsert).option("checkpointLocation", cp).trigger(availableNow=True).start()
     run_to_end(query)
@@ -241,7 +241,11 @@ def stream_last_paid_click(spark: SparkSession, tables_dir: str, max_files_per_t
             .parquet(lead_store)
         )
         touched = batch.select("visitor_id").distinct()
-        current = spark.read.parquet(visit_state).join(touched, "visitor_id", "left_semi")
+        visits = read_state(spark, visit_state)
+        if visits is None:  # no paid visit has arrived yet; the leads wait in their store
+            batch.unpersist()
+            return
+        current = visits.join(touched, "visitor_id", "left_semi")
         stored = read_state(spark, lead_store)
         lead_rows = (
             stored.join(touched, "visitor_id", "left_semi").select(

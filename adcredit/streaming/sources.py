@@ -37,6 +37,7 @@ def stream_table(
     if stored_order:
         df = df.select(
             "*",
+            F.col("_metadata.file_modification_time").alias("src_time"),
             F.col("_metadata.file_path").alias("src_file"),
             F.col("_metadata.row_index").alias("src_row"),
         )

@@ -51,7 +51,7 @@ def _power_iteration_effects(paths):
     """Independent removal-effect computation by value iteration."""
     counts = defaultdict(lambda: defaultdict(float))
     for states, converted, visitors in paths:
-        seq = ["start", *states, "conversion" if converted else "null"]
+        seq = ["start", *states, "conversion" if converted else "(lost)"]
         for a, b in zip(seq, seq[1:]):
             counts[a][b] += visitors
     prob = {a: {b: n / sum(row.values()) for b, n in row.items()} for a, row in counts.items()}
@@ -64,7 +64,7 @@ def _power_iteration_effects(paths):
                 if a == removed:
                     continue
                 nx[a] = sum(
-                    p * (1.0 if b == "conversion" else 0.0 if b in ("null", removed) else x[b])
+                    p * (1.0 if b == "conversion" else 0.0 if b in ("(lost)", removed) else x[b])
                     for b, p in row.items()
                 )
             x = nx

@@ -10,7 +10,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from adcredit.operators.planning import forecast_daily_visits, response_curves
+from adcredit.operators.planning import forecast_daily_visits, last_busy_day, response_curves
 from adcredit.operators.spend import UTM
 from adcredit.plans import planning
 from adcredit.plans.campaigns import daily_campaign_rows
@@ -53,16 +53,30 @@ def test_forecast_is_accurate_on_held_out_weeks(spark):
         assert inside >= 0.7
 
 
-def test_short_history_uses_mean_with_zero_days(spark):
+def test_short_history_counts_days_without_visits(spark):
     end = dt.date(2024, 1, 10)
     rows = [("mail", "email", dt.date(2024, 1, 6), 10), ("mail", "email", end, 5)]
     got = forecast_daily_visits(spark.createDataFrame(rows, DAILY_SCHEMA), end, horizon=3).collect()
-    assert [r.method for r in got] == ["mean"] * 3
     # 15 visits over the 5 days from 6 to 10 January, three of them without visits.
-    assert all(math.isclose(r.visits_forecast, 3.0) for r in got)
+    assert [r.history_days for r in got] == [5] * 3
+    assert np.mean([r.visits_forecast for r in got]) == pytest.approx(3.0, abs=1.5)
     assert [r.forecast_date for r in got] == [dt.date(2024, 1, 11), dt.date(2024, 1, 12), dt.date(2024, 1, 13)]
 
 
+def test_silent_channels_are_forecast_and_a_future_row_changes_nothing(spark):
+    end = dt.date(2024, 6, 30)
+    # Made-up traffic: one busy channel, one silent for 100 days, and one row dated years ahead.
+    rows = [("vk", "cpc", end - dt.timedelta(days=k), 500) for k in range(150)]
+    rows += [("mail", "email", end - dt.timedelta(days=k), 40) for k in range(100, 150)]
+    future = [("vk", "cpc", dt.date(2031, 1, 1), 1)]
+    daily = spark.createDataFrame(rows + future, DAILY_SCHEMA)
+    assert last_busy_day(daily) == end
+    got = forecast_daily_visits(daily, end).groupBy("utm_source").agg(F.avg("visits_forecast")).collect()
+    by_source = dict(map(tuple, got))
+    assert by_source["vk"] == pytest.approx(500, rel=0.02)
+    assert 0 <= by_source["mail"] < 10
+
+
 def test_response_curve_recovers_an_exact_curve(spark):
     spends = [1000, 2000, 3000, 4000, 8000]
     median = 3000

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from adcredit.plans import campaigns, leads as lead_jobs
 from adcredit.plans.ingest import ingest_sessions
+from adcredit.sources import read_ads
 from adcredit.streaming import jobs
 from tests.conftest import assert_same_rows
 
@@ -115,3 +116,26 @@ def test_rerun_without_new_files_changes_nothing(spark, sf001):
     before = jobs.stream_spend_totals(spark, sf001).collect()
     after = jobs.stream_spend_totals(spark, sf001).collect()
     assert_same_rows(after, before, "rerun")
+
+
+def test_a_new_checkpoint_folder_does_not_restart_a_stream(spark, data_root, scratch):
+    """Every process gets a checkpoint folder of its own; streams go on from the progress beside their tables."""
+    root = Path(tempfile.mkdtemp(prefix="landing-"))
+    source = str(data_root / "sf0.001")
+    _split(spark, source, root, "leads", 2, 1)
+    (root / "sessions.parquet").mkdir()
+    empty = spark.read.parquet(f"{source}/sessions.parquet").limit(0)
+    empty.write.mode("append").parquet(str(root / "sessions.parquet"))
+    # Leads alone: nothing to attribute yet, and no failure.
+    assert jobs.stream_last_paid_click(spark, str(root)).count() == 0
+
+    for name in ("vk_ads", "ya_ads"):
+        _split(spark, source, root, name, 2, 1)
+    jobs.stream_spend_totals(spark, str(root))
+    spark.sparkContext.setCheckpointDir(str(scratch / "another-process"))
+    for name in ("vk_ads", "ya_ads"):
+        df = spark.read.parquet(f"{source}/{name}.parquet").withColumn("_i", F.col("_metadata.row_index"))
+        df.where(F.col("_i") >= -(-df.count() // 2)).drop("_i").write.mode("append").parquet(str(root / f"{name}.parquet"))
+    total = jobs.stream_spend_totals(spark, str(root)).agg(F.sum("daily_spent")).first()[0]
+    batch = sum(df.agg(F.sum("daily_spent")).first()[0] for df in read_ads(spark, source).values())
+    assert total == batch
