@@ -4,37 +4,62 @@ from __future__ import annotations
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from adcredit.operators.sequences import by_hour
+
 # End states; the leading NUL keeps them apart from any source name.
 START, CONVERSION, LOST = "\0start", "\0conversion", "\0lost"
 
 REMOVAL_SCHEMA = "utm_source string, removal_effect double, credited_conversions double"
 
 
-def path_transitions(paths: DataFrame) -> DataFrame:
-    """First-order transition counts of (path, converted, visitors) rows.
+def touch_transitions(touches: DataFrame, label: str, order: list[str]) -> DataFrame:
+    """First-order transition counts ``(src, dst, n)`` over all visitors' paths.
 
-    Each distinct path is expanded once, weighted by its visitor count:
-    start -> first -> ... -> last -> conversion or lost.
+    A path is start -> first -> ... -> last -> conversion or lost, with runs of
+    one label collapsed.  ``touches`` has visitor_id, visit_date, converted, the
+    order columns and the label (never NULL).  Paths are not built: steps inside
+    an hour are counted there, and only the counts and each hour's last label
+    are put in order over the visitor.
     """
-    states = F.concat(
-        F.array(F.lit(START)),
-        F.col("path"),
-        F.array(F.when(F.col("converted"), F.lit(CONVERSION)).otherwise(F.lit(LOST))),
+    in_bucket = Window.partitionBy("visitor_id", "bucket").orderBy(*[F.col(c).asc_nulls_last() for c in order])
+    steps = (
+        by_hour(touches)
+        .select(
+            "visitor_id",
+            "bucket",
+            "converted",
+            F.lag(label).over(in_bucket).alias("src"),
+            F.col(label).alias("dst"),
+            F.lead(label).over(in_bucket).isNull().alias("closes"),
+        )
+        .where(F.col("src").isNull() | (F.col("src") != F.col("dst")) | F.col("closes"))
+        .groupBy("visitor_id", "bucket", "converted", "src", "dst")
+        .agg(F.count(F.lit(1)).alias("n"), F.max("closes").alias("closes"))
     )
-    steps = paths.select(
-        "visitors",
-        F.explode(
-            F.arrays_zip(
-                F.slice(states, 1, F.size(states) - 1).alias("src"),
-                F.slice(states, 2, F.size(states) - 1).alias("dst"),
-            )
-        ).alias("t"),
+    visitor = Window.partitionBy("visitor_id")
+    earlier = visitor.orderBy("bucket").rangeBetween(Window.unboundedPreceding, -1)
+    placed = steps.withColumns(
+        {
+            "came_from": F.last(F.when(F.col("closes"), F.col("dst")), ignorenulls=True).over(earlier),
+            "last_bucket": F.max("bucket").over(visitor),
+        }
+    )
+    src = F.coalesce("src", "came_from", F.lit(START))
+    end = F.when(F.col("converted"), F.lit(CONVERSION)).otherwise(F.lit(LOST))
+    moves = F.array(
+        F.when(src != F.col("dst"), F.struct(src.alias("src"), F.col("dst").alias("dst"), F.col("n").alias("n"))),
+        F.when(
+            F.col("closes") & (F.col("bucket") == F.col("last_bucket")),
+            F.struct(F.col("dst").alias("src"), end.alias("dst"), F.lit(1).cast("long").alias("n")),
+        ),
     )
-    return steps.groupBy(F.col("t.src").alias("src"), F.col("t.dst").alias("dst")).agg(
-        F.sum("visitors").alias("n")
+    return (
+        placed.select(F.explode(F.array_compact(moves)).alias("m"))
+        .groupBy(F.col("m.src").alias("src"), F.col("m.dst").alias("dst"))
+        .agg(F.sum("m.n").alias("n"))
     )
 
 
@@ -50,7 +75,7 @@ def _conversion_probability(index: dict, prob: np.ndarray, to_conv: np.ndarray,
     return float(x[keep.index(index[START])])
 
 
-def removal_effects(transitions: pd.DataFrame, conversions: float) -> pd.DataFrame:
+def removal_effects(transitions: pd.DataFrame) -> pd.DataFrame:
     """Solve the absorbing chain once per removed source.
 
     ``transitions`` holds the aggregated (src, dst, n) counts: one row per
@@ -80,6 +105,7 @@ def removal_effects(transitions: pd.DataFrame, conversions: float) -> pd.DataFra
     for s in sources:
         removed = _conversion_probability(index, prob, conv, index[s])
         effects.append(1.0 - removed / base if base > 0 else 0.0)
+    conversions = float(transitions.loc[transitions["dst"] == CONVERSION, "n"].sum())
     total = sum(effects)
     credited = [conversions * e / total if total > 0 else 0.0 for e in effects]
     return pd.DataFrame(
@@ -87,22 +113,13 @@ def removal_effects(transitions: pd.DataFrame, conversions: float) -> pd.DataFra
     )
 
 
-def markov_credit(paths: DataFrame) -> DataFrame:
-    """Removal effect and credited conversions per source from (path, converted, visitors).
+def markov_credit(transitions: DataFrame) -> DataFrame:
+    """Removal effect and credited conversions per source from transition counts.
 
-    The transition counts are aggregated in Spark; the solve runs in one
-    Arrow-fed pandas task over that aggregate, whose size is bounded by the
-    square of the number of distinct sources, never by the traffic.
+    The solve runs in one Arrow-fed pandas task over the counts, whose number is
+    bounded by the square of the number of distinct sources, never by the traffic.
     """
-    transitions = path_transitions(paths)
-    conversions = paths.agg(F.coalesce(F.sum(F.when(F.col("converted"), F.col("visitors"))), F.lit(0)))
-    grouped = transitions.withColumns({"conversions": conversions.scalar(), "g": F.lit(0)})
-
-    def solve(pdf: pd.DataFrame) -> pd.DataFrame:
-        conv = float(pdf["conversions"].iloc[0]) if len(pdf) else 0.0
-        return removal_effects(pdf, conv)
-
-    return grouped.groupBy("g").applyInPandas(solve, REMOVAL_SCHEMA)
+    return transitions.groupBy().applyInPandas(removal_effects, REMOVAL_SCHEMA)
 
 
 def shapley_credit(coalitions: DataFrame) -> DataFrame:

@@ -11,6 +11,8 @@ its visits.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -25,12 +27,14 @@ def hour_bucket(ts: str = "visit_date") -> Column:
     return F.floor(epoch_micros(ts) / F.lit(HOUR_MICROS)).cast("long")
 
 
-def _stitch(acc: Column, part: Column) -> Column:
-    """Append a bucket's segment, dropping its head if it repeats the tail so far."""
-    seg = part["segment"]
-    rest = F.slice(seg, 2, F.greatest(F.size(seg) - 1, F.lit(0)))
-    joins = (F.size(acc) > 0) & (F.element_at(acc, -1) == F.element_at(seg, 1))
-    return F.when(joins, F.concat(acc, rest)).otherwise(F.concat(acc, seg))
+def by_hour(rows: DataFrame) -> DataFrame:
+    """Adds ``bucket`` and spreads the rows by (visitor, hour).
+
+    The explicit shuffle matters after a join on the visitor: windows over
+    (visitor, hour) would otherwise run on the join's partitions, where all
+    visits of a crawler lie in one.
+    """
+    return rows.withColumn("bucket", hour_bucket("visit_date")).repartition("visitor_id", "bucket")
 
 
 def collapsed_paths(touches: DataFrame, label: str, order: list[str]) -> DataFrame:
@@ -39,65 +43,58 @@ def collapsed_paths(touches: DataFrame, label: str, order: list[str]) -> DataFra
     ``touches`` has visitor_id, visit_date, the label and the order columns.
     Returns (visitor_id, path array<string>).  Inside a bucket only the rows
     that start a new run are kept, so a bucket's segment is as long as its
-    runs; buckets are then stitched in time order.
+    runs.  A segment that starts as the one before ended loses its first
+    value; the rest are joined in time order.
     """
-    rows = touches.withColumn("bucket", hour_bucket("visit_date"))
-    in_bucket = Window.partitionBy("visitor_id", "bucket").orderBy(
-        *[F.col(c).asc_nulls_last() for c in order]
-    )
-    starts = rows.withColumn("prev", F.lag(label).over(in_bucket)).filter(
+    in_bucket = Window.partitionBy("visitor_id", "bucket").orderBy(*[F.col(c).asc_nulls_last() for c in order])
+    starts = by_hour(touches).withColumn("prev", F.lag(label).over(in_bucket)).filter(
         F.col("prev").isNull() | (F.col("prev") != F.col(label))
     )
     keyed = F.struct(F.struct(*asc_nulls_last(*order)).alias("k"), F.col(label).alias("v"))
     segments = starts.groupBy("visitor_id", "bucket").agg(
         F.array_sort(F.collect_list(keyed)).alias("s")
     ).select("visitor_id", "bucket", F.transform("s", lambda x: x["v"]).alias("segment"))
-    per_visitor = segments.groupBy("visitor_id").agg(
-        F.array_sort(F.collect_list(F.struct("bucket", "segment"))).alias("parts")
+    tail = F.lag(F.element_at("segment", -1)).over(Window.partitionBy("visitor_id").orderBy("bucket"))
+    goes_on = F.coalesce(tail == F.element_at("segment", 1), F.lit(False))
+    pieces = segments.select(
+        "visitor_id",
+        "bucket",
+        F.when(goes_on, F.slice("segment", F.lit(2), F.size("segment") - 1)).otherwise(F.col("segment")).alias("piece"),
     )
-    empty = F.array().cast("array<string>")
-    return per_visitor.select("visitor_id", F.aggregate("parts", empty, _stitch).alias("path"))
+    in_time = F.array_sort(F.collect_list(F.struct("bucket", "piece")))
+    return pieces.groupBy("visitor_id").agg(F.flatten(F.transform(in_time, lambda x: x["piece"])).alias("path"))
 
 
-def journeys(visits: DataFrame, gap_minutes: int = 30) -> DataFrame:
-    """Split each visitor's visits into journeys at gaps longer than ``gap_minutes``.
+def journeys(
+    visits: DataFrame, measures: dict[str, tuple[Callable[[Column], Column], Column]], gap_minutes: int = 30
+) -> DataFrame:
+    """Each visitor's journeys: visits without a gap longer than ``gap_minutes`` between them.
 
-    ``visits`` has visitor_id and visit_date (both non-NULL) and any measure
-    columns.  Adds ``journey``: the visitor's journey number, 1, 2, ...
+    ``visits`` has visitor_id and visit_date (both non-NULL).  ``measures``
+    maps a column name to an aggregate that can be applied to its own results
+    (sum, min, max) and the value it takes per visit.  Returns visitor_id,
+    journey (1, 2, ... per visitor), journey_start, journey_end and the measures.
 
-    Steps: inside each (visitor, hour) bucket, a window marks rows whose gap
-    to the previous row is too long and numbers them; each bucket keeps its
-    first and last time and its count of such starts; a window over the
-    visitor's buckets decides whether a bucket's first row continues the
-    previous bucket's journey and offsets the numbering.
+    A window inside each (visitor, hour) bucket cuts it into pieces at the
+    gaps; the pieces, one to a few an hour, are then joined over the visitor.
     """
     gap = F.expr(f"INTERVAL {gap_minutes} MINUTES")
-    rows = visits.withColumn("bucket", hour_bucket("visit_date"))
     in_bucket = Window.partitionBy("visitor_id", "bucket").orderBy("visit_date")
-    prev = F.lag("visit_date").over(in_bucket)
-    marked = rows.withColumn(
-        "start", F.when(prev.isNull() | (F.col("visit_date") - prev > gap), 1).otherwise(0)
-    ).withColumn(
-        "starts_so_far",
-        F.sum("start").over(in_bucket.rowsBetween(Window.unboundedPreceding, Window.currentRow)),
+    so_far = in_bucket.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    late = F.coalesce(F.col("visit_date") - F.lag("visit_date").over(in_bucket) > gap, F.lit(False))
+    cut = by_hour(visits).withColumn("late", late.cast("int")).withColumn("piece", F.sum("late").over(so_far))
+    pieces = cut.groupBy("visitor_id", "bucket", "piece").agg(
+        F.min("visit_date").alias("starts"),
+        F.max("visit_date").alias("ends"),
+        *[combine(value).alias(name) for name, (combine, value) in measures.items()],
+    )
+    in_time = Window.partitionBy("visitor_id").orderBy("bucket", "piece")
+    opens = F.coalesce(F.col("starts") - F.lag("ends").over(in_time) > gap, F.lit(True))
+    numbered = pieces.withColumn("opens", opens.cast("int")).withColumn(
+        "journey", F.sum("opens").over(in_time.rowsBetween(Window.unboundedPreceding, Window.currentRow))
     )
-    buckets = marked.groupBy("visitor_id", "bucket").agg(
-        F.min("visit_date").alias("first_ts"),
-        F.max("visit_date").alias("last_ts"),
-        F.sum("start").alias("starts"),
+    return numbered.groupBy("visitor_id", "journey").agg(
+        F.min("starts").alias("journey_start"),
+        F.max("ends").alias("journey_end"),
+        *[combine(F.col(name)).alias(name) for name, (combine, _) in measures.items()],
     )
-    by_visitor = Window.partitionBy("visitor_id").orderBy("bucket")
-    prev_last = F.lag("last_ts").over(by_visitor)
-    offsets = buckets.withColumn(
-        "opens", F.when(prev_last.isNull() | (F.col("first_ts") - prev_last > gap), 1).otherwise(0)
-    ).withColumn("real_starts", F.col("starts") - 1 + F.col("opens"))
-    offsets = offsets.withColumn(
-        "before",
-        F.coalesce(
-            F.sum("real_starts").over(by_visitor.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)
-        ),
-    ).select("visitor_id", "bucket", "opens", "before")
-    numbered = marked.join(offsets, ["visitor_id", "bucket"])
-    return numbered.withColumn(
-        "journey", (F.col("before") + F.col("starts_so_far") - 1 + F.col("opens")).cast("long")
-    ).drop("bucket", "start", "starts_so_far", "opens", "before")

@@ -2,9 +2,12 @@
 
 A state table holds one row per key: the best version by a rank computed
 from the row itself (newest export position, latest visit, last batch).  It
-is partitioned by ``bucket = pmod(xxhash64(keys), n)`` and a merge rewrites
-only the buckets its updates touch, with Spark's dynamic partition overwrite
-(output is staged, then swapped in per bucket).
+is split into buckets by a hash of the keys, and a merge rewrites only the
+buckets its updates touch.
+
+Every bucket has two places, ``slot=0`` and ``slot=1``.  A merge writes the
+one not in use, then a small commit file that names the slot of every bucket.
+A merge that stops before its commit leaves the table as it was.
 
 The rank travels with the row, so merging the same updates again, or
 re-running a merge that stopped half-way, yields the same table: the best
@@ -18,7 +21,8 @@ from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
+
+from adcredit.sources.sinks import read_if_present
 
 DEFAULT_BUCKETS = 64
 
@@ -44,11 +48,35 @@ def latest_per_key(rows: DataFrame, key: str, order: list[str], payload: list[st
     ).select(key, *order, *[c for c in payload if c != key])
 
 
-def read_state(spark: SparkSession, path: str) -> DataFrame | None:
-    try:
-        return spark.read.parquet(path)
-    except AnalysisException:
+def _slots(spark: SparkSession, path: str) -> dict[int, int]:
+    """The slot in use of every bucket, by the last commit; empty without one."""
+    commits = read_if_present(spark, f"{path}/commits")
+    if commits is None:
+        return {}
+    last = commits.agg(F.max("version")).first()[0]
+    return {r.bucket: r.slot for r in commits.where(F.col("version") == last).collect()}
+
+
+def _commit(spark: SparkSession, path: str, slots: dict[int, int]) -> None:
+    commits = read_if_present(spark, f"{path}/commits")
+    version = 1 + (commits.agg(F.max("version")).first()[0] if commits is not None else 0)
+    rows = spark.createDataFrame(sorted(slots.items()), "bucket int, slot int").coalesce(1)
+    rows.write.mode("overwrite").parquet(f"{path}/commits/version={version}")
+
+
+def _read_buckets(spark: SparkSession, path: str, slots: dict[int, int]) -> DataFrame | None:
+    if not slots:
         return None
+    folders = [f"{path}/rows/slot={slot}/bucket={bucket}" for bucket, slot in sorted(slots.items())]
+    return spark.read.option("basePath", f"{path}/rows").parquet(*folders).drop("slot")
+
+
+def read_state(spark: SparkSession, path: str) -> DataFrame | None:
+    """The table as of its last commit, or None if nothing has been merged yet.
+
+    The result is lazy; use it before the second merge that follows.
+    """
+    return _read_buckets(spark, path, _slots(spark, path))
 
 
 def merge_state(
@@ -61,22 +89,32 @@ def merge_state(
     best: str = "max",
     buckets: int = DEFAULT_BUCKETS,
 ) -> None:
-    """Merge ``updates`` into the state table at ``path`` (created when missing)."""
+    """Merge ``updates`` into the state table at ``path`` (created when missing).
+
+    ``buckets`` must stay the same for the life of a table.  It bounds what a
+    small merge rewrites, not the writing tasks: large buckets are split.
+    """
     columns = [*keys, *[c for c in payload if c not in keys]]
-    fresh = updates.select(*columns).withColumn("bucket", bucket_of(keys, buckets))
-    state = read_state(spark, path)
-    if state is not None:
-        touched = fresh.select("bucket").distinct()
-        current = state.join(touched, "bucket", "left_semi").select(*columns, "bucket")
-        fresh = current.unionByName(fresh)
-    merged = best_per_key(fresh, keys, rank, columns, best).withColumn("bucket", bucket_of(keys, buckets))
-    (
-        merged.repartition("bucket")
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("bucket")
-        .parquet(path)
-    )
+    fresh = updates.select(*columns).withColumn("bucket", bucket_of(keys, buckets)).persist()
+    touched = [r.bucket for r in fresh.select("bucket").distinct().collect()]
+    if touched:
+        slots = _slots(spark, path)
+        current = _read_buckets(spark, path, {b: slots[b] for b in touched if b in slots})
+        rows = fresh if current is None else current.select(*columns, "bucket").unionByName(fresh)
+        free = {b: 1 - slots.get(b, 1) for b in touched}
+        second = [b for b, slot in free.items() if slot == 1]
+        (
+            best_per_key(rows, keys, rank, columns, best)
+            .withColumn("bucket", bucket_of(keys, buckets))
+            .withColumn("slot", F.col("bucket").isin(second).cast("int"))
+            .hint("rebalance", F.col("bucket"))
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy("slot", "bucket")
+            .parquet(f"{path}/rows")
+        )
+        _commit(spark, path, slots | free)
+    fresh.unpersist()
 
 
 def merge_latest(

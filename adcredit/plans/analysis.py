@@ -136,13 +136,21 @@ def _latencies(spark: SparkSession, tables_dir: str) -> DataFrame:
 def lead_latency_by_source(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Exact click-to-lead seconds per source: count, min, lower median, max.
 
-    ``percentile_disc`` keeps a histogram of distinct values per group and
-    merges partial histograms, so a dominant source is not sorted in one task.
+    Leads are counted per source and second first; the median is where the
+    running count reaches half, so no task keeps a source's latencies in memory.
     """
-    return _latencies(spark, tables_dir).groupBy("utm_source").agg(
-        F.count(F.lit(1)).alias("leads"),
+    counts = _latencies(spark, tables_dir).groupBy("utm_source", "latency").agg(F.count(F.lit(1)).alias("n"))
+    source = Window.partitionBy("utm_source").orderBy("latency")
+    running = counts.select(
+        "*",
+        F.sum("n").over(source).alias("at_or_below"),
+        F.sum("n").over(source.rowsBetween(Window.currentRow, Window.unboundedFollowing)).alias("at_or_above"),
+    )
+    half = F.col("at_or_below") >= F.col("at_or_above") - F.col("n")
+    return running.groupBy("utm_source").agg(
+        F.sum("n").alias("leads"),
         F.min("latency").alias("min_seconds"),
-        F.expr("percentile_disc(0.5) WITHIN GROUP (ORDER BY latency)").cast("long").alias("median_seconds"),
+        F.min(F.when(half, F.col("latency"))).alias("median_seconds"),
         F.max("latency").alias("max_seconds"),
     )
 
@@ -265,27 +273,17 @@ def week_over_week_traffic(spark: SparkSession, tables_dir: str) -> DataFrame:
         )
         .agg(F.count(F.lit(1)).alias("visits"))
     )
-    prev = weekly.select(
-        F.date_add("week_start", 7).alias("p_week"),
-        F.col("utm_source").alias("p_source"),
-        F.col("utm_medium").alias("p_medium"),
-        F.col("visits").alias("prev"),
-    )
-    joined = weekly.join(
-        prev,
-        (weekly["week_start"] == prev["p_week"])
-        & weekly["utm_source"].eqNullSafe(prev["p_source"])
-        & weekly["utm_medium"].eqNullSafe(prev["p_medium"]),
-        "left",
+    week_before = (
+        Window.partitionBy("utm_source", "utm_medium").orderBy(F.unix_date("week_start")).rangeBetween(-7, -7)
     )
-    prev_visits = F.coalesce(F.col("prev"), F.lit(0))
-    return joined.select(
+    prev_visits = F.coalesce(F.sum("visits").over(week_before), F.lit(0))
+    return weekly.withColumn("prev_visits", prev_visits).select(
         "week_start",
         "utm_source",
         "utm_medium",
         "visits",
-        prev_visits.alias("prev_visits"),
-        percent(F.col("visits") - prev_visits, prev_visits).alias("change_percent"),
+        "prev_visits",
+        percent(F.col("visits") - F.col("prev_visits"), "prev_visits").alias("change_percent"),
     )
 
 
@@ -334,30 +332,40 @@ def bot_filtered_daily_traffic(
 ) -> DataFrame:
     """Daily traffic per channel without visitors of crawler-like daily visit counts.
 
-    Crawlers come from a per-(visitor, day) count, a partial aggregate.  The
-    anti-join that drops their rows is left to Spark: AQE turns it into a
-    broadcast when the crawler list is measured small at run time, and
-    splits the hot visitor's partition when it stays a shuffle join.
+    The visits are read once and counted per visitor, day and channel; visitors
+    are judged and dropped in that table, in which a crawler is a few rows a day.
     """
-    sessions = read_sessions(spark, tables_dir)
-    crawlers = (
-        sessions.filter(F.col("visitor_id").isNotNull() & F.col("visit_date").isNotNull())
-        .groupBy("visitor_id", calendar_date("visit_date").alias("d"))
-        .agg(F.count(F.lit(1)).alias("n"))
-        .filter(F.col("n") > max_daily_visits)
-        .select("visitor_id")
-        .distinct()
-    )
-    kept = sessions.join(crawlers, "visitor_id", "left_anti")
-    daily = visits_and_visitors(
-        kept,
-        [
+    counts = (
+        read_sessions(spark, tables_dir)
+        .groupBy(
+            "visitor_id",
             F.col("source").alias("utm_source"),
             F.col("medium").alias("utm_medium"),
             calendar_date("visit_date").alias("visit_date"),
-        ],
+        )
+        .agg(F.count(F.lit(1)).alias("n"))
+    )
+    dated = F.col("visitor_id").isNotNull() & F.col("visit_date").isNotNull()
+    visitor = Window.partitionBy("visitor_id")
+    judged = counts.withColumn(
+        "in_day", F.when(dated, F.sum("n").over(Window.partitionBy("visitor_id", "visit_date"))).otherwise(0)
+    ).select(
+        "*",
+        (F.max("in_day").over(visitor) > max_daily_visits).alias("crawler"),
+        F.row_number().over(visitor.orderBy("visit_date", "utm_source", "utm_medium")).alias("i"),
+    )
+    human = ~F.col("crawler")
+    daily = judged.groupBy("utm_source", "utm_medium", "visit_date").agg(
+        F.count(F.when(human, F.col("visitor_id"))).alias("unique_visitors"),
+        F.coalesce(F.sum(F.when(human, F.col("n"))), F.lit(0)).alias("total_visits"),
+        F.count(F.when(F.col("crawler") & (F.col("i") == 1), 1)).alias("first_rows"),
+    )
+    everything = Window.partitionBy(F.lit(0))
+    return (
+        daily.withColumn("crawlers", F.sum("first_rows").over(everything))
+        .filter(F.col("total_visits") > 0)
+        .drop("first_rows")
     )
-    return daily.withColumn("crawlers", crawlers.agg(F.count(F.lit(1))).scalar())
 
 
 def spend_anomaly_days(spark: SparkSession, tables_dir: str, z: float = 3.0, min_days: int = 7) -> DataFrame:

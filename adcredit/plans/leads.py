@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adcredit.functions.rules import DONE_REASON, SALE_REASON, WON_STATUS, is_paid, sale_or_won
-from adcredit.operators.state import latest_per_key, merge_latest
+from adcredit.operators.state import latest_per_key, merge_latest, read_state
 from adcredit.plans import sqltext as S
 from adcredit.sources import read_leads, read_sessions
 from adcredit.sources.sinks import output_path
@@ -54,7 +54,8 @@ def lead_current_state(spark: SparkSession, tables_dir: str) -> DataFrame:
     path = output_path(spark, f"lead_current_state/src={source_scope(tables_dir)}")
     updates = read_leads(spark, tables_dir, stored_order=True)
     merge_latest(spark, path, updates, "lead_id", ORDER_COLUMNS, LEAD_FIELDS)
-    return spark.read.parquet(path).select(*LEAD_FIELDS)
+    stored = read_state(spark, path)
+    return (stored if stored is not None else updates.limit(0)).select(*LEAD_FIELDS)
 
 
 def repeat_buyers(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -146,8 +147,6 @@ def visitor_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-_LEADS_ORDERED = "(SELECT *, file_row_number AS rn FROM leads_ordered)"
-
 LEAD_STATUS_CONFLICTS_SQL = """
 SELECT *, CASE WHEN coalesce(closing_reason IN ('Успешная продажа', 'Успешно реализовано'), false)
                THEN 'reason_without_status' ELSE 'status_without_reason' END AS kind

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from adcredit.functions.ordering import asc_nulls_last
 from adcredit.functions.rules import is_paid
-from adcredit.operators.chains import markov_credit, shapley_credit
+from adcredit.operators.chains import markov_credit, shapley_credit, touch_transitions
 from adcredit.operators.multitouch import (
     credit_touches,
     lead_values,
@@ -83,12 +83,15 @@ def paid_touches_before_first_lead(spark: SparkSession, tables_dir: str) -> Data
     )
 
 
+TOUCH_ORDER = ["visit_date", "source", "medium", "campaign"]
+
+
 def visitor_paths(spark: SparkSession, tables_dir: str) -> DataFrame:
     """(visitor_id, path array, converted) for every visitor with a paid touch."""
     touches = paid_touches_before_first_lead(spark, tables_dir).withColumn(
         "label", F.coalesce(F.col("source"), F.lit("null"))
     )
-    paths = collapsed_paths(touches, "label", ["visit_date", "source", "medium", "campaign"])
+    paths = collapsed_paths(touches, "label", TOUCH_ORDER)
     converted = touches.groupBy(F.col("visitor_id").alias("v")).agg(F.max("converted").alias("converted"))
     return paths.join(converted, paths["visitor_id"] == converted["v"]).drop("v")
 
@@ -113,15 +116,23 @@ def conversion_paths(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def markov_channel_attribution(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Conversions credited to sources by removal effect in a first-order Markov chain."""
-    return markov_credit(distinct_paths(spark, tables_dir))
+    touches = paid_touches_before_first_lead(spark, tables_dir).withColumn("label", F.coalesce("source", F.lit("null")))
+    return markov_credit(touch_transitions(touches, "label", TOUCH_ORDER))
 
 
 def shapley_source_attribution(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Shapley credit of converting visitors to the paid sources they touched before converting."""
-    touches = paid_touches_before_first_lead(spark, tables_dir).filter(
-        F.col("converted") & F.col("source").isNotNull()
+    first_seen = (
+        read_sessions(spark, tables_dir)
+        .filter(is_paid() & F.col("visitor_id").isNotNull() & F.col("source").isNotNull())
+        .groupBy("visitor_id", "source")
+        .agg(F.min("visit_date").alias("first_touch"))
+    )
+    cutoffs = first_lead_times(spark, tables_dir)
+    touched = first_seen.join(
+        cutoffs, (first_seen["visitor_id"] == cutoffs["c_visitor"]) & (first_seen["first_touch"] <= cutoffs["cutoff"])
     )
-    coalitions = touches.groupBy("visitor_id").agg(F.collect_set("source").alias("sources"))
+    coalitions = touched.groupBy("visitor_id").agg(F.collect_set("source").alias("sources"))
     return shapley_credit(coalitions.select("visitor_id", F.array_sort("sources").alias("sources")))
 
 
@@ -130,14 +141,14 @@ def visit_journeys(spark: SparkSession, tables_dir: str) -> DataFrame:
     visits = read_sessions(spark, tables_dir).filter(
         F.col("visitor_id").isNotNull() & F.col("visit_date").isNotNull()
     )
-    numbered = journeys(visits, 30)
     first = F.struct(F.struct("visit_date", *asc_nulls_last("source", "medium")).alias("k"), "source", "medium")
-    grouped = numbered.groupBy("visitor_id", "journey").agg(
-        F.min("visit_date").alias("journey_start"),
-        F.max("visit_date").alias("journey_end"),
-        F.count(F.lit(1)).alias("visits"),
-        F.min(first).alias("first"),
-        F.count(F.when(is_paid(), 1)).alias("paid_visits"),
+    grouped = journeys(
+        visits,
+        {
+            "visits": (F.sum, F.lit(1)),
+            "first": (F.min, first),
+            "paid_visits": (F.sum, F.when(is_paid(), 1).otherwise(0)),
+        },
     )
     return grouped.select(
         "visitor_id",

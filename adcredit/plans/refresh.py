@@ -31,7 +31,6 @@ from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
 from adcredit.functions.dates import calendar_date, day_key
 from adcredit.functions.ordering import latest_visit_key, pick_first
@@ -46,6 +45,7 @@ from adcredit.operators.attribution import (
 from adcredit.operators.funnel import FUNNEL_MEASURES
 from adcredit.operators.spend import UTM, tag_platforms
 from adcredit.operators.state import bucket_of
+from adcredit.sources.sinks import read_if_present
 
 DAILY_KEY = ["day", *UTM]
 
@@ -63,16 +63,9 @@ COUNTERS = [
 DEFAULT_BUCKETS = 64
 
 
-def _read(spark: SparkSession, path: str) -> DataFrame | None:
-    try:
-        return spark.read.parquet(path)
-    except AnalysisException:
-        return None
-
-
 def last_committed(spark: SparkSession, store: str) -> int:
     """Number of the last committed increment (0 when nothing is stored yet)."""
-    commits = _read(spark, f"{store}/commits")
+    commits = read_if_present(spark, f"{store}/commits")
     if commits is None:
         return 0
     top = commits.agg(F.max("inc")).first()[0]
@@ -123,7 +116,7 @@ def _same_visitor(left: DataFrame, right: DataFrame) -> Column:
 
 def _latest_touches(spark: SparkSession, store: str, before: int, visitors: DataFrame) -> DataFrame | None:
     """Current attribution row of ``visitors`` as of increment ``before - 1``."""
-    log = _read(spark, f"{store}/touches")
+    log = read_if_present(spark, f"{store}/touches")
     if log is None:
         return None
     ids = visitors.select("visitor_id", "bucket").distinct()
@@ -221,7 +214,7 @@ def refresh_increment(
     if replaced is not None:
         delta = delta.unionByName(_contributions(replaced, -1))
     rows = delta
-    previous = _read(spark, f"{store}/daily/inc={done}") if done else None
+    previous = read_if_present(spark, f"{store}/daily/inc={done}") if done else None
     if previous is not None:
         rows = previous.select(*DAILY_KEY, *COUNTERS).unionByName(delta)
     _sum_counters(rows).write.mode("overwrite").parquet(f"{store}/daily/inc={inc}")

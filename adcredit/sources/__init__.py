@@ -10,6 +10,7 @@ from adcredit.sources.schemas import (
 from adcredit.sources.tables import (
     PLATFORM_TABLES,
     read_ads,
+    read_lead_opens,
     read_leads,
     read_sessions,
     read_table,
@@ -23,6 +24,7 @@ __all__ = [
     "SchemaMismatchError",
     "check_schema",
     "read_ads",
+    "read_lead_opens",
     "read_leads",
     "read_sessions",
     "read_table",

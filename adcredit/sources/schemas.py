@@ -1,4 +1,4 @@
-"""Declared schemas of the four raw tables and a strict schema check.
+"""Declared schemas of the raw tables and a strict schema check.
 
 Every column is nullable and nothing is declared unique: visitors repeat by
 design and leads repeat through CRM re-exports.  Timestamps are local
@@ -33,6 +33,14 @@ LEADS_SCHEMA = T.StructType(
     ]
 )
 
+LEAD_OPENS_SCHEMA = T.StructType(
+    [
+        T.StructField("lead_id", T.StringType()),
+        T.StructField("visitor_id", T.StringType()),
+        T.StructField("opened_at", T.TimestampNTZType()),
+    ]
+)
+
 # vk_ads and ya_ads share this shape.
 ADS_SCHEMA = T.StructType(
     [

@@ -19,6 +19,7 @@ from pyspark.sql import types as T
 
 from adcredit.sources.schemas import (
     ADS_SCHEMA,
+    LEAD_OPENS_SCHEMA,
     LEADS_SCHEMA,
     SESSIONS_SCHEMA,
     check_schema,
@@ -61,6 +62,10 @@ def read_leads(spark: SparkSession, tables_dir: str, stored_order: bool = False)
     return read_table(spark, tables_dir, "leads", LEADS_SCHEMA, stored_order)
 
 
+def read_lead_opens(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return read_table(spark, tables_dir, "lead_opens", LEAD_OPENS_SCHEMA)
+
+
 def read_ads(spark: SparkSession, tables_dir: str) -> dict[str, DataFrame]:
     """Both spend exports, keyed by platform label ('yandex', 'vk')."""
     return {

@@ -15,9 +15,10 @@ from adcredit.functions.dates import epoch_micros
 from adcredit.functions.ordering import earliest_lead_key
 from adcredit.functions.rules import is_paid
 from adcredit.operators.state import bucket_of, merge_latest, merge_state, read_state
+from adcredit.plans import sqltext as S
 from adcredit.plans.ingest import SESSION_COLUMNS, split_usable_visits
 from adcredit.plans.leads import LEAD_FIELDS, source_scope
-from adcredit.sources.sinks import output_path, stream_checkpoint
+from adcredit.sources.sinks import output_path, read_if_present, stream_checkpoint
 from adcredit.sources.tables import ORDER_COLUMNS
 from adcredit.streaming.sources import run_to_end, stream_ads, stream_leads, stream_sessions
 
@@ -246,7 +247,7 @@ def stream_last_paid_click(spark: SparkSession, tables_dir: str, max_files_per_t
             batch.unpersist()
             return
         current = visits.join(touched, "visitor_id", "left_semi")
-        stored = read_state(spark, lead_store)
+        stored = read_if_present(spark, lead_store)
         lead_rows = (
             stored.join(touched, "visitor_id", "left_semi").select(
                 F.col("visitor_id").alias("l_visitor"), "lead_id", "created_at", "amount",
@@ -311,7 +312,7 @@ SELECT visitor_id, lead_id, created_at, amount, closing_reason, status_id FROM (
   FROM leads_ordered) WHERE k = 1
 """
 
-STREAM_LAST_PAID_CLICK_SQL = """
+STREAM_LAST_PAID_CLICK_SQL = f"""
 SELECT visitor_id, visit_date, utm_source, utm_medium, utm_campaign, lead_id, created_at, amount FROM (
   SELECT p.*, l.lead_id, l.created_at, l.amount,
          row_number() OVER (PARTITION BY p.visitor_id ORDER BY l.created_at NULLS LAST,
@@ -322,7 +323,7 @@ SELECT visitor_id, visit_date, utm_source, utm_medium, utm_campaign, lead_id, cr
         FROM (SELECT *, row_number() OVER (PARTITION BY visitor_id ORDER BY visit_date DESC,
                      source NULLS LAST, medium NULLS LAST, campaign NULLS LAST) AS rn
               FROM sessions
-              WHERE medium IN ('cpc', 'cpm', 'cpa', 'youtube', 'cpp', 'tg', 'social')
+              WHERE {S.PAID}
                 AND visitor_id IS NOT NULL AND visit_date IS NOT NULL) WHERE rn = 1) p
   LEFT JOIN leads l ON l.visitor_id = p.visitor_id AND l.created_at >= p.visit_date)
 WHERE lrn = 1

@@ -6,6 +6,7 @@ import datetime as dt
 from collections import defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
 from adcredit.operators.sequences import collapsed_paths, journeys
 from adcredit.plans import multitouch as M
@@ -28,8 +29,28 @@ def test_journeys_split_only_on_gaps_over_limit(spark):
         ("b", at(5)),
     ]
     df = spark.createDataFrame(rows, "visitor_id string, visit_date timestamp_ntz")
-    got = sorted((r.visitor_id, r.journey, r.visit_date) for r in journeys(df, 30).collect())
-    assert [(v, j) for v, j, _ in got] == [("a", 1), ("a", 1), ("a", 2), ("a", 2), ("a", 3), ("b", 1)]
+    got = sorted(tuple(r) for r in journeys(df, {"visits": (F.sum, F.lit(1))}, 30).collect())
+    after = at(60) + dt.timedelta(microseconds=1)
+    assert got == [
+        ("a", 1, at(0), at(30), 2),
+        ("a", 2, after, after, 2),
+        ("a", 3, at(300), at(300), 1),
+        ("b", 1, at(5), at(5), 1),
+    ]
+
+
+def test_crawler_visits_are_spread_by_hour_before_any_window(spark, odd_dir):
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        for job in (M.conversion_paths, M.markov_channel_attribution):
+            plan = job(spark, odd_dir)._jdf.queryExecution().executedPlan().toString()
+            lines = plan.splitlines()
+            innermost = max(i for i, line in enumerate(lines) if "Window" in line)
+            below = next(line for line in lines[innermost:] if "Exchange" in line)
+            assert "visitor_id" in below and "bucket" in below
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
 
 
 def test_paths_collapse_across_hour_buckets(spark):
