@@ -182,7 +182,7 @@ TIME_DECAY_ATTRIBUTION_SQL = _touch_credit_sql(
     "pow(2.0, -(epoch_us(l.created_at) - epoch_us(s.visit_date)) / 604800000000.0)"
 )
 
-_TOUCHES_SQL = f"""
+TOUCHES_SQL = f"""
 SELECT s.visitor_id, s.visit_date, s.source, s.medium, s.campaign, f.visitor_id IS NOT NULL AS converted
 FROM sessions s
 LEFT JOIN (SELECT visitor_id, min(created_at) AS cutoff FROM leads WHERE visitor_id IS NOT NULL GROUP BY 1) f
@@ -196,7 +196,7 @@ WITH o AS (
   SELECT *, coalesce(source, 'null') AS label,
          row_number() OVER (PARTITION BY visitor_id ORDER BY visit_date, source NULLS LAST,
                             medium NULLS LAST, campaign NULLS LAST) AS i
-  FROM ({_TOUCHES_SQL})),
+  FROM ({TOUCHES_SQL})),
 r AS (SELECT *, lag(label) OVER (PARTITION BY visitor_id ORDER BY i) AS prev FROM o),
 p AS (SELECT visitor_id, bool_or(converted) AS converted,
              string_agg(label, ' > ' ORDER BY i) FILTER (WHERE prev IS NULL OR prev <> label) AS path
@@ -205,7 +205,7 @@ SELECT path, count(*), count(CASE WHEN converted THEN 1 END) FROM p GROUP BY 1
 """
 
 SHAPLEY_SOURCE_ATTRIBUTION_SQL = f"""
-WITH c AS (SELECT DISTINCT visitor_id, source FROM ({_TOUCHES_SQL}) WHERE converted AND source IS NOT NULL),
+WITH c AS (SELECT DISTINCT visitor_id, source FROM ({TOUCHES_SQL}) WHERE converted AND source IS NOT NULL),
 k AS (SELECT visitor_id, count(*) AS size FROM c GROUP BY 1)
 SELECT c.source, sum(1.0 / k.size), count(*) FROM c JOIN k USING (visitor_id) GROUP BY 1
 """
