@@ -10,9 +10,10 @@ calibrated in the large: their mean is the label rate.
 from __future__ import annotations
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from adcredit.functions.dates import week_start
 from adcredit.functions.rules import sale_or_won
 from adcredit.operators.propensity import (
     fit_propensity,
@@ -20,7 +21,7 @@ from adcredit.operators.propensity import (
     score,
     visitor_features,
 )
-from adcredit.plans.leads import current_leads
+from adcredit.plans.leads import current_leads, source_scope
 from adcredit.sources import read_leads, read_sessions
 from adcredit.sources.sinks import output_path, store, write_table
 
@@ -62,6 +63,65 @@ def lead_purchase_propensity(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def lead_scoring_backtest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How well purchase scores would have done: each week's leads scored by a model of earlier weeks only.
+
+    One row per ISO week of lead creation with the scores' AUC, mean and squared
+    error.  The first week has no earlier leads to learn from, so no scores.  The
+    score of every other lead is stored.
+    """
+    leads = current_leads(spark, tables_dir)
+    features, numeric, categorical = lead_history_features(read_sessions(spark, tables_dir), leads)
+    labels = leads.select("lead_id", sale_or_won().cast("double").alias(LABEL), week_start("created_at").alias("week"))
+    folder = output_path(spark, f"lead_scoring_backtest/src={source_scope(tables_dir)}")
+    data = write_table(features.join(labels, "lead_id").na.fill(0.0, [LABEL]), f"{folder}/features").persist(
+        StorageLevel.MEMORY_AND_DISK
+    )
+    try:
+        weeks = [r.week for r in data.select("week").distinct().orderBy("week").collect() if r.week]
+        scored = data.select("lead_id", F.lit(None).cast("double").alias("probability")).limit(0)
+        for week in weeks[1:]:
+            model = fit_propensity(data.where(F.col("week") < week), numeric, categorical, LABEL, f"{folder}/models/{week}")
+            scores = score(model, data.where(F.col("week") == week), "lead_id", "probability")
+            scored = scored.unionByName(write_table(scores, f"{folder}/scores/{week}"))
+        return ranking_quality(data.where("week IS NOT NULL").join(scored, "lead_id", "left"), "week", LABEL, "probability")
+    finally:
+        data.unpersist()
+
+
+def ranking_quality(rows: DataFrame, group: str, label: str, probability: str) -> DataFrame:
+    """Per ``group``: rows, positives, mean score, AUC (ties count half) and squared error of the scores.
+
+    Rows are counted per distinct score first; a running sum then gives the
+    negatives below each score, so no pairs are built.
+    """
+    won = F.col(label) == 1
+    per_score = rows.groupBy(group, probability).agg(
+        F.count(F.when(won, 1)).alias("pos"), F.count(F.when(~won, 1)).alias("neg")
+    )
+    below = Window.partitionBy(group).orderBy(probability).rowsBetween(Window.unboundedPreceding, -1)
+    p, n = F.col(probability), F.col("pos") + F.col("neg")
+    ranked = per_score.withColumn("below", F.coalesce(F.sum("neg").over(below), F.lit(0)))
+    totals = ranked.groupBy(F.col(group).alias("week_start")).agg(
+        F.sum(n).alias("leads"),
+        F.sum("pos").alias("purchases"),
+        (F.sum("pos") / F.sum(n)).alias("purchase_rate"),
+        (F.sum(p * n) / F.sum(n)).alias("mean_probability"),
+        F.sum(F.when(p.isNotNull(), F.col("pos") * (F.col("below") + F.col("neg") / 2))).alias("won_pairs"),
+        (F.sum(F.col("pos") * (1 - p) ** 2 + F.col("neg") * p**2) / F.sum(n)).alias("brier_score"),
+    )
+    pairs = F.nullif(F.col("purchases") * (F.col("leads") - F.col("purchases")), F.lit(0))
+    return totals.select(
+        "week_start",
+        "leads",
+        "purchases",
+        "purchase_rate",
+        "mean_probability",
+        (F.col("won_pairs") / pairs).alias("auc"),
+        "brier_score",
+    )
+
+
 def visitor_lead_propensity(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Chance that each visitor (non-NULL visitor_id in the visits) leaves a lead.
 

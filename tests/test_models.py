@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from adcredit.functions.rules import is_paid, sale_or_won
 from adcredit.operators.propensity import fit_propensity, lead_history_features, score, visitor_features
 from adcredit.plans import models
-from adcredit.plans.leads import current_leads
+from adcredit.plans.leads import current_leads, source_scope
 from adcredit.sources import read_leads, read_sessions
 from adcredit.sources.schemas import SESSIONS_SCHEMA
 from adcredit.sources.sinks import output_path
@@ -117,3 +117,23 @@ def test_held_out_visitors_are_ranked_well(spark):
     scored = score(model, test, "visitor_id", "p").join(test.select("visitor_id", "label"), "visitor_id")
     auc = BinaryClassificationEvaluator(rawPredictionCol="p", labelCol="label").evaluate(scored)
     assert auc > 0.85
+
+
+def test_backtest_learns_from_earlier_weeks_only(spark, sf001):
+    weeks = {r.week_start: r for r in models.lead_scoring_backtest(spark, sf001).collect()}
+    folder = output_path(spark, f"lead_scoring_backtest/src={source_scope(sf001)}")
+    rows = spark.read.parquet(f"{folder}/features").select("lead_id", "week", "label").toPandas()
+    assert rows.groupby("week").size().to_dict() == {w: r.leads for w, r in weeks.items()}
+    first = weeks.pop(min(weeks))
+    assert (first.mean_probability, first.auc, first.brier_score) == (None, None, None)
+    for week, r in weeks.items():
+        scores = spark.read.parquet(f"{folder}/scores/{week}").toPandas().merge(rows, on="lead_id")
+        assert len(scores) == r.leads
+        won, lost = (scores.probability[scores.label == v].to_numpy() for v in (1, 0))
+        if len(won) and len(lost):
+            above = (won[:, None] > lost).mean() + (won[:, None] == lost).mean() / 2
+            assert r.auc == pytest.approx(above)
+        else:
+            assert r.auc is None
+        assert r.brier_score == pytest.approx(((scores.probability - scores.label) ** 2).mean())
+        assert r.brier_score >= (r.mean_probability - r.purchase_rate) ** 2 - 1e-12
