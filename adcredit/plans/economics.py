@@ -50,9 +50,9 @@ def campaign_cost_funnel(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def source_roi(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Funnel, profit, ROI and unit costs per source with cost and purchases."""
-    totals = rollup_cost_funnel(cost_funnel(costed_visits(spark, tables_dir)), ["utm_source"])
+def roi_by_source(funnel: DataFrame) -> DataFrame:
+    """Return on ad spend per source, from the funnel per UTM triple and daily cost."""
+    totals = rollup_cost_funnel(funnel, ["utm_source"])
     kept = totals.filter((F.col("total_purchases") > 0) & (F.col("total_cost") > 0))
     return kept.select(
         "utm_source",
@@ -71,9 +71,14 @@ def source_roi(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def campaign_profit(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Funnel and profit per funded UTM triple, campaigns without sales included."""
-    totals = rollup_cost_funnel(cost_funnel(costed_visits(spark, tables_dir)), UTM)
+def source_roi(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Funnel, profit, ROI and unit costs per source with cost and purchases."""
+    return roi_by_source(cost_funnel(costed_visits(spark, tables_dir)))
+
+
+def profit_by_campaign(funnel: DataFrame) -> DataFrame:
+    """Profit per UTM triple, from the funnel per UTM triple and daily cost."""
+    totals = rollup_cost_funnel(funnel, UTM)
     kept = totals.filter(F.col("total_cost") > 0)
     revenue = F.coalesce(F.col("total_revenue"), F.lit(0))
     return kept.select(
@@ -91,6 +96,11 @@ def campaign_profit(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def campaign_profit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Funnel and profit per funded UTM triple, campaigns without sales included."""
+    return profit_by_campaign(cost_funnel(costed_visits(spark, tables_dir)))
+
+
 def spend_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per platform: all spend, spend the dashboard's cost lookup attaches, and the rest.
 

@@ -16,9 +16,7 @@ from adcredit.functions.dates import calendar_date
 from adcredit.operators.attribution import ATTRIBUTION_COLUMNS
 from adcredit.operators.spend import tag_platforms
 from adcredit.plans import sqltext as S
-from adcredit.plans import economics, traffic
 from adcredit.plans.attribution import ATTRIBUTION_SCHEMA, last_paid_click_rows
-from adcredit.plans.campaigns import ad_spend_by_platform
 from adcredit.sources import read_ads, read_sessions
 from adcredit.sources.schemas import SESSIONS_SCHEMA
 from adcredit.sources.sinks import check_csv, checkpoint_dir, export_csv, output_path, read_csv_text, store
@@ -93,45 +91,6 @@ def last_paid_click_csv_export(spark: SparkSession, tables_dir: str) -> DataFram
     return read_csv_text(spark, path, ATTRIBUTION_COLUMNS)
 
 
-# The twelve dashboard statements, stored as tables of the same names.
-DASHBOARD_REPORTS = {
-    "traffic_totals": traffic.traffic_totals,
-    "visitors_by_source": traffic.visitors_by_source,
-    "channel_overview": traffic.channel_overview,
-    "daily_traffic": traffic.daily_traffic,
-    "weekly_traffic": traffic.weekly_traffic,
-    "monthly_traffic": traffic.monthly_traffic,
-    "lead_authors": traffic.lead_authors,
-    "click_to_lead_conversion": traffic.click_to_lead_conversion,
-    "lead_to_purchase_conversion": traffic.lead_to_purchase_conversion,
-    "ad_spend_by_platform": ad_spend_by_platform,
-    "source_roi": economics.source_roi,
-    "campaign_profit": economics.campaign_profit,
-}
-
-
-def dashboard_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Recompute the twelve dashboard reports and store each as its own table.
-
-    Returns one row per stored table with its name, location and row count,
-    counted from the stored files.
-    """
-    summaries = []
-    for name, job in DASHBOARD_REPORTS.items():
-        stored = store(spark, job(spark, tables_dir), f"dashboard/{name}")
-        summaries.append(
-            stored.agg(
-                F.lit(name).alias("table_name"),
-                F.lit(output_path(spark, f"dashboard/{name}")).alias("location"),
-                F.count(F.lit(1)).alias("rows"),
-            )
-        )
-    out = summaries[0]
-    for s in summaries[1:]:
-        out = out.unionByName(s)
-    return out
-
-
 INGEST_SESSIONS_SQL = """
 SELECT *, CAST(visit_date AS DATE) AS visit_day FROM sessions
 WHERE visitor_id IS NOT NULL AND visit_date IS NOT NULL

@@ -8,7 +8,7 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
-from adcredit.plans import ingest
+from adcredit.plans import dashboard, ingest
 from adcredit.plans.attribution import ATTRIBUTION_SCHEMA
 from adcredit.sources import SchemaMismatchError, read_sessions
 from adcredit.sources.sinks import export_csv, read_csv, read_csv_text
@@ -59,7 +59,7 @@ def test_csv_round_trip_keeps_odd_values(spark):
 
 
 def test_dashboard_refresh_stores_twelve_tables(spark, sf001):
-    summary = {r.table_name: r.rows for r in ingest.dashboard_refresh(spark, sf001).collect()}
+    summary = {r.table_name: r.rows for r in dashboard.dashboard_refresh(spark, sf001).collect()}
     assert len(summary) == 12
     assert summary["traffic_totals"] == 1
     assert all(n >= 1 for n in summary.values())
