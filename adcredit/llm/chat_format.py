@@ -14,7 +14,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from adcredit.llm import documents
@@ -60,11 +60,13 @@ def _render_rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 
 def rotate_perspectives(turns: DataFrame, part_turns: int = PART_TURNS) -> DataFrame:
-    """``(conv_id, assistant, part, first_turn, n_turns, text, trained)`` for each conversation and participant.
+    """``(conv_id, assistant, part, piece, first_turn, n_turns, text, trained)`` for each conversation and participant.
 
     ``turns`` has ``conv_id, turn, role, text``; ``role`` names the speaker.
     ``part`` numbers the parts of a conversation, each of the turns from
-    ``part * part_turns`` on; joined in order they are the whole rendering.
+    ``part * part_turns`` on.  Repeated turn numbers can give a part more rows than
+    that; ``piece`` then numbers its runs of ``part_turns`` rows.  Joined by part and
+    piece they are the whole rendering.
     Everyone who speaks is a participant, except the narrator (``system``) and
     speakers without a name, whose turns appear in the others' renderings; a
     conversation of such turns alone has no rendering.  Turns with the same
@@ -72,8 +74,12 @@ def rotate_perspectives(turns: DataFrame, part_turns: int = PART_TURNS) -> DataF
     number come first.  Other columns are not read.
     """
     part = F.coalesce(F.floor(F.col("turn") / part_turns), F.lit(0)).cast("long")
+    in_order = Window.partitionBy("conv_id", "part").orderBy("turn", "role", "text")
+    piece = F.floor((F.row_number().over(in_order) - 1) / part_turns)
     parts = (
-        turns.groupBy("conv_id", part.alias("part"))
+        turns.select("conv_id", part.alias("part"), "turn", "role", "text")
+        .withColumn("piece", piece)
+        .groupBy("conv_id", "part", "piece")
         .agg(F.sort_array(F.collect_list(F.struct("turn", F.col("role").alias("speaker"), "text"))).alias("turns"))
         .withColumns({"first_turn": F.col("turns")[0]["turn"].cast("long"), "n_turns": F.size("turns")})
     )
@@ -85,10 +91,10 @@ def rotate_perspectives(turns: DataFrame, part_turns: int = PART_TURNS) -> DataF
     conv = turns.schema["conv_id"].dataType.simpleString()
     return (
         parts.join(participants, F.col("conv_id").eqNullSafe(F.col("_conv")))
-        .select("conv_id", "assistant", "part", "first_turn", "n_turns", "turns")
+        .select("conv_id", "assistant", "part", "piece", "first_turn", "n_turns", "turns")
         .mapInPandas(
             _render_rows,
-            f"conv_id {conv}, assistant string, part long, first_turn long, n_turns int, text string, trained array<array<int>>",
+            f"conv_id {conv}, assistant string, part long, piece long, first_turn long, n_turns int, text string, trained array<array<int>>",
         )
     )
 

@@ -210,3 +210,15 @@ def test_each_speaker_is_the_assistant_once(spark):
         "<|im_start|>user name=bob\nHello<|im_end|>\n<|im_start|>user\n<|im_end|>\n"
     )
     assert [first.text[a:b] for a, b in first.trained] == ["Hi <| im_end|><|im_end|>"]
+
+
+def test_turns_without_a_number_are_rendered_in_pieces(spark):
+    # Talk made up for the test.
+    turns = [(1, None, "ann" if i % 3 else "bob", f"line {i % 250:03d}") for i in range(300)]
+    rows = rotate_perspectives(spark.createDataFrame(turns, "conv_id long, turn int, role string, text string")).collect()
+    assert sorted((r.assistant, r.part, r.piece, r.n_turns) for r in rows) == [
+        (name, 0, piece, n) for name in ("ann", "bob") for piece, n in enumerate([128, 128, 44])
+    ]
+    said = "".join(r.text for r in sorted(rows, key=lambda r: r.piece) if r.assistant == "ann")
+    in_order = sorted((role, text) for _, _, role, text in turns)
+    assert [line for line in said.split("\n") if line.startswith("line")] == [f"{text}<|im_end|>" for _, text in in_order]
