@@ -1,4 +1,4 @@
-"""Planning jobs: next weeks' visits per channel, spend response per campaign."""
+"""Planning jobs: next weeks' visits per channel, spend response and budget per campaign."""
 
 from __future__ import annotations
 
@@ -6,11 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adcredit.functions.dates import calendar_date
+from adcredit.operators.budget import expected_revenue, revenue_curves, split_budget
 from adcredit.operators.planning import FORECAST_SCHEMA, forecast_daily_visits, last_busy_day, response_curves
 from adcredit.operators.spend import UTM
 from adcredit.plans.campaigns import daily_campaign_rows
 from adcredit.sources import read_sessions
-from adcredit.sources.sinks import output_path, store, write_table
+from adcredit.sources.sinks import checkpoint_dir, output_path, store, write_table
 
 
 def daily_visits_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -52,3 +53,43 @@ def spend_response_curves(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.coalesce(F.col("revenue"), F.lit(0)).alias("revenue"),
     )
     return store(spark, response_curves(points, UTM), "spend_response_curves")
+
+
+def campaign_days(rows: DataFrame) -> tuple[DataFrame, int]:
+    """Spend and revenue of each advertised campaign on the days with ad spend lines, and the number of those days.
+
+    ``rows`` is a stored daily campaign table.  A day without a row had neither.
+    """
+    lines = rows.where(F.col("total_cost").isNotNull())
+    days = lines.select("visit_date").distinct()
+    campaigns = lines.select(*[F.col(c).alias(f"_{c}") for c in UTM]).distinct()
+    same = [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in UTM]
+    points = rows.join(days, "visit_date", "left_semi").join(campaigns, same, "left_semi")
+    measures = {"spend": "total_cost", "revenue": "revenue"}
+    return points.select(*UTM, *[F.coalesce(F.col(c), F.lit(0)).alias(m) for m, c in measures.items()]), days.count()
+
+
+def budget_reallocation_plan(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per UTM triple: the daily spend at which the present budget is expected to bring most revenue.
+
+    The daily campaign table is stored first, as the fit reads it several times.
+    The plan is stored as well.
+    """
+    checkpoint_dir(spark)
+    rows = write_table(daily_campaign_rows(spark, tables_dir), output_path(spark, "budget_reallocation_plan/campaign_days"))
+    points, days = campaign_days(rows)
+    plan = split_budget(revenue_curves(points, UTM, max(days, 1)))
+    return store(
+        spark,
+        plan.select(
+            *UTM,
+            F.col("current").alias("current_daily_spend"),
+            F.col("revenue").alias("observed_revenue"),
+            (F.col("floor") + F.col("slope") * F.col("response")).alias("fitted_revenue"),
+            F.col("suggested").alias("suggested_daily_spend"),
+            expected_revenue(F.col("current")).alias("current_revenue"),
+            expected_revenue(F.col("suggested")).alias("suggested_revenue"),
+            F.col("marginal").alias("marginal_revenue"),
+        ),
+        "budget_reallocation_plan/plan",
+    )

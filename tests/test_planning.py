@@ -10,12 +10,15 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from adcredit.operators.budget import revenue_curves, split_budget
 from adcredit.operators.planning import forecast_daily_visits, last_busy_day, response_curves
 from adcredit.operators.spend import UTM
 from adcredit.plans import planning
 from adcredit.plans.campaigns import daily_campaign_rows
 from adcredit.sources import read_sessions
 
+from .conftest import assert_same_rows, duck_for
+
 DAILY_SCHEMA = "utm_source string, utm_medium string, day date, visits long"
 POINT_SCHEMA = "utm_source string, utm_medium string, utm_campaign string, spend long, revenue long"
 
@@ -114,3 +117,44 @@ def test_forecast_job_covers_every_channel(spark, sf001):
     assert got.select("utm_source", "utm_medium").distinct().count() == channels.count()
     assert got.count() == 28 * channels.count()
     assert got.filter(F.col("visits_forecast") < 0).count() == 0
+
+
+def _check_plan(rows) -> None:
+    """The laws of a best split: nothing is gained by moving money between campaigns."""
+    assert all(r.suggested_daily_spend >= 0 and math.isfinite(r.suggested_revenue) for r in rows)
+    budget = sum(r.current_daily_spend for r in rows)
+    assert sum(r.suggested_daily_spend for r in rows) == pytest.approx(budget)
+    assert sum(r.suggested_revenue for r in rows) >= sum(r.current_revenue for r in rows) * (1 - 1e-9)
+    assert sum(r.fitted_revenue for r in rows) == pytest.approx(sum(r.observed_revenue for r in rows))
+    funded = [r.marginal_revenue for r in rows if r.suggested_daily_spend > 0]
+    assert min(funded) == pytest.approx(max(funded))
+    assert max(r.marginal_revenue for r in rows) <= max(funded) * (1 + 1e-9)
+
+
+@pytest.mark.parametrize("tables", ["sf001", "odd_dir"])
+def test_budget_plan_is_the_best_split_of_the_same_money(spark, request, tables):
+    tables_dir = request.getfixturevalue(tables)
+    rows = planning.budget_reallocation_plan(spark, tables_dir).collect()
+    ads = duck_for(tables_dir)
+    lines = "(SELECT * FROM vk_ads UNION ALL SELECT * FROM ya_ads)"
+    spent = ads.execute(
+        "SELECT utm_source, utm_medium, utm_campaign,"
+        f" greatest(0, sum(daily_spent) / (SELECT count(DISTINCT campaign_date) FROM {lines})) FROM {lines} GROUP BY ALL"
+    ).fetchall()
+    assert_same_rows([r[:4] for r in rows], spent)
+    _check_plan(rows)
+
+
+def test_money_moves_to_the_campaign_that_responds(spark):
+    # Made-up campaigns over 40 days: one earns with spend, one earns the same without, one only has refunds.
+    days = range(40)
+    rows = [("vk", "cpc", "works", 100 + 50 * (d % 5), round(900 * math.log1p((100 + 50 * (d % 5)) / 200))) for d in days]
+    rows += [("vk", "cpc", "idle", 100 + 50 * (d % 5), 500) for d in days]
+    rows += [("vk", "cpc", "refunds", 0 if d else -10, -5) for d in days]
+    curves = revenue_curves(spark.createDataFrame(rows, POINT_SCHEMA), UTM, len(days))
+    got = {r.utm_campaign: r for r in split_budget(curves).collect()}
+    assert got["works"].slope * got["works"].size == pytest.approx(900, rel=0.2)
+    assert got["works"].suggested > 1.5 * got["works"].current and got["idle"].suggested < 0.5 * got["idle"].current
+    assert (got["refunds"].current, got["refunds"].suggested, got["refunds"].slope) == (0, 0, 0)
+    assert sum(r.suggested for r in got.values()) == pytest.approx(400)
+    assert split_budget(revenue_curves(spark.createDataFrame([], POINT_SCHEMA), UTM, 1)).count() == 0
