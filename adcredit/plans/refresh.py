@@ -11,11 +11,14 @@ State kept under ``store`` (all Parquet):
 * ``touches/inc=N/bucket=B`` - the attribution row (last paid visit and its
   earliest qualifying lead) of every visitor increment N touched.  A
   visitor's current row is the one with the largest N.
+* ``visitors/inc=N/bucket=B`` - the current row of every visitor after
+  increment N, written every few increments; older touches are not read again.
 * ``leads/inc=N/bucket=B`` - the lead rows of increment N (non-NULL visitor).
-* ``daily/inc=N`` - the daily table after increment N, kept as additive
+* ``daily/inc=N`` - the days that increment N changed, whole, kept as additive
   counters (visit rows, visitors, leads, purchases, revenue and its count of
   known amounts, spend and its number of lines), so that a delta can be
-  added or subtracted exactly and NULL measures still come out NULL.
+  added or subtracted exactly and NULL measures still come out NULL.  A day
+  is current where N is largest; keys that lost all support have zeros there.
 * ``commits/inc=N`` - written last; increment N counts only once it exists.
 
 Every step of increment N writes its own folders and reads only folders of
@@ -45,7 +48,7 @@ from adcredit.operators.attribution import (
 from adcredit.operators.funnel import FUNNEL_MEASURES
 from adcredit.operators.spend import UTM, tag_platforms
 from adcredit.operators.state import bucket_of
-from adcredit.sources.sinks import read_if_present
+from adcredit.sources.sinks import read_if_present, write_table
 
 DAILY_KEY = ["day", *UTM]
 
@@ -61,6 +64,7 @@ COUNTERS = [
 ]
 
 DEFAULT_BUCKETS = 64
+COMPACT_EVERY = 8
 
 
 def last_committed(spark: SparkSession, store: str) -> int:
@@ -105,28 +109,61 @@ def _spend_contributions(ads: dict[str, DataFrame]) -> DataFrame:
 
 
 def _sum_counters(rows: DataFrame) -> DataFrame:
-    """Sum counters per key and drop keys left with neither visits nor spend."""
-    summed = rows.groupBy(*DAILY_KEY).agg(*[F.sum(c).alias(c) for c in COUNTERS])
-    return summed.filter((F.col("visit_rows") > 0) | (F.col("spend_lines") > 0))
+    return rows.groupBy(*DAILY_KEY).agg(*[F.sum(c).alias(c) for c in COUNTERS])
+
+
+def _current_days(spark: SparkSession, store: str, upto: int) -> DataFrame | None:
+    """The supported rows of the daily table after increment ``upto``; None before the first."""
+    log = read_if_present(spark, f"{store}/daily") if upto else None
+    if log is None:
+        return None
+    log = log.where(F.col("inc") <= upto)
+    newest = log.groupBy(F.col("day").alias("_day")).agg(F.max("inc").alias("_inc"))
+    current = log.join(newest, F.col("day").eqNullSafe(F.col("_day")) & (F.col("inc") == F.col("_inc")), "left_semi")
+    return current.where("visit_rows > 0 OR spend_lines > 0").select(*DAILY_KEY, *COUNTERS)
 
 
 def _same_visitor(left: DataFrame, right: DataFrame) -> Column:
     return left["visitor_id"].eqNullSafe(right["visitor_id"])
 
 
-def _latest_touches(spark: SparkSession, store: str, before: int, visitors: DataFrame) -> DataFrame | None:
-    """Current attribution row of ``visitors`` as of increment ``before - 1``."""
+def _touch_log(spark: SparkSession, store: str, before: int, compact_every: int) -> DataFrame | None:
+    """Attribution rows up to increment ``before - 1``, each visitor's current one among them."""
     log = read_if_present(spark, f"{store}/touches")
+    if log is None:
+        return None
+    compacted = (before - 1) // compact_every * compact_every
+    log = log.where(F.col("inc").between(compacted + 1, before - 1))
+    if compacted:
+        log = log.unionByName(spark.read.parquet(f"{store}/visitors").where(F.col("inc") == compacted))
+    return log
+
+
+def _newest(log: DataFrame) -> DataFrame:
+    """Each visitor's row of the last increment in the log."""
+    rest = [c for c in ATTRIBUTION_COLUMNS if c != "visitor_id"]
+    latest = log.groupBy("visitor_id").agg(F.max(F.struct("inc", *rest)).alias("t"))
+    return latest.select("visitor_id", *[F.col("t")[c].alias(c) for c in rest])
+
+
+def _latest_touches(log: DataFrame | None, visitors: DataFrame) -> DataFrame | None:
+    """Current attribution rows of ``visitors``."""
     if log is None:
         return None
     ids = visitors.select("visitor_id", "bucket").distinct()
-    earlier = log.filter(F.col("inc") < before).join(F.broadcast(ids.select("bucket").distinct()), "bucket", "left_semi")
+    theirs = log.join(F.broadcast(ids.select("bucket").distinct()), "bucket", "left_semi")
     wanted = ids.select("visitor_id")
-    earlier = earlier.join(wanted, _same_visitor(earlier, wanted), "left_semi")
-    latest = earlier.groupBy("visitor_id").agg(
-        F.max(F.struct("inc", *[c for c in ATTRIBUTION_COLUMNS if c != "visitor_id"])).alias("t")
+    return _newest(theirs.join(wanted, _same_visitor(theirs, wanted), "left_semi"))
+
+
+def _write_by_bucket(rows: DataFrame, path: str, buckets: int) -> None:
+    (
+        rows.withColumn("bucket", bucket_of(["visitor_id"], buckets))
+        .repartition("bucket")
+        .write.mode("overwrite")
+        .partitionBy("bucket")
+        .parquet(path)
     )
-    return latest.select("visitor_id", *[F.col("t")[c].alias(c) for c in ATTRIBUTION_COLUMNS if c != "visitor_id"])
 
 
 def refresh_increment(
@@ -137,11 +174,13 @@ def refresh_increment(
     leads: DataFrame,
     ads: dict[str, DataFrame],
     buckets: int = DEFAULT_BUCKETS,
+    compact_every: int = COMPACT_EVERY,
 ) -> bool:
     """Apply increment ``inc`` (1, 2, ...) to the stored daily table.
 
     Returns False when the increment was committed before (nothing to do).
-    Increments must come in order; one that stopped half-way is redone.
+    Increments must come in order; one that stopped half-way is redone.  A
+    store keeps the ``buckets`` and ``compact_every`` it was begun with.
     """
     done = last_committed(spark, store)
     if inc <= done:
@@ -151,13 +190,7 @@ def refresh_increment(
 
     # 1. Store the increment's leads; the lead store now holds increments 1..inc.
     new_leads = leads.filter(F.col("visitor_id").isNotNull()).select("visitor_id", *LEAD_COLUMNS)
-    (
-        new_leads.withColumn("bucket", bucket_of(["visitor_id"], buckets))
-        .repartition("bucket")
-        .write.mode("overwrite")
-        .partitionBy("bucket")
-        .parquet(f"{store}/leads/inc={inc}")
-    )
+    _write_by_bucket(new_leads, f"{store}/leads/inc={inc}", buckets)
 
     # 2. Visitors the increment touches: new paid visits (a NULL visitor_id is
     #    one visitor) and new leads.
@@ -179,7 +212,8 @@ def refresh_increment(
     )
 
     # 3. Their last paid visit: the later of the stored one and the new ones.
-    before = _latest_touches(spark, store, inc, touched)
+    log = _touch_log(spark, store, inc, compact_every)
+    before = _latest_touches(log, touched)
     candidates = newest_paid
     if before is not None:
         candidates = candidates.unionByName(before.select(*VISIT_COLUMNS))
@@ -199,27 +233,29 @@ def refresh_increment(
         F.broadcast(visit_ids.select("bucket").distinct()), "bucket", "left_semi"
     ).join(visit_ids.select("visitor_id"), "visitor_id", "left_semi")
     attributed = keep_earliest_lead(join_later_leads(visits, their_leads.select("visitor_id", *LEAD_COLUMNS)))
-    (
-        attributed.withColumn("bucket", bucket_of(["visitor_id"], buckets))
-        .repartition("bucket")
-        .write.mode("overwrite")
-        .partitionBy("bucket")
-        .parquet(f"{store}/touches/inc={inc}")
-    )
+    _write_by_bucket(attributed, f"{store}/touches/inc={inc}", buckets)
 
     # 5. Delta of the daily counters: new rows in, replaced rows out, new spend in.
+    #    It is stored with the increment, as both the days and their sums are read from it.
     now = spark.read.parquet(f"{store}/touches/inc={inc}")
-    delta = _contributions(now.select(*ATTRIBUTION_COLUMNS), 1).unionByName(_spend_contributions(ads))
-    replaced = _latest_touches(spark, store, inc, now.select("visitor_id", "bucket"))
+    changes = _contributions(now.select(*ATTRIBUTION_COLUMNS), 1).unionByName(_spend_contributions(ads))
+    replaced = _latest_touches(log, now.select("visitor_id", "bucket"))
     if replaced is not None:
-        delta = delta.unionByName(_contributions(replaced, -1))
+        changes = changes.unionByName(_contributions(replaced, -1))
+    delta = write_table(_sum_counters(changes), f"{store}/deltas/inc={inc}")
     rows = delta
-    previous = read_if_present(spark, f"{store}/daily/inc={done}") if done else None
+    previous = _current_days(spark, store, done)
     if previous is not None:
-        rows = previous.select(*DAILY_KEY, *COUNTERS).unionByName(delta)
+        days = delta.select(F.col("day").alias("_day")).distinct()
+        rows = delta.unionByName(previous.join(days, F.col("day").eqNullSafe(F.col("_day")), "left_semi"))
     _sum_counters(rows).write.mode("overwrite").parquet(f"{store}/daily/inc={inc}")
 
-    # 6. Commit.
+    # 6. Now and then, one current row per visitor takes the place of the log.
+    if inc % compact_every == 0:
+        everyone = now.withColumn("inc", F.lit(inc))
+        _write_by_bucket(_newest(everyone if log is None else log.unionByName(everyone)), f"{store}/visitors/inc={inc}", buckets)
+
+    # 7. Commit.
     spark.createDataFrame([(inc,)], "committed int").write.mode("overwrite").parquet(f"{store}/commits/inc={inc}")
     return True
 
@@ -241,7 +277,7 @@ def stored_daily(spark: SparkSession, store: str) -> DataFrame:
     done = last_committed(spark, store)
     if done == 0:
         raise ValueError(f"no increment committed under {store}")
-    counters = spark.read.parquet(f"{store}/daily/inc={done}")
+    counters = _current_days(spark, store, done)
     visited = F.col("visit_rows") > 0
     return counters.select(
         *UTM,

@@ -78,12 +78,14 @@ def _rebuilt(spark, upto):
 
 @pytest.fixture()
 def store(scratch, request):
-    return str(scratch / "refresh" / request.node.name)
+    # Spark would read the brackets of a parameter as a pattern.
+    return str(scratch / "refresh" / request.node.name.translate({ord("["): "-", ord("]"): None}))
 
 
-def test_each_increment_matches_rebuild(spark, store):
+@pytest.mark.parametrize("compact_every", [1, 2, 8])
+def test_each_increment_matches_rebuild(spark, store, compact_every):
     for k in range(len(SESSIONS)):
-        assert refresh_increment(spark, store, k + 1, *_increment(spark, k), buckets=4)
+        assert refresh_increment(spark, store, k + 1, *_increment(spark, k), buckets=4, compact_every=compact_every)
         assert_same_rows(stored_daily(spark, store).collect(), _rebuilt(spark, k + 1).collect(), f"after {k + 1}")
 
 
@@ -98,6 +100,14 @@ def test_moved_credit_removes_stale_row(spark, store):
     assert (old.visitors_count, old.total_cost, old.leads_count) == (None, 1500, None)
 
 
+def test_only_changed_days_are_written(spark, store):
+    for k in range(len(SESSIONS)):
+        refresh_increment(spark, store, k + 1, *_increment(spark, k), buckets=4)
+    # The third increment brings v5's visit; v2's new lead comes before its first, so v2's day changes too.
+    days = {r.day for r in spark.read.parquet(f"{store}/daily/inc=3").select("day").collect()}
+    assert days == {date(2023, 6, 1), date(2023, 6, 7)}
+
+
 def test_committed_increment_is_skipped(spark, store):
     assert refresh_increment(spark, store, 1, *_increment(spark, 0), buckets=4)
     assert not refresh_increment(spark, store, 1, *_increment(spark, 0), buckets=4)
