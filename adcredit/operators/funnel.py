@@ -1,4 +1,4 @@
-"""Attributed funnel beside spend, and the ratios reports derive from it."""
+"""Attributed funnel beside spend."""
 
 from __future__ import annotations
 
@@ -7,7 +7,6 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from adcredit.functions.numbers import percent, rounded_ratio
 from adcredit.functions.rules import sale_or_won, sale_only
 from adcredit.operators.spend import UTM, tag_platforms
 
@@ -65,23 +64,6 @@ def funnel_with_spend(
     )
 
 
-def unit_economics(df: DataFrame, cost: str, visitors: str, leads: str, purchases: str, revenue: str,
-                   profit: str = "profit", positive_only: bool = True) -> DataFrame:
-    """profit, roi and cost per visitor, lead and purchase (2 places, exact)."""
-    return df.withColumns(
-        {
-            profit: F.col(revenue) - F.col(cost),
-        }
-    ).withColumns(
-        {
-            "roi": percent(profit, cost, positive_only=positive_only),
-            "cpu": rounded_ratio(cost, visitors, positive_only=positive_only),
-            "cpl": rounded_ratio(cost, leads, positive_only=positive_only),
-            "cppu": rounded_ratio(cost, purchases, positive_only=positive_only),
-        }
-    )
-
-
 def cost_funnel(costed: DataFrame) -> DataFrame:
     """Funnel per UTM triple and attached cost value (the dashboard's grain).
 

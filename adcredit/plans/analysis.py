@@ -187,7 +187,6 @@ def weekly_cohort_conversion(spark: SparkSession, tables_dir: str) -> DataFrame:
         "left",
     )
     per_visitor = joined.groupBy("visitor_id", "first_visit").agg(F.min("created_at").alias("first_lead"))
-    lag = F.col("first_lead") - F.col("first_visit")
     flagged = per_visitor.select(
         week_start("first_visit").alias("cohort_week"),
         (F.col("first_lead") < F.col("first_visit") + F.expr("INTERVAL 7 DAYS")).alias("in7"),
@@ -198,7 +197,6 @@ def weekly_cohort_conversion(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.count(F.when(F.col("in7"), 1)).alias("leads_7d"),
         F.count(F.when(F.col("in28"), 1)).alias("leads_28d"),
     )
-    del lag
     return cohorts.withColumns(
         {"rate_7d": percent("leads_7d", "visitors"), "rate_28d": percent("leads_28d", "visitors")}
     )
@@ -436,53 +434,34 @@ def approx_campaign_unique_visitors(spark: SparkSession, tables_dir: str) -> Dat
     return visitors.join(spend, cond, "left").select(*UTM, "approx_unique_visitors", "total_cost")
 
 
-def _blank_or_padded(c: str) -> F.Column:
-    return F.col(c).rlike(r"^$|^\s|\s$")
-
-
 def profile_table(df: DataFrame, table_name: str) -> DataFrame:
     """Rows, NULLs, distinct values, blank or padded strings and repeated rows per column.
 
-    Exact repeats are collapsed first (one aggregate keyed by the whole row,
-    with a multiplicity), and every other count is taken from that smaller
-    result, weighting by multiplicity where rows matter.
+    Each column's values are counted first, next to the scan, so the sums per
+    column see only distinct values.  Whole rows are grouped once, for the repeats.
+    White space is what Unicode calls so, as for the tag variants.
     """
-    columns = df.columns
-    strings = {f.name for f in df.schema.fields if isinstance(f.dataType, T.StringType)}
-    distinct_rows = df.groupBy(*columns).agg(F.count(F.lit(1)).alias("_n"))
-    aggs = [F.sum("_n").alias("_rows"), F.count(F.lit(1)).alias("_distinct_rows")]
-    for i, c in enumerate(columns):
-        aggs.append(F.coalesce(F.sum(F.when(F.col(c).isNull(), F.col("_n"))), F.lit(0)).alias(f"null_{i}"))
-        aggs.append(F.count_distinct(c).alias(f"distinct_{i}"))
-        blank = F.sum(F.when(_blank_or_padded(c), F.col("_n"))) if c in strings else F.lit(0)
-        aggs.append(F.coalesce(blank, F.lit(0)).alias(f"blank_{i}"))
-    summary = distinct_rows.agg(*aggs)
-    per_column = F.explode(
-        F.array(
-            *[
-                F.struct(
-                    F.lit(c).alias("column_name"),
-                    F.col(f"null_{i}").cast("long").alias("null_count"),
-                    F.col(f"distinct_{i}").cast("long").alias("distinct_count"),
-                    F.col(f"blank_{i}").cast("long").alias("blank_or_padded"),
-                )
-                for i, c in enumerate(columns)
-            ]
-        )
-    )
-    return summary.select(
+    values = F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).cast("string").alias("value")) for c in df.columns])
+    counted = df.select(F.explode(values).alias("v")).groupBy("v.column_name", "v.value").agg(F.count(F.lit(1)).alias("n"))
+    strings = [f.name for f in df.schema.fields if isinstance(f.dataType, T.StringType)]
+    blank = F.col("column_name").isin(strings) & F.col("value").rlike(r"(?U)^$|^\s|\s$")
+    # Every column has a row here, also in an empty table.
+    columns = df.sparkSession.createDataFrame([(c, None, 0) for c in df.columns], counted.schema)
+    per_column = counted.unionByName(columns).groupBy("column_name").agg(
+        F.sum("n").alias("row_count"),
+        F.sum(F.when(F.col("value").isNull(), F.col("n")).otherwise(0)).alias("null_count"),
+        F.count("value").alias("distinct_count"),
+        F.sum(F.when(blank, F.col("n")).otherwise(0)).alias("blank_or_padded"),
+    )
+    distinct_rows = df.distinct().agg(F.count(F.lit(1))).scalar()
+    return per_column.select(
         F.lit(table_name).alias("table_name"),
-        F.coalesce(F.col("_rows"), F.lit(0)).cast("long").alias("row_count"),
-        (F.coalesce(F.col("_rows"), F.lit(0)) - F.col("_distinct_rows")).cast("long").alias("repeat_rows"),
-        per_column.alias("p"),
-    ).select(
-        "table_name",
-        F.col("p.column_name").alias("column_name"),
+        "column_name",
         "row_count",
-        F.col("p.null_count").alias("null_count"),
-        F.col("p.distinct_count").alias("distinct_count"),
-        "repeat_rows",
-        F.col("p.blank_or_padded").alias("blank_or_padded"),
+        "null_count",
+        "distinct_count",
+        (F.col("row_count") - distinct_rows).alias("repeat_rows"),
+        "blank_or_padded",
     )
 
 
@@ -660,7 +639,7 @@ def _profile_sql(table: str, columns: list[str], strings: set[str]) -> str:
     parts = []
     for c in columns:
         blank = (
-            f"count(CASE WHEN {c} = '' OR regexp_matches({c}, '^\\s|\\s$') THEN 1 END)" if c in strings else "0"
+            f"count(CASE WHEN {c} = '' OR regexp_matches({c}, '^[\\s\\v\\x85\\pZ]|[\\s\\v\\x85\\pZ]$') THEN 1 END)" if c in strings else "0"
         )
         parts.append(
             f"SELECT '{table}', '{c}', count(*), count(*) - count({c}), count(DISTINCT {c}), "
