@@ -19,8 +19,8 @@ from adcredit.sources.sinks import checkpoint_dir
 
 PREFIX_CHARS = 64
 
-# Up to this many surviving (length, prefix) keys, 16 bytes each, are sent to
-# every executor; beyond it the texts are shuffled to them instead.
+# Up to this many surviving lengths or (length, prefix) keys, 16 bytes each at
+# most, are sent to every executor; beyond it the rows are shuffled to them instead.
 BROADCAST_KEYS = 500_000
 
 
@@ -49,7 +49,8 @@ def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     )
     narrow = keyed.drop("content").checkpoint()
 
-    lengths = narrow.groupBy("length").count().where("count > 1").select("length")
+    # Sent to the rows where possible: many texts may share one length.
+    lengths = broadcast_up_to(narrow.groupBy("length").count().where("count > 1").select("length").checkpoint(), BROADCAST_KEYS)
     prefixes = (
         narrow.join(lengths, "length", "left_semi")
         .groupBy("length", "prefix")
