@@ -19,8 +19,9 @@ from adcredit.sources.sinks import checkpoint_dir
 
 PREFIX_CHARS = 64
 
-# Up to this many surviving lengths or (length, prefix) keys, 16 bytes each at
-# most, are sent to every executor; beyond it the rows are shuffled to them instead.
+# Up to this many surviving lengths, (length, prefix) keys or groups, about 100
+# bytes each at most, are sent to every executor; beyond it the rows are shuffled
+# to them instead.
 BROADCAST_KEYS = 500_000
 
 
@@ -63,12 +64,13 @@ def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
 
     read_again = (
         keyed.join(prefixes, ["length", "prefix"], "left_semi")
-        .select("id", "n_chars", F.sha2("content", 256).alias("digest"))
+        .select("id", "n_chars", F.unhex(F.sha2("content", 256)).alias("digest"))
         .checkpoint()
     )
     groups = read_again.groupBy("digest").agg(
         F.min(F.struct((-F.col("n_chars")).alias("longest"), "id"))["id"].alias("keep_id"), F.count("*").alias("group_size")
     )
+    groups = broadcast_up_to(groups.checkpoint(), BROADCAST_KEYS)
     compared = read_again.join(groups, "digest").select("id", "keep_id", "group_size")
     alone = narrow.join(prefixes, ["length", "prefix"], "left_anti").select(
         "id", F.col("id").alias("keep_id"), F.lit(1).cast("long").alias("group_size")
