@@ -75,18 +75,19 @@ def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     """``(id, line)`` of every line that has an earlier one within one edit; lines count from 0.
 
     Earlier means a smaller id, or an earlier line of the same document.  Lines
-    of fewer than ``shortest`` characters are never repeated ones: one edit makes
-    another word of them.  Rows that repeat an id are read as one document, so
-    equal rows do not repeat each other.
+    of fewer than ``shortest`` characters repeat only equal ones: one edit makes
+    another word of them.  Blank lines set paragraphs apart and repeat nothing.
+    Rows that repeat an id are read as one document, so equal rows do not repeat
+    each other.
     """
     checkpoint_dir(docs.sparkSession)
     lines = (
         docs.select(F.col(id_col).alias("id"), F.posexplode(F.split(text_col, "\n")).alias("line", "text"))
-        .where(F.char_length("text") >= shortest)
+        .where(F.col("text").rlike(f"[^{documents.WHITE}]"))
         .select(F.struct("id", "line").alias("place"), "text")
     )
     narrow = lines.select("place", F.xxhash64("text").alias("a"), F.xxhash64(F.lit(1), "text").alias("b"))
-    near = _near_earlier(lines)
+    near = _near_earlier(lines.where(F.char_length("text") >= shortest))
     firsts = (
         narrow.groupBy("a", "b")
         .agg(F.min("place").alias("first"))

@@ -90,16 +90,16 @@ def test_repeated_lines_match_all_pairs(spark, empty):
     for line in lines[:25]:
         at = rng.randrange(len(line))
         lines.append(line[:at] + rng.choice(["", "x", line[at] + "y"]) + line[at + 1 :])
-    lines += ["short", ""] * 3
+    lines += ["short", "shore", "", " "] * 3
     rng.shuffle(lines)
-    rows = [(i, "\n".join(lines[i * 5 : i * 5 + 5]), "en", "s", 1, "x") for i in range(15)] + [(99, None, None, None, None, None)]
+    rows = [(i, "\n".join(lines[i * 5 : i * 5 + 5]), "en", "s", 1, "x") for i in range(16)] + [(99, None, None, None, None, None)]
     earlier, expected = [], []
     for doc, text, *_ in rows:
         kept = []
         for line in text.split("\n") if text is not None else []:
-            if len(line) < 20 or not any(_within_one_edit(line, e) for e in earlier):
+            if not any(line == e or min(len(line), len(e)) >= 20 and _within_one_edit(line, e) for e in earlier):
                 kept.append(line)
-            earlier += [line] if len(line) >= 20 else []
+            earlier += [line] if line.strip() else []
         expected.append((doc, None if text is None else "\n".join(kept)))
     got = drop_repeated_lines(spark.createDataFrame(rows, SCHEMA))
     assert_same_rows(got.select("doc_id", "text").collect(), expected)
