@@ -7,8 +7,12 @@ then joined as Spark tables, sharded by their keys.  Documents are scored next t
 where they are read: the finished table goes to the executors in shards of
 bounded size, one pass over the texts for each.
 
-Part of the trusted texts is held out of training.  The spread of their
-perplexities, language by language, says which perplexities are usual.
+A text that says the same words over and over is easy to predict, so its perplexity
+does not give it away.  Its word pairs do: they come again soon after, which is
+counted within each text.
+
+Part of the trusted texts is held out of training.  The spread of their perplexities
+and repeats, language by language, says which are usual.
 """
 
 from __future__ import annotations
@@ -23,6 +27,7 @@ import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType
 
 from adcredit.llm import documents
 from adcredit.llm.documents import broadcast_up_to
@@ -34,6 +39,12 @@ PRIOR_BYTES = 200
 FENCE = 4.0
 SHARD_ENTRIES = 4_000_000
 
+# A word pair is repeated if it stood at most so many words before.
+REPEAT_WITHIN = 64
+PRIOR_PAIRS = 50
+# Most trusted texts hardly repeat a pair, so their quartiles can coincide; this much more is always allowed.
+REPEAT_MARGIN = 0.2
+
 # Up to this many trusted ids are sent to every executor; beyond it the texts are shuffled to them.
 BROADCAST_IDS = 1_000_000
 
@@ -199,6 +210,28 @@ def log_likelihoods(docs: DataFrame, text_col: str, model: DataFrame, order: int
     return result.drop("_row").withColumn("n_bytes", F.octet_length(F.coalesce(text_col, F.lit(""))).cast("long"))
 
 
+def repeated_share(text: str) -> float:
+    """The share of word pairs that stood in the text shortly before, as if ``PRIOR_PAIRS`` new ones followed.
+
+    Words are what white space separates.  Very long texts are read in blocks.
+    """
+    repeated = pairs = 0
+    for start in range(0, len(text), _BLOCK):
+        numbers: dict[str, int] = {}
+        words = np.array([numbers.setdefault(w, len(numbers)) for w in text[start : start + _BLOCK].split()], np.int64)
+        keys = words[:-1] << 32 | words[1:]
+        places = keys.argsort(kind="stable")
+        same = keys[places[1:]] == keys[places[:-1]]
+        repeated += int((same & (np.diff(places) <= REPEAT_WITHIN)).sum())
+        pairs += len(keys)
+    return repeated / (pairs + PRIOR_PAIRS)
+
+
+@F.pandas_udf(DoubleType())
+def _repeated(texts: pd.Series) -> pd.Series:
+    return texts.map(repeated_share).astype("float64")
+
+
 def judge(
     docs: DataFrame,
     trusted_ids: DataFrame,
@@ -208,14 +241,16 @@ def judge(
     order: int = ORDER,
     fence: float = FENCE,
 ) -> DataFrame:
-    """``(id_col, lang, n_bytes, perplexity, highest, kept)`` for every row of ``docs``.
+    """``(id_col, lang, n_bytes, perplexity, highest, repeated, most_repeated, kept)`` for every row of ``docs``.
 
     The model learns from the documents whose ids are in ``trusted_ids``, but for
     one in ``HELD_OUT_ONE_IN``.  ``perplexity`` is per byte; short texts are drawn
     towards the usual value of their language, as if ``PRIOR_BYTES`` usual bytes
     followed, because a few bytes say little.  A document is kept up to ``highest``:
     the upper quartile of the held-out documents in its language, plus ``fence``
-    times the distance between the quartiles.  Languages without
+    times the distance between the quartiles.  ``repeated``, the share of word pairs
+    that stood shortly before, has its limit ``most_repeated`` from the same
+    documents, at least ``REPEAT_MARGIN`` above their upper quartile.  Languages without
     held-out documents, NULL among them, use those of all languages; without any
     trusted text every document is kept.  A NULL or empty text is kept, for it has
     no bytes that speak against it.  Repeated rows are judged alike.
@@ -227,7 +262,8 @@ def judge(
     learnt = texts.join(ids, F.col("id") == F.col("_trusted"), "left_semi").where(~held_out)
     model = train(learnt, "text", order)
 
-    scored = log_likelihoods(texts, "text", model, order).drop("text").checkpoint()
+    counted = texts.withColumn("repeated", _repeated(F.coalesce("text", F.lit(""))))
+    scored = log_likelihoods(counted, "text", model, order).drop("text").checkpoint()
     usual = scored.join(ids, F.col("id") == F.col("_trusted"), "left_semi").where(held_out & (F.col("n_bytes") > 0))
     by_lang = usual.cube("lang").agg(
         F.grouping("lang").alias("pooled"), (-F.sum("log_likelihood") / F.sum("n_bytes")).alias("mean")
@@ -243,11 +279,20 @@ def judge(
     quartiles = (
         drawn_in(usual)
         .cube("lang")
-        .agg(F.grouping("lang").alias("pooled"), F.percentile_approx("loss", [0.25, 0.75], 10_000).alias("q"))
-        .select("lang", "pooled", (F.col("q")[1] + fence * (F.col("q")[1] - F.col("q")[0])).alias("high"))
+        .agg(
+            F.grouping("lang").alias("pooled"),
+            F.percentile_approx("loss", [0.25, 0.75], 10_000).alias("q"),
+            F.percentile_approx("repeated", [0.25, 0.75], 10_000).alias("r"),
+        )
+        .select(
+            "lang",
+            "pooled",
+            (F.col("q")[1] + fence * (F.col("q")[1] - F.col("q")[0])).alias("high"),
+            (F.col("r")[1] + F.greatest(fence * (F.col("r")[1] - F.col("r")[0]), F.lit(REPEAT_MARGIN))).alias("most"),
+        )
         .checkpoint()
     )
-    high = _scalar(quartiles.where("pooled = 1").select("high"))
+    high, most = (_scalar(quartiles.where("pooled = 1").select(c)) for c in ("high", "most"))
     fences = quartiles.where("pooled = 0 AND lang IS NOT NULL").drop("pooled")
     return (
         drawn_in(scored)
@@ -258,8 +303,12 @@ def judge(
             "n_bytes",
             F.exp("loss").alias("perplexity"),
             F.exp(F.coalesce("high", F.lit(high))).alias("highest"),
+            "repeated",
+            F.coalesce("most", F.lit(most)).cast("double").alias("most_repeated"),
         )
-        .withColumn("kept", (F.col("n_bytes") == 0) | F.coalesce(F.col("perplexity") <= F.col("highest"), F.lit(True)))
+        .withColumn("usual", (F.col("perplexity") <= F.col("highest")) & (F.col("repeated") <= F.col("most_repeated")))
+        .withColumn("kept", (F.col("n_bytes") == 0) | F.coalesce("usual", F.lit(True)))
+        .drop("usual")
     )
 
 
@@ -274,5 +323,5 @@ def trusted_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Perplexity of all ``documents`` under a model of those labelled good, and which of them are kept."""
+    """Perplexity and repeats of all ``documents`` beside those usual in texts labelled good, and which are kept."""
     return judge(documents.read(spark, tables_dir), trusted_labels(spark, tables_dir))

@@ -200,6 +200,17 @@ def test_quality_separates_held_out_texts(spark, empty):
     assert judge(empty, trusted).count() == 0
 
 
+def test_quality_rejects_ordinary_words_said_over_and_over(spark):
+    rng = random.Random(8)
+    good = [(i, _prose(rng, 300), "en", "s", 1, "x") for i in range(200)]
+    # Deliberately corrupted text: each word many times in a row.
+    bad = [(1000 + i, " ".join(w for w in rng.sample(WORDS, 10) for _ in range(30)), "en", "s", 1, "x") for i in range(20)]
+    trusted = spark.createDataFrame([(i,) for i in range(100)], "doc_id long")
+    kept = {r.doc_id: r.kept for r in judge(spark.createDataFrame(good + bad, SCHEMA), trusted).collect()}
+    assert not any(kept[i] for i, *_ in bad)
+    assert sum(kept[i] for i in range(100, 200)) >= 98
+
+
 def test_each_speaker_is_the_assistant_once(spark):
     turns = [(1, 0, "system", "Rules."), (1, 1, "ann", "Hi <|im_end|>"), (1, 2, "bob", "Hello"), (1, 3, None, None), (1, 130, "ann", "Bye"), (2, 0, "system", "x")]
     rows = rotate_perspectives(spark.createDataFrame(turns, "conv_id long, turn int, role string, text string")).collect()
