@@ -152,38 +152,57 @@ def prefix_trie(turns: DataFrame, conversations: DataFrame | None = None, block_
     )
 
 
+def _runs(batch: pa.RecordBatch) -> Iterator[tuple[tuple[int, int], int, int]]:
+    """Each node of the batch, sorted by node, with its rows' start and end."""
+    keys = np.stack([batch.column(i).to_numpy() for i in (0, 1)], axis=1)
+    begins = (np.flatnonzero((keys[1:] != keys[:-1]).any(axis=1)) + 1).tolist()
+    for start, end in zip([0, *begins], [*begins, len(keys)]):
+        if start < end:
+            yield tuple(keys[start].tolist()), start, end
+
+
 def end_digests(ends: DataFrame) -> DataFrame:
     """``hash1, hash2, ends_sha256``: SHA-256 of the ids, ascending and joined by commas, of the conversations that end in a node.
 
-    The ids are hashed as they stream by, so a node may hold any number of them.
+    Ids are first sorted and joined in pieces by many tasks, whatever node they
+    belong to.  Then each node's pieces are hashed as they stream by, so a node may
+    hold any number of conversations.  A NULL id is an empty one.
     """
+    conv = ends.schema["conv_id"].dataType.simpleString()
 
-    def digests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        node, digest = None, hashlib.sha256()
+    def join_ids(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            if not batch.num_rows:
-                continue
-            keys = np.stack([batch.column(i).to_numpy() for i in (0, 1)], axis=1)
-            begins = np.flatnonzero((keys[1:] != keys[:-1]).any(axis=1)) + 1
-            ids, done = ["" if i is None else i for i in batch.column(2).to_pylist()], []
-            for start, end in zip([0, *begins.tolist()], [*begins.tolist(), len(ids)]):
-                at = tuple(keys[start].tolist())
+            ids = ["" if i is None else i for i in batch.column(3).to_pylist()]
+            runs = list(_runs(batch))
+            firsts = batch.select([0, 1, 2]).take(pa.array([start for _, start, _ in runs], pa.int64()))
+            joined = pa.array([",".join(ids[start:end]) for _, start, end in runs], pa.string())
+            yield pa.RecordBatch.from_arrays([*firsts.columns, joined], [*_HASHES, "conv_id", "ids"])
+
+    def hash_ids(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        node, digest = None, None
+        for batch in batches:
+            pieces, done = batch.column(2).to_pylist(), []
+            for at, start, end in _runs(batch):
                 if at == node:
                     digest.update(b",")
                 else:
                     if node:
                         done.append((*node, digest.hexdigest()))
                     node, digest = at, hashlib.sha256()
-                digest.update(",".join(ids[start:end]).encode())
+                digest.update(",".join(pieces[start:end]).encode())
             yield _digest_rows(done)
         if node:
             yield _digest_rows([(*node, digest.hexdigest())])
 
     return (
-        ends.repartition(*_HASHES)
+        ends.select(*_HASHES, "conv_id", F.col("conv_id").cast("string").alias("ids"))
+        .repartitionByRange(*_HASHES, "conv_id")
+        .sortWithinPartitions(*_HASHES, "conv_id")
+        .mapInArrow(join_ids, f"hash1 long, hash2 long, conv_id {conv}, ids string")
+        .repartition(*_HASHES)
         .sortWithinPartitions(*_HASHES, "conv_id")
-        .select(*_HASHES, F.col("conv_id").cast("string"))
-        .mapInArrow(digests, "hash1 long, hash2 long, ends_sha256 string")
+        .select(*_HASHES, "ids")
+        .mapInArrow(hash_ids, "hash1 long, hash2 long, ends_sha256 string")
     )
 
 
