@@ -12,12 +12,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adcredit.functions.dates import epoch_micros
-from adcredit.functions.ordering import earliest_lead_key
+from adcredit.functions.ordering import asc_nulls_last, earliest_lead_key
 from adcredit.functions.rules import is_paid
 from adcredit.operators.state import bucket_of, merge_latest, merge_state, read_state
 from adcredit.plans import sqltext as S
 from adcredit.plans.ingest import SESSION_COLUMNS, split_usable_visits
 from adcredit.plans.leads import LEAD_FIELDS, source_scope
+from adcredit.plans.multitouch import VISIT_JOURNEYS_SQL
 from adcredit.sources.sinks import output_path, read_if_present, stream_checkpoint
 from adcredit.sources.tables import ORDER_COLUMNS
 from adcredit.streaming.sources import run_to_end, stream_ads, stream_leads, stream_sessions
@@ -27,6 +28,10 @@ UTM = ["utm_source", "utm_medium", "utm_campaign"]
 # Lateness a live traffic count waits for before a day's count is final.
 LATE_ROWS_WINDOW = "7 days"
 
+# A visit exactly 30 minutes after the one before still belongs to its journey.
+JOURNEY_GAP = "30 minutes 1 microsecond"
+JOURNEY_COLUMNS = ["visitor_id", "journey_start", "journey_end", "visits", "first_source", "first_medium", "paid_visits"]
+
 
 def _places(spark: SparkSession, name: str, tables_dir: str) -> tuple[str, str]:
     scope = f"{name}/src={source_scope(tables_dir)}"
@@ -145,6 +150,36 @@ def stream_spend_totals(spark: SparkSession, tables_dir: str, max_files_per_trig
     return _read_or_empty(spark, out, schema).select(*keys, "daily_spent")
 
 
+def stream_visit_journeys(spark: SparkSession, tables_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Finished journeys of all visitors, each stored once, as soon as no late visit can change it.
+
+    A journey ends with 30 minutes without a visit.  Visits arrive up to seven days
+    late and may join two journeys, so a journey is final, and leaves the stream's
+    state, seven days after it ended.  Until then it isn't reported.
+    """
+    out, cp = _places(spark, "stream_visit_journeys", tables_dir)
+    visits = stream_sessions(spark, tables_dir, max_files_per_trigger=max_files_per_trigger).dropna(subset=["visitor_id", "visit_date"])
+    visits = visits.withColumn("event_time", F.timestamp_micros(epoch_micros("visit_date")))
+    first = F.struct(F.struct("visit_date", *asc_nulls_last("source", "medium")).alias("k"), "source", "medium")
+    finished = (
+        visits.withWatermark("event_time", LATE_ROWS_WINDOW)
+        .groupBy("visitor_id", F.session_window("event_time", JOURNEY_GAP))
+        .agg(
+            F.min("visit_date").alias("journey_start"),
+            F.max("visit_date").alias("journey_end"),
+            F.count("*").alias("visits"),
+            F.min(first).alias("first"),
+            F.count_if(is_paid()).alias("paid_visits"),
+        )
+        .select(*JOURNEY_COLUMNS[:4], F.col("first.source").alias("first_source"), F.col("first.medium").alias("first_medium"), "paid_visits")
+    )
+    query = (
+        finished.writeStream.format("parquet").option("checkpointLocation", cp).trigger(availableNow=True).start(out)
+    )
+    run_to_end(query)
+    return spark.read.schema(finished.schema).parquet(out)
+
+
 def leads_stream_upsert(spark: SparkSession, tables_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Keep the current-state lead table up to date from the lead export stream.
 
@@ -306,6 +341,11 @@ FROM (SELECT *, 'vk' AS ad_platform FROM vk_ads UNION ALL SELECT *, 'yandex' FRO
 GROUP BY ALL
 """
 
+STREAM_VISIT_JOURNEYS_SQL = f"""
+SELECT * FROM ({VISIT_JOURNEYS_SQL}) AS j(visitor_id, journey_start, journey_end, visits, first_source, first_medium, paid_visits)
+WHERE journey_end + INTERVAL 30 MINUTE < (SELECT max(visit_date) - INTERVAL 7 DAY FROM sessions WHERE visitor_id IS NOT NULL)
+"""
+
 LEADS_STREAM_UPSERT_SQL = """
 SELECT visitor_id, lead_id, created_at, amount, closing_reason, status_id FROM (
   SELECT *, row_number() OVER (PARTITION BY lead_id ORDER BY file_row_number DESC) AS k

@@ -80,6 +80,7 @@ JOBS = {
         "stream_spend_totals",
         "leads_stream_upsert",
         "stream_last_paid_click",
+        "stream_visit_journeys",
     ],
     "adcredit.plans.multitouch": [
         "linear_touch_attribution",

@@ -62,7 +62,7 @@ def test_streams_resume_after_restart(spark, landing):
     tables_dir, land_rest = landing
     first_counts = {}
     for name in ("sessions_stream_append", "stream_daily_traffic", "stream_spend_totals",
-                 "leads_stream_upsert", "stream_last_paid_click"):
+                 "leads_stream_upsert", "stream_last_paid_click", "stream_visit_journeys"):
         first_counts[name] = getattr(jobs, name)(spark, tables_dir, max_files_per_trigger=1).count()
     land_rest()
     final = {
@@ -109,6 +109,14 @@ def test_streams_resume_after_restart(spark, landing):
         expected.join(undated, "visitor_id", "left_anti").collect(),
         "attribution",
     )
+    # Live journeys: all that ended more than seven days before the newest visit, each once.
+    from adcredit.plans.multitouch import visit_journeys
+
+    sessions = spark.read.parquet(f"{tables_dir}/sessions.parquet").where("visitor_id IS NOT NULL")
+    final_until = sessions.agg(F.max("visit_date") - F.expr("INTERVAL 7 DAYS 30 MINUTES")).first()[0]
+    finished = visit_journeys(spark, tables_dir).where(F.col("journey_end") < F.lit(final_until))
+    assert_same_rows(final["stream_visit_journeys"].collect(), finished.collect(), "journeys")
+    assert 0 < first_counts["stream_visit_journeys"] < finished.count()
     assert first_counts["sessions_stream_append"] < final["sessions_stream_append"].count()
 
 
