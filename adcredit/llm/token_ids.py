@@ -2,12 +2,15 @@
 
 Tokenizers that never join characters across the start of white space give a text
 the ids of its words one after another.  So each distinct word (with the white
-space before it) is encoded once per batch of new words and then looked up.
+space before it) is encoded once and then looked up.  Most new words are letters
+with signs behind them, which tokenizers take apart before anything else.  Such
+letters go straight to the tokenizer's model, and only once for all their signs.
 """
 
 from __future__ import annotations
 
 import re
+import struct
 from collections.abc import Iterable
 from functools import lru_cache
 
@@ -18,12 +21,22 @@ from tokenizers import Tokenizer
 WORDS = re.compile(r"[^\S\x1c-\x1f]*[\S\x1c-\x1f]+|[^\S\x1c-\x1f]+")
 _SEPARATORS = "\x1c\x1d\x1e\x1f"
 
-# Known words are forgotten beyond this many characters, which bounds a worker's memory.
-_MOST_CHARS = 8_000_000
+# Latin and Cyrillic letters, whose kind and case are the same in every version of Unicode, and signs behind them.
+_PLAIN = re.compile(r"(\n?)( ?[a-zA-ZÀ-ÖØ-öø-\u024f\u0400-\u0481\u048a-\u052f]+)([!-&(-/:-@[-`{-~]*)")
+
+# Words not seen for so many characters of new ones are forgotten, which bounds a worker's memory.
+_MOST_CHARS = 4_000_000
+
+
+def _byte_letters() -> dict[int, str]:
+    """The character that stands for each byte in byte-level vocabularies: itself if printable, else one from 256 on."""
+    printable = {*range(33, 127), *range(161, 173), *range(174, 256)}
+    others = iter(range(256, 512))
+    return {byte: chr(byte if byte in printable else next(others)) for byte in range(256)}
 
 
 class TextEncoder:
-    """Encodes texts with the tokenizer given as JSON, without adding special tokens.
+    """Encodes texts with the byte-level BPE tokenizer given as JSON, without adding special tokens.
 
     ``drops_white_space``: the tokenizer treats all white space alike, as a mere
     border between words.
@@ -34,15 +47,26 @@ class TextEncoder:
         self._drops_white_space = drops_white_space
         special = [(i, t.content) for i, t in self._tokenizer.get_added_tokens_decoder().items() if t.special and not t.normalized]
         self._border_id, self._border = special[0] if special else (None, None)
+        self._letters = _byte_letters()
+        # Words and their parts, and those known before: a word moves on when it is met again.
         self._known: dict[str, bytes] = {}
+        self._parts: dict[str, bytes] = {"": b""}
+        self._known_before: dict[str, bytes] = {}
         self._chars = 0
 
     def encode(self, texts: Iterable[str | None]) -> list[bytes]:
         """Per text its ids as little-endian unsigned 32-bit integers; NULL counts as empty."""
         texts = [self._words(t or "") for t in texts]
         if self._chars > _MOST_CHARS:
-            self._known, self._chars = {}, 0
-        self._learn(list(set().union(*texts).difference(self._known)))
+            self._known_before, self._known, self._parts, self._chars = self._known, {}, {"": b""}, 0
+        new = []
+        for word in set().union(*texts).difference(self._known):
+            ids = self._known_before.get(word)
+            if ids is None:
+                new.append(word)
+            else:
+                self._known[word] = ids
+        self._learn(new)
         return [b"".join(map(self._known.__getitem__, words)) for words in texts]
 
     def _words(self, text: str) -> list[str]:
@@ -52,6 +76,27 @@ class TextEncoder:
 
     def _learn(self, words: list[str]) -> None:
         self._chars += sum(map(len, words))
+        forms, odd = words, []
+        if self._tokenizer.normalizer:
+            forms = self._tokenizer.normalizer.normalize_str(" ".join(words)).split(" ")
+            if len(forms) != len(words):
+                forms = [self._tokenizer.normalizer.normalize_str(word) for word in words]
+        for word, form in zip(words, forms):
+            plain = _PLAIN.fullmatch(form)
+            if plain:
+                self._known[word] = b"".join([self._parts.get(part) or self._part(part) for part in plain.groups()])
+            else:
+                odd.append(word)
+        self._learn_odd(odd)
+
+    def _part(self, part: str) -> bytes:
+        """Ids of what the tokenizer's model sees as one word."""
+        if part:
+            ids = [token.id for token in self._tokenizer.model.tokenize(part.encode().decode("latin-1").translate(self._letters))]
+            self._parts[part] = struct.pack(f"<{len(ids)}I", *ids)
+        return self._parts[part]
+
+    def _learn_odd(self, words: list[str]) -> None:
         if self._border:
             # One call for all, with a special token between the words.
             odd = [w for w in words if self._border in w]
