@@ -1,12 +1,13 @@
 """Packing token ids into training windows by multiway differencing.
 
 Full windows are cut straight out of long documents.  What is left of them, in
-short pieces, is spread over a set number of windows by the Karmarkar-Karp
-method: start with every piece as a partition of its own (one filled window, the
-others empty), and keep merging the two most uneven partitions, the fullest
-windows of one onto the emptiest of the other.  The windows come out nearly
-equal.  If one is over capacity all the same, the pieces are spread again over
-one window more.
+short pieces, and all shorter documents, whole, are spread over a set number of
+windows by the Karmarkar-Karp method: start with every piece as a partition of its
+own (one filled window, the others empty), and keep merging the two most uneven
+partitions, the fullest windows of one onto the emptiest of the other.  The windows
+come out nearly equal.  Their number rises with every window's worth of ids, so
+that they have room for all of them; the little that is over capacity in one window
+is moved to others.
 
 Every task packs the documents that it reads, so no text or token is shuffled.
 """
@@ -15,6 +16,7 @@ from __future__ import annotations
 
 import heapq
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -76,6 +78,51 @@ def _leaves(node: tuple | None) -> list[int]:
     return found
 
 
+class Piece(NamedTuple):
+    """Ids of a document from ``start`` on, as unsigned 32-bit integers; ``total`` counts all ids of the document."""
+
+    doc: int | None
+    start: int
+    ids: bytes
+    total: int
+
+    @property
+    def length(self) -> int:
+        return len(self.ids) // 4
+
+    def cut(self, at: int) -> tuple[Piece, Piece]:
+        return self._replace(ids=self.ids[: 4 * at]), self._replace(start=self.start + at, ids=self.ids[4 * at :])
+
+
+def level(groups: list[list[Piece]], window: int) -> None:
+    """Moves what is over ``window`` ids in some groups to groups with room, cut where it has to be.
+
+    Pieces of documents that are in several windows anyway are cut before whole ones.
+    """
+    over = []
+    for group in groups:
+        excess = sum(piece.length for piece in group) - window
+        while excess > 0:
+            piece = max(group, key=lambda p: (p.length < p.total, p.length))
+            group.remove(piece)
+            if piece.length > excess:
+                piece, moved = piece.cut(piece.length - excess)
+                group.append(piece)
+            else:
+                moved = piece
+            over.append(moved)
+            excess -= moved.length
+    for group in groups if over else []:
+        room = window - sum(piece.length for piece in group)
+        while over and room > 0:
+            piece = over.pop()
+            if piece.length > room:
+                piece, rest = piece.cut(room)
+                over.append(rest)
+            group.append(piece)
+            room -= piece.length
+
+
 class _Packer:
     """Collects one task's pieces and gives them places in windows."""
 
@@ -88,39 +135,36 @@ class _Packer:
 
     def add(self, doc: int | None, ids: bytes) -> None:
         total = len(ids) // 4
-        start = 0
-        while total - start >= self.window:
-            self._place((doc, start, self.window, ids, total), 0)
-            self.sequence += 1
-            start += self.window
-        while start < total:
-            length = min(self.most, total - start, self.full - self.pooled)
-            self.pool.append((doc, start, length, ids[4 * start : 4 * (start + length)], total))
-            self.pooled += length
-            start += length
-            if self.pooled == self.full:
-                self.flush()
-
-    def _place(self, piece: tuple, offset: int) -> None:
-        doc, start, length, ids, total = piece
-        ids = ids if len(ids) == 4 * length else ids[4 * start : 4 * (start + length)]
-        self.rows.append((doc, start, length, ids, total, self.sequence, offset))
+        if total < self.window:
+            self._keep(Piece(doc, 0, ids, total))
+            return
+        rest = total - total % self.window
+        for start in range(0, rest, self.window):
+            self._place([Piece(doc, start, ids[4 * start : 4 * (start + self.window)], total)])
+        for start in range(rest, total, self.most):
+            self._keep(Piece(doc, start, ids[4 * start : 4 * (start + self.most)], total))
+
+    def _keep(self, piece: Piece) -> None:
+        if self.pooled + piece.length > self.full:
+            self.flush()
+        self.pool.append(piece)
+        self.pooled += piece.length
+
+    def _place(self, pieces: list[Piece]) -> None:
+        offset = 0
+        for piece in pieces:
+            self.rows.append((piece.doc, piece.start, piece.length, piece.ids, piece.total, self.sequence, offset))
+            offset += piece.length
+        self.sequence += 1
 
     def flush(self) -> None:
-        """Packs the pool; the number of windows rises until none is over capacity."""
-        sizes = [piece[2] for piece in self.pool]
-        windows = -(-self.pooled // self.window)
-        while self.pool:
-            groups = spread(sizes, windows)
-            if max(sum(sizes[i] for i in group) for group in groups) <= self.window:
-                break
-            windows += 1
-        for group in groups if self.pool else []:
-            offset = 0
-            for i in sorted(group):
-                self._place(self.pool[i], offset)
-                offset += sizes[i]
-            self.sequence += bool(group)
+        """Packs the pool into as many windows as its ids need."""
+        if self.pool:
+            groups = spread([piece.length for piece in self.pool], -(-self.pooled // self.window))
+            groups = [[self.pool[i] for i in sorted(group)] for group in groups]
+            level(groups, self.window)
+            for group in filter(None, groups):
+                self._place(group)
         self.pool, self.pooled = [], 0
 
     def take(self) -> pa.RecordBatch:
