@@ -72,40 +72,44 @@ def write_token_files(
     )
 
 
-def token_positions(spark: SparkSession, path: str) -> DataFrame:
+def token_positions(spark: SparkSession, path: str, checksums: bool = False) -> DataFrame:
     """``(doc_id, start, n_tokens)`` of the files' documents: ``start`` counts the tokens of all documents before.
 
-    Reads the counts only.  Each file is summed for itself and then moved by the
+    Reads the counts only.  With ``checksums``, the ids are read as well and
+    ``ids_crc32`` is added: the CRC-32 of each document's ids as little-endian
+    unsigned 32-bit integers.  Each file is summed for itself and then moved by the
     total of the files before it.
     """
-    counts = spark.read.parquet(path).select(
-        "doc_id", F.col("n_tokens").cast("long"), F.col("_metadata.file_path").alias("file"), F.col("_metadata.row_index").alias("row")
+    stored = spark.read.parquet(path).select(
+        "doc_id",
+        F.col("n_tokens").cast("long"),
+        F.col("_metadata.file_path").alias("file"),
+        F.col("_metadata.row_index").alias("row"),
+        *(["token_ids"] if checksums else []),
     )
     earlier = Window.orderBy(F.asc_nulls_first("first_id"), "file").rowsBetween(Window.unboundedPreceding, -1)
     files = (
-        counts.groupBy("file")
+        stored.groupBy("file")
         .agg(F.min("doc_id").alias("first_id"), F.sum("n_tokens").alias("total"))
         .select("file", F.coalesce(F.sum("total").over(earlier), F.lit(0)).alias("before"))
     )
+    if checksums:
+        stored = stored.mapInArrow(_checksums, "doc_id long, n_tokens long, file string, row long, ids_crc32 long")
     within = Window.partitionBy("file").orderBy("row").rowsBetween(Window.unboundedPreceding, -1)
     return (
-        counts.withColumn("inside", F.coalesce(F.sum("n_tokens").over(within), F.lit(0)))
+        stored.withColumn("inside", F.coalesce(F.sum("n_tokens").over(within), F.lit(0)))
         .join(files, "file")
-        .select("doc_id", (F.col("before") + F.col("inside")).alias("start"), "n_tokens")
+        .select("doc_id", (F.col("before") + F.col("inside")).alias("start"), "n_tokens", *(["ids_crc32"] if checksums else []))
     )
 
 
-def token_checksums(spark: SparkSession, path: str) -> DataFrame:
-    """``(doc_id, ids_crc32)``: the CRC-32 of each document's ids as little-endian unsigned 32-bit integers."""
-
-    def checksums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            lists = batch.column(1)
-            offsets, ids = lists.offsets.to_pylist(), memoryview(np.ascontiguousarray(lists.values.to_numpy(), "<i4"))
-            sums = [zlib.crc32(ids[a:b]) for a, b in zip(offsets, offsets[1:])]
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(sums, pa.int64())], ["doc_id", "ids_crc32"])
-
-    return spark.read.parquet(path).select("doc_id", "token_ids").mapInArrow(checksums, "doc_id long, ids_crc32 long")
+def _checksums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Puts the checksum of each list of ids, the last column, in its place."""
+    for batch in batches:
+        *others, lists = batch.columns
+        offsets, ids = lists.offsets.to_pylist(), memoryview(np.ascontiguousarray(lists.values.to_numpy(), "<i4"))
+        sums = [zlib.crc32(ids[a:b]) for a, b in zip(offsets, offsets[1:])]
+        yield pa.RecordBatch.from_arrays([*others, pa.array(sums, pa.int64())], ["doc_id", "n_tokens", "file", "row", "ids_crc32"])
 
 
 def document_token_files(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
@@ -113,4 +117,4 @@ def document_token_files(spark: SparkSession, tables_dir: str, tokenizer_dir: st
     tokenizer = read_tokenizer(documents.tokenizer_file("word_bpe_49k.json", tokenizer_dir))
     path = output_path(spark, f"token_ids/{uuid4().hex}")
     write_token_files(documents.read(spark, tables_dir), path, tokenizer, drops_white_space=True)
-    return token_positions(spark, path).join(token_checksums(spark, path), "doc_id")
+    return token_positions(spark, path, checksums=True)

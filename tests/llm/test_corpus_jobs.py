@@ -16,14 +16,14 @@ from adcredit.llm import documents
 from adcredit.llm.chat_format import rotate_perspectives
 from adcredit.llm.exact_dedup import EXACT_DUPLICATES_SQL, document_exact_duplicates, exact_duplicates
 from adcredit.llm.line_dedup import drop_repeated_lines
-from adcredit.llm.packing import pack_documents, spread
+from adcredit.llm.packing import Piece, level, pack_documents, spread
 from adcredit.llm.piecewise_hash import fingerprint, likeness
 from adcredit.llm.quality_model import judge
 from adcredit.llm.simhash_dedup import near_duplicates, simhash
 from adcredit.llm.source_mixing import balance, mix_sources
 from adcredit.llm.token_counts import count_tokens
-from adcredit.llm.token_files import token_checksums, token_positions, write_token_files
-from adcredit.llm.token_ids import read_tokenizer
+from adcredit.llm.token_files import token_positions, write_token_files
+from adcredit.llm.token_ids import TextEncoder, read_tokenizer
 from tests.conftest import assert_same_rows
 
 SCHEMA = "doc_id long, text string, lang string, source string, count long, fp string"
@@ -116,7 +116,8 @@ def test_token_files_hold_the_librarys_ids(spark, scratch, docs, texts, name):
         ids = [*library.encode(text or "", add_special_tokens=False).ids, 1]
         expected.append((i, start, len(ids), zlib.crc32(np.array(ids, "<u4").tobytes())))
         start += len(ids)
-    assert_same_rows(token_positions(spark, out).join(token_checksums(spark, out), "doc_id").collect(), expected)
+    assert_same_rows(token_positions(spark, out, checksums=True).collect(), expected)
+    assert_same_rows(token_positions(spark, out).collect(), [r[:3] for r in expected])
 
 
 def test_token_counts_match_the_library_in_any_chunks(docs, texts, empty):
@@ -145,6 +146,27 @@ def test_windows_hold_every_token_once(docs, texts, empty):
     assert pack_documents(empty, read_tokenizer(path)).count() == 0
 
 
+def test_short_documents_stay_whole_and_windows_are_full(spark):
+    rng = random.Random(4)
+    rows = [(i, " ".join(rng.choice(WORDS) for _ in range(int(rng.lognormvariate(5.5, 1.0)) + 1))) for i in range(1500)]
+    path = documents.tokenizer_file("byte_bpe_50k.json")
+    docs = spark.createDataFrame(rows, "doc_id long, text string").coalesce(1)
+    pieces = pack_documents(docs, read_tokenizer(path)).drop("tokens").collect()
+    windows = len({p.sequence_id for p in pieces})
+    assert sum(p.length for p in pieces) >= 0.99 * 1024 * windows
+    short = {p.doc_id for p in pieces if p.doc_tokens < 1024}
+    assert sum(p.length == p.doc_tokens for p in pieces if p.doc_id in short) >= 0.9 * len(short)
+
+
+def test_what_is_over_in_one_window_goes_to_others():
+    # Three documents of 700 ids fill two windows of 1050 only if one is cut.
+    groups = [[Piece(i, 0, bytes(4 * 700), 700)] for i in range(3)]
+    two = [groups[0] + groups[1], groups[2]]
+    level(two, 1050)
+    assert [sum(p.length for p in g) for g in two] == [1050, 1050]
+    assert sorted((p.doc, p.start, p.length) for g in two for p in g if p.doc == 2) == [(2, 0, 700)]
+
+
 def test_differencing_spreads_evenly():
     rng = random.Random(2)
     sizes = [rng.randrange(1, 128) for _ in range(400)]
@@ -233,3 +255,17 @@ def test_turns_without_a_number_are_rendered_in_pieces(spark):
     said = "".join(r.text for r in sorted(rows, key=lambda r: r.piece) if r.assistant == "ann")
     in_order = sorted((role, text) for _, _, role, text in turns)
     assert [line for line in said.split("\n") if line.startswith("line")] == [f"{text}<|im_end|>" for _, text in in_order]
+
+
+@pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
+def test_encoder_gives_the_librarys_ids_for_odd_strings(name):
+    rng = random.Random(1)
+    signs = " \n\t'.,sStT19éÉжЖσΣİß<|>%́aB-日 "
+    odd = ["".join(rng.choice(signs) for _ in range(rng.randrange(40))) for _ in range(5000)]
+    path = documents.tokenizer_file(name)
+    library = Tokenizer.from_file(path).encode_batch(odd, add_special_tokens=False)
+    own = TextEncoder(read_tokenizer(path), drops_white_space=name.startswith("word"))
+    for _ in range(2):
+        assert own.encode(odd) == [np.array(e.ids, "<u4").tobytes() for e in library]
+        # Words learnt so far are forgotten in two steps; the ids stay the same.
+        own._chars = 1 << 40
