@@ -6,8 +6,9 @@ fraction is the chance of one more.  The cube method settles these chances to 0
 or 1 while it keeps two totals of the source, its documents and its words: it
 moves the chances of three documents at a time along the one direction that
 changes neither total, until one of them is settled.  Only a few chances per
-group stay open; they are balanced again per source, and the last two are set
-to the choice that comes nearest to the target.
+group stay open; they are balanced again per source.  For the last two there is no
+such direction.  They are set, and at most two other decisions changed, so that the
+source comes nearest to its target.
 """
 
 from __future__ import annotations
@@ -25,6 +26,8 @@ from adcredit.sources.sinks import checkpoint_dir
 WEIGHTS = (5, 2, 1)
 MOST_REPEATS = 3
 GROUP_ROWS = 5000
+# About so many settled documents of a source take part in its last step, or all if it has fewer.
+LAST_STEP_ROWS = 500
 _EPS = 1e-9
 
 
@@ -90,12 +93,34 @@ def balance(sizes: list[float], chances: list[float], seed: int) -> list[float]:
     return out
 
 
-def _land(sizes: list[float], chances: list[float]) -> list[float]:
-    """Settles the last open chances (two at most) where the words come nearest to what they stand for."""
-    open_ = [i for i, p in enumerate(chances) if 0 < p < 1]
-    wanted = sum(sizes[i] * chances[i] for i in open_)
-    taken = min(range(2 ** len(open_)), key=lambda m: abs(wanted - sum(sizes[i] for k, i in enumerate(open_) if m >> k & 1)))
-    return [float(taken >> open_.index(i) & 1) if i in open_ else p for i, p in enumerate(chances)]
+def land(sizes: np.ndarray, chances: np.ndarray) -> np.ndarray:
+    """Settles the last open chances (two at most), then changes up to two decisions, whatever comes nearest to the sum wanted.
+
+    That sum is what the chances stand for: each size times its chance.
+    """
+    open_, chances = np.flatnonzero((chances > 0) & (chances < 1)), chances.copy()
+    wanted = float(sizes[open_] @ chances[open_])
+    ways = [[float(way >> k & 1) for k in range(len(open_))] for way in range(2 ** len(open_))]
+    chances[open_] = min(ways, key=lambda way: abs(wanted - sizes[open_] @ way))
+    missing = wanted - float(sizes[open_] @ chances[open_])
+
+    # What changing a decision adds; changing none, as the first entry, adds nothing.
+    changes = np.append(0.0, np.where(chances > 0, -sizes, sizes))
+    changes = changes[np.append(True, sizes > 0)]
+    order = changes.argsort(kind="stable")
+    places = np.append(-1, np.flatnonzero(sizes > 0))[order]
+    ranked = changes[order]
+    at = ranked.searchsorted(missing - ranked)
+    best = (abs(missing), -1, -1)
+    for near in (at - 1, at, at + 1):
+        near = near.clip(0, len(ranked) - 1)
+        misses = np.where(places[near] == places, np.inf, abs(missing - ranked - ranked[near]))
+        i = int(misses.argmin())
+        best = min(best, (float(misses[i]), int(places[i]), int(places[near[i]])))
+    for place in best[1:]:
+        if place >= 0:
+            chances[place] = 1 - chances[place]
+    return chances
 
 
 def _balancer(last: bool):
@@ -104,7 +129,7 @@ def _balancer(last: bool):
         rows = rows.sort_values(["size", "order", "id"], ascending=[False, True, True], kind="stable")
         sizes = rows["size"].to_numpy(np.float64).tolist()
         chances = balance(sizes, rows["chance"].tolist(), hash(tuple(int(k) for k in key)))
-        return rows.assign(chance=_land(sizes, chances) if last else chances)
+        return rows.assign(chance=land(np.array(sizes), np.array(chances)) if last else chances)
 
     return of
 
@@ -132,15 +157,16 @@ def mix_sources(
     drawn = (
         sized.alias("d")
         .join(targets.alias("t"), F.col("d.source").eqNullSafe(F.col("t.source")))
-        .select("id", "size", "source_size", "target", "number", per_doc.alias("times"), groups.alias("groups"))
+        .select("id", "size", "source_size", "target", "number", per_doc.alias("times"), groups.alias("groups"), "n_docs")
         .withColumns({"order": F.xxhash64("id", F.lit("order")), "part": F.pmod(F.xxhash64("id"), F.col("groups"))})
         .withColumn("whole", F.when(F.col("size") > 0, F.floor(F.col("times") + _EPS)).otherwise(0))
         .withColumn("chance", F.when(F.col("size") > 0, F.greatest(F.col("times") - F.col("whole"), F.lit(0.0))).otherwise(0.0))
-        .drop("times", "groups")
+        .withColumn("movable", (F.col("chance") > 0) & (F.pmod(F.xxhash64("id", F.lit("last")), F.col("n_docs")) < LAST_STEP_ROWS))
+        .drop("times", "groups", "n_docs")
     )
     checkpoint_dir(docs.sparkSession)
     first = drawn.groupBy("number", "part").applyInPandas(_balancer(last=False), drawn.schema).checkpoint()
-    settled = F.col("chance").isin(0.0, 1.0)
+    settled = F.col("chance").isin(0.0, 1.0) & ~F.col("movable")
     landed = first.where(~settled).groupBy("number").applyInPandas(_balancer(last=True), drawn.schema)
     return (
         first.where(settled)
