@@ -72,19 +72,20 @@ def _half_keys(line: Column) -> Column:
 
 
 def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", shortest: int = SHORTEST) -> DataFrame:
-    """``(id, line)`` of every line that has an earlier one within one edit; lines count from 0.
-
-    Earlier means a smaller id, or an earlier line of the same document.  Lines
-    of fewer than ``shortest`` characters repeat only equal ones: one edit makes
-    another word of them.  Blank lines set paragraphs apart and repeat nothing.
-    Rows that repeat an id are read as one document, so equal rows do not repeat
-    each other.
+    """``(id, text_hash, line)`` of every line that has an earlier one within one edit; lines count from 0.
+
+    Earlier means a smaller id, or an earlier line of the same document; NULL ids
+    are the smallest.  Lines of fewer than ``shortest`` characters repeat only equal
+    ones: one edit makes another word of them.  Blank lines set paragraphs apart and
+    repeat nothing.  Rows that share id and text are one document, so they do not
+    repeat each other; those with one id and different texts are told apart by
+    ``text_hash``, the XXH64 of the text.
     """
     checkpoint_dir(docs.sparkSession)
     lines = (
-        docs.select(F.col(id_col).alias("id"), F.posexplode(F.split(text_col, "\n")).alias("line", "text"))
+        docs.select(F.col(id_col).alias("id"), F.xxhash64(text_col).alias("text_hash"), F.posexplode(F.split(text_col, "\n")).alias("line", "text"))
         .where(F.col("text").rlike(f"[^{documents.WHITE}]"))
-        .select(F.struct("id", "line").alias("place"), "text")
+        .select(F.struct("id", "text_hash", "line").alias("place"), "text")
     )
     narrow = lines.select("place", F.xxhash64("text").alias("a"), F.xxhash64(F.lit(1), "text").alias("b"))
     near = _near_earlier(lines.where(F.char_length("text") >= shortest))
@@ -96,7 +97,7 @@ def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     return (
         narrow.join(firsts, ["a", "b"])
         .where((F.col("place") != F.col("first")) | F.col("near"))
-        .select("place.id", "place.line")
+        .select("place.*")
         .distinct()
     )
 
@@ -147,22 +148,20 @@ def drop_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     NULL stays NULL, with no lines.  A document whose lines are all repeated is
     left with an empty text.  Columns named ``n_lines`` or ``n_removed`` are replaced.
     """
-    removed = repeated_lines(docs, id_col, text_col, shortest).groupBy(F.col("id").alias("_id")).agg(F.collect_list("line").alias("_removed"))
-    lines = F.split(text_col, "\n")
-    count = F.coalesce(F.size(lines), F.lit(0))
-    left = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), F.col("_removed"))
-    cleaned = F.array_join(F.transform(left, lambda i: F.get(lines, i)), "\n")
-    return (
-        docs.drop("n_lines", "n_removed")
-        .join(removed, F.col(id_col) == F.col("_id"), "left")
-        .withColumns(
-            {
-                "n_lines": F.when(F.col(text_col).isNull(), 0).otherwise(count),
-                "n_removed": F.when(F.col(text_col).isNull() | F.col("_removed").isNull(), 0).otherwise(F.size("_removed")),
-                text_col: F.when(F.col("_removed").isNull(), F.col(text_col)).otherwise(cleaned),
-            }
-        )
-        .drop("_id", "_removed")
+    repeated = repeated_lines(docs, id_col, text_col, shortest)
+    removed = repeated.groupBy("id", "text_hash").agg(F.collect_list("line").alias("lines"))
+    # Each row as a whole, so that no column of the documents can clash with those added here.
+    columns = [c for c in docs.columns if c not in ("n_lines", "n_removed")]
+    rows = docs.select(F.struct(*columns).alias("doc"), F.xxhash64(text_col).alias("hash"))
+    text = F.col("doc")[text_col]
+    same = rows["doc"][id_col].eqNullSafe(removed["id"]) & (rows["hash"] == removed["text_hash"])
+    lines = F.split(text, "\n")
+    left = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), F.col("lines"))
+    cleaned = F.when(F.col("lines").isNull(), text).otherwise(F.array_join(F.transform(left, lambda i: F.get(lines, i)), "\n"))
+    return rows.join(removed, same, "left").select(
+        *[(cleaned if c == text_col else F.col("doc")[c]).alias(c) for c in columns],
+        F.when(text.isNull(), 0).otherwise(F.size(lines)).alias("n_lines"),
+        F.when(F.col("lines").isNull(), 0).otherwise(F.size("lines")).alias("n_removed"),
     )
 
 

@@ -106,6 +106,19 @@ def test_repeated_lines_match_all_pairs(spark, empty):
     assert drop_repeated_lines(empty).count() == 0
 
 
+def test_lines_are_removed_from_their_own_row(spark):
+    shared, own = "a line that stands in several documents", "a line of {} that stands nowhere else in any of them"
+    rows = [(5, f"{shared}\n{own.format('five')}", 1, "x"), (5, f"{own.format('another five')}\n{shared}", 2, "y"), (None, f"{own.format('none')}\n{shared}", 3, "z")]
+    rows += [(7, shared, 4, "w"), (7, shared, 4, "w")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, _removed int, lines string")
+    got = drop_repeated_lines(docs).collect()
+    text = {r._removed: r.text for r in got}
+    assert len(got) == 5 and {r.lines for r in got} == set("xyzw")
+    assert text[3] == rows[2][1] and text[4] == ""
+    for i, name in ((1, "five"), (2, "another five")):
+        assert text[i] == own.format(name)
+
+
 @pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
 def test_token_files_hold_the_librarys_ids(spark, scratch, docs, texts, name):
     path, out = documents.tokenizer_file(name), str(scratch / f"tokens-{name}")
