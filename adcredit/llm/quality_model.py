@@ -198,6 +198,10 @@ def log_likelihoods(docs: DataFrame, text_col: str, model: DataFrame, order: int
 
     spark = docs.sparkSession
     rows = docs.withColumn("_row", F.monotonically_increasing_id())
+    if len(shards) > 1:
+        # Numbers of rows that were shuffled differ from pass to pass unless they are stored.
+        checkpoint_dir(spark)
+        rows = rows.checkpoint()
     scored = []
     for own in shards:
         part = keyed.where(F.col("before").isNull() | F.col("before").isin(own)).drop("before")
