@@ -42,11 +42,12 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> D
 
 
 def mix(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Repeats or drops documents so that each source has its share of the words."""
+    """Repeats or drops documents so that each source has its share of the words; copies are spread over the corpus."""
     copies = mix_sources(docs).groupBy(F.col("doc_id").alias("_id")).agg(F.max("copies").alias("_copies")).where("_copies > 0")
     return (
         docs.join(copies, F.col("doc_id").eqNullSafe(F.col("_id")))
         .withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies"))))
+        .repartition("doc_id", "_copy")
         .select(*docs.columns)
     )
 
