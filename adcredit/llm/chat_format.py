@@ -25,11 +25,16 @@ PART_TURNS = 128
 _OPEN, _CLOSE = "<|im_start|>", "<|im_end|>\n"
 
 
+def _without_markers(text: str) -> str:
+    return text.replace("<|im_", "<| im_")
+
+
 def render(speakers: list[str | None], texts: list[str | None], assistant: str) -> tuple[str, list[list[int]]]:
     """The turns as text, and the ``[start, end)`` characters of it to train on.
 
-    A speaker's name stands after ``user``; one without a name is a plain user.
-    Turn markers inside a text are set apart by a blank, so they open no turn.
+    A speaker's name stands after ``user``, on one line; one without a name is a
+    plain user.  Turn markers inside a name or text are set apart by a blank, so they
+    open no turn.
     """
     out, spans, length = [], [], 0
     for speaker, text in zip(speakers, texts):
@@ -38,9 +43,10 @@ def render(speakers: list[str | None], texts: list[str | None], assistant: str)
         elif speaker == NARRATOR:
             header = NARRATOR
         else:
-            header = f"user name={speaker}" if speaker else "user"
+            name = _without_markers(" ".join((speaker or "").split()))
+            header = f"user name={name}" if name else "user"
         opening = f"{_OPEN}{header}\n"
-        said = (text or "").replace("<|im_", "<| im_")
+        said = _without_markers(text or "")
         if speaker == assistant:
             # The end marker is learnt too: it is how a turn ends.
             start = length + len(opening)
