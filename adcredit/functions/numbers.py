@@ -44,8 +44,3 @@ def rounded_ratio(num, den, mult: int = 1, places: int = 2, positive_only: bool
 def percent(num, den, places: int = 2, positive_only: bool = False) -> Column:
     """100 * num / den rounded half away from zero."""
     return rounded_ratio(num, den, mult=100, places=places, positive_only=positive_only)
-
-
-def round_count(x, places: int = 1) -> Column:
-    """An integer count shown with a fixed number of places (as DOUBLE)."""
-    return _c(x).cast("double")

@@ -12,7 +12,6 @@ from adcredit.functions.ordering import latest_visit_key
 from adcredit.functions.rules import is_not_organic, is_paid, sale_or_won
 from adcredit.operators.attribution import attribute_all_leads, attribute_one_lead
 from adcredit.operators.spend import UTM, tag_platforms
-from adcredit.operators.traffic import visits_and_visitors
 from adcredit.plans import sqltext as S
 from adcredit.sources import read_ads, read_leads, read_sessions
 

@@ -19,7 +19,7 @@ from adcredit.plans import sqltext as S
 from adcredit.plans.attribution import ATTRIBUTION_SCHEMA, last_paid_click_rows
 from adcredit.sources import read_ads, read_sessions
 from adcredit.sources.schemas import SESSIONS_SCHEMA
-from adcredit.sources.sinks import check_csv, checkpoint_dir, export_csv, output_path, read_csv_text, store
+from adcredit.sources.sinks import check_csv, checkpoint_dir, export_csv, output_path, read_csv_text
 
 SESSION_COLUMNS = [f.name for f in SESSIONS_SCHEMA.fields]
 
