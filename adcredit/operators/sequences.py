@@ -37,11 +37,12 @@ def by_hour(rows: DataFrame) -> DataFrame:
     return rows.withColumn("bucket", hour_bucket("visit_date")).repartition("visitor_id", "bucket")
 
 
-def collapsed_paths(touches: DataFrame, label: str, order: list[str]) -> DataFrame:
+def collapsed_paths(touches: DataFrame, label: str, order: list[str], per_visitor: tuple[str, ...] = ()) -> DataFrame:
     """Per visitor, ``label`` values in ``order`` (ascending, NULLs last), repeats collapsed.
 
     ``touches`` has visitor_id, visit_date, the label and the order columns.
-    Returns (visitor_id, path array<string>).  Inside a bucket only the rows
+    Returns (visitor_id, path array<string>) and the ``per_visitor`` columns, which
+    hold one value in all rows of a visitor.  Inside a bucket only the rows
     that start a new run are kept, so a bucket's segment is as long as its
     runs.  A segment that starts as the one before ended loses its first
     value; the rest are joined in time order.
@@ -51,18 +52,19 @@ def collapsed_paths(touches: DataFrame, label: str, order: list[str]) -> DataFra
         F.col("prev").isNull() | (F.col("prev") != F.col(label))
     )
     keyed = F.struct(F.struct(*asc_nulls_last(*order)).alias("k"), F.col(label).alias("v"))
-    segments = starts.groupBy("visitor_id", "bucket").agg(
+    segments = starts.groupBy("visitor_id", "bucket", *per_visitor).agg(
         F.array_sort(F.collect_list(keyed)).alias("s")
-    ).select("visitor_id", "bucket", F.transform("s", lambda x: x["v"]).alias("segment"))
+    ).select("visitor_id", "bucket", *per_visitor, F.transform("s", lambda x: x["v"]).alias("segment"))
     tail = F.lag(F.element_at("segment", -1)).over(Window.partitionBy("visitor_id").orderBy("bucket"))
     goes_on = F.coalesce(tail == F.element_at("segment", 1), F.lit(False))
     pieces = segments.select(
         "visitor_id",
         "bucket",
+        *per_visitor,
         F.when(goes_on, F.slice("segment", F.lit(2), F.size("segment") - 1)).otherwise(F.col("segment")).alias("piece"),
     )
     in_time = F.array_sort(F.collect_list(F.struct("bucket", "piece")))
-    return pieces.groupBy("visitor_id").agg(F.flatten(F.transform(in_time, lambda x: x["piece"])).alias("path"))
+    return pieces.groupBy("visitor_id", *per_visitor).agg(F.flatten(F.transform(in_time, lambda x: x["piece"])).alias("path"))
 
 
 def journeys(

@@ -23,7 +23,7 @@ from adcredit.functions.numbers import percent, rounded_ratio
 from adcredit.functions.rules import is_not_organic
 from adcredit.operators.attribution import attribute_one_lead, last_visit_per_visitor
 from adcredit.operators.funnel import cost_funnel, rollup_cost_funnel
-from adcredit.operators.spend import UTM, attach_daily_cost, platform_daily_cost
+from adcredit.operators.spend import UTM, attach_daily_cost, tag_platforms
 from adcredit.plans import sqltext as S
 from adcredit.sources import read_ads, read_leads, read_sessions
 
@@ -106,9 +106,10 @@ def spend_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     Touched keys are the (day, triple) of each visitor's last non-organic
     visit; Yandex spend on a touched key is attached, VK spend only where
-    Yandex has no line for the key.  All inputs are reduced to one row per
-    key before they are joined.
+    Yandex has no line for the key.  Both platforms' spend is reduced to one row
+    per key and joined with the touched keys once.
     """
+    key = ["cost_day", *UTM]
     touched = (
         last_visit_per_visitor(read_sessions(spark, tables_dir), is_not_organic)
         .select(calendar_date("visit_date").alias("cost_day"), *UTM)
@@ -116,25 +117,26 @@ def spend_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
         .distinct()
         .withColumn("touched", F.lit(True))
     )
-    ads = read_ads(spark, tables_dir)
-    ya = platform_daily_cost(ads["yandex"])
-    vk = platform_daily_cost(ads["vk"])
-    ya_attached = ya.join(touched, ["cost_day", *UTM], "left_semi").agg(F.sum("cost").alias("attached"))
-    vk_attached = (
-        vk.join(touched, ["cost_day", *UTM], "left_semi")
-        .join(ya.select("cost_day", *UTM), ["cost_day", *UTM], "left_anti")
-        .agg(F.sum("cost").alias("attached"))
+    is_ya, is_vk = (F.col("ad_platform") == name for name in ("yandex", "vk"))
+    spend = (
+        tag_platforms(read_ads(spark, tables_dir))
+        .groupBy(F.col("campaign_date").alias("cost_day"), *UTM)
+        .agg(
+            F.sum(F.when(is_ya, F.col("daily_spent"))).alias("yandex"),
+            F.sum(F.when(is_vk, F.col("daily_spent"))).alias("vk"),
+            F.count_if(is_ya).alias("yandex_lines"),
+        )
     )
-    rows = []
-    for name, attached in (("yandex", ya_attached), ("vk", vk_attached)):
-        rows.append(
-            ads[name].agg(
-                F.lit(name).alias("ad_platform"),
-                F.coalesce(F.sum("daily_spent"), F.lit(0)).alias("total_spend"),
-                F.coalesce(attached.scalar(), F.lit(0)).alias("attached_spend"),
-            )
+    attached = {"yandex": F.col("touched"), "vk": F.col("touched") & (F.col("yandex_lines") == 0)}
+    per_platform = [
+        F.struct(
+            F.lit(name).alias("ad_platform"),
+            F.coalesce(F.sum(name), F.lit(0)).alias("total_spend"),
+            F.coalesce(F.sum(F.when(counts, F.col(name))), F.lit(0)).alias("attached_spend"),
         )
-    out = rows[0].unionByName(rows[1])
+        for name, counts in attached.items()
+    ]
+    out = spend.join(touched, key, "left").agg(F.array(*per_platform).alias("platforms")).select(F.inline("platforms"))
     return out.withColumn("dropped_spend", F.col("total_spend") - F.col("attached_spend"))
 
 

@@ -91,9 +91,7 @@ def visitor_paths(spark: SparkSession, tables_dir: str) -> DataFrame:
     touches = paid_touches_before_first_lead(spark, tables_dir).withColumn(
         "label", F.coalesce(F.col("source"), F.lit("null"))
     )
-    paths = collapsed_paths(touches, "label", TOUCH_ORDER)
-    converted = touches.groupBy(F.col("visitor_id").alias("v")).agg(F.max("converted").alias("converted"))
-    return paths.join(converted, paths["visitor_id"] == converted["v"]).drop("v")
+    return collapsed_paths(touches, "label", TOUCH_ORDER, ("converted",))
 
 
 def distinct_paths(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import re
 from collections import defaultdict
 
 import pytest
@@ -10,6 +11,7 @@ from pyspark.sql import functions as F
 
 from adcredit.operators.sequences import collapsed_paths, journeys
 from adcredit.plans import multitouch as M
+from adcredit.plans.economics import spend_reconciliation
 from tests.conftest import duck_for
 
 T0 = dt.datetime(2025, 1, 1, 9, 50)
@@ -221,3 +223,9 @@ def test_windowed_counts_equal_pairs_at_window_edges(spark):
         assert got[key][0] == n, key
         assert got[key][1] == pytest.approx(w, rel=1e-12), key
     assert got[("L1", "ya", "cpc", "a")][0] == 3
+
+
+@pytest.mark.parametrize("job", [M.conversion_paths, spend_reconciliation])
+def test_visits_are_scanned_once(spark, sf001, job, capsys):
+    job(spark, sf001).explain()
+    assert len(re.findall(r"FileScan parquet \[[^]]*visit_date#", capsys.readouterr().out)) == 1
