@@ -7,7 +7,9 @@ buckets its updates touch.
 
 Every bucket has two places, ``slot=0`` and ``slot=1``.  A merge writes the
 one not in use, then a small commit file that names the slot of every bucket.
-A merge that stops before its commit leaves the table as it was.
+A merge that stops before its commit leaves the table as it was.  Commits take
+turns in two places as well, so neither reading nor merging gets slower with the
+number of merges.
 
 The rank travels with the row, so merging the same updates again, or
 re-running a merge that stopped half-way, yields the same table: the best
@@ -48,20 +50,17 @@ def latest_per_key(rows: DataFrame, key: str, order: list[str], payload: list[st
     ).select(key, *order, *[c for c in payload if c != key])
 
 
-def _slots(spark: SparkSession, path: str) -> dict[int, int]:
-    """The slot in use of every bucket, by the last commit; empty without one."""
+def _last_commit(spark: SparkSession, path: str) -> tuple[int, dict[int, int]]:
+    """Version of the last commit and the slot in use of every bucket; 0 and nothing without one."""
     commits = read_if_present(spark, f"{path}/commits")
-    if commits is None:
-        return {}
-    last = commits.agg(F.max("version")).first()[0]
-    return {r.bucket: r.slot for r in commits.where(F.col("version") == last).collect()}
+    rows = commits.select("version", "bucket", "slot").collect() if commits is not None else []
+    version = max((r.version for r in rows), default=0)
+    return version, {r.bucket: r.slot for r in rows if r.version == version}
 
 
-def _commit(spark: SparkSession, path: str, slots: dict[int, int]) -> None:
-    commits = read_if_present(spark, f"{path}/commits")
-    version = 1 + (commits.agg(F.max("version")).first()[0] if commits is not None else 0)
-    rows = spark.createDataFrame(sorted(slots.items()), "bucket int, slot int").coalesce(1)
-    rows.write.mode("overwrite").parquet(f"{path}/commits/version={version}")
+def _commit(spark: SparkSession, path: str, version: int, slots: dict[int, int]) -> None:
+    rows = spark.createDataFrame([(version, *used) for used in sorted(slots.items())], "version long, bucket int, slot int")
+    rows.coalesce(1).write.mode("overwrite").parquet(f"{path}/commits/place={version % 2}")
 
 
 def _read_buckets(spark: SparkSession, path: str, slots: dict[int, int]) -> DataFrame | None:
@@ -71,12 +70,13 @@ def _read_buckets(spark: SparkSession, path: str, slots: dict[int, int]) -> Data
     return spark.read.option("basePath", f"{path}/rows").parquet(*folders).drop("slot")
 
 
-def read_state(spark: SparkSession, path: str) -> DataFrame | None:
-    """The table as of its last commit, or None if nothing has been merged yet.
+def read_state(spark: SparkSession, path: str, buckets: list[int] | None = None) -> DataFrame | None:
+    """The table as of its last commit, or None if it has no rows yet; of certain ``buckets`` only, if given.
 
     The result is lazy; use it before the second merge that follows.
     """
-    return _read_buckets(spark, path, _slots(spark, path))
+    slots = _last_commit(spark, path)[1]
+    return _read_buckets(spark, path, {b: s for b, s in slots.items() if buckets is None or b in buckets})
 
 
 def merge_state(
@@ -88,24 +88,27 @@ def merge_state(
     payload: list[str],
     best: str = "max",
     buckets: int = DEFAULT_BUCKETS,
+    bucket_by: list[str] | None = None,
 ) -> None:
     """Merge ``updates`` into the state table at ``path`` (created when missing).
 
+    Rows are dealt into buckets by ``bucket_by``, some of the ``keys`` (all by default).
     ``buckets`` must stay the same for the life of a table.  It bounds what a
     small merge rewrites, not the writing tasks: large buckets are split.
     """
+    bucket = bucket_of(bucket_by or keys, buckets)
     columns = [*keys, *[c for c in payload if c not in keys]]
-    fresh = updates.select(*columns).withColumn("bucket", bucket_of(keys, buckets)).persist()
+    fresh = updates.select(*columns).withColumn("bucket", bucket).persist()
     touched = [r.bucket for r in fresh.select("bucket").distinct().collect()]
     if touched:
-        slots = _slots(spark, path)
+        version, slots = _last_commit(spark, path)
         current = _read_buckets(spark, path, {b: slots[b] for b in touched if b in slots})
         rows = fresh if current is None else current.select(*columns, "bucket").unionByName(fresh)
         free = {b: 1 - slots.get(b, 1) for b in touched}
         second = [b for b, slot in free.items() if slot == 1]
         (
             best_per_key(rows, keys, rank, columns, best)
-            .withColumn("bucket", bucket_of(keys, buckets))
+            .withColumn("bucket", bucket)
             .withColumn("slot", F.col("bucket").isin(second).cast("int"))
             .hint("rebalance", F.col("bucket"))
             .write.mode("overwrite")
@@ -113,7 +116,7 @@ def merge_state(
             .partitionBy("slot", "bucket")
             .parquet(f"{path}/rows")
         )
-        _commit(spark, path, slots | free)
+        _commit(spark, path, version + 1, slots | free)
     fresh.unpersist()
 
 

@@ -14,12 +14,12 @@ from pyspark.sql import functions as F
 from adcredit.functions.dates import epoch_micros
 from adcredit.functions.ordering import asc_nulls_last, earliest_lead_key
 from adcredit.functions.rules import is_paid
-from adcredit.operators.state import bucket_of, merge_latest, merge_state, read_state
+from adcredit.operators.state import DEFAULT_BUCKETS, bucket_of, merge_latest, merge_state, read_state
 from adcredit.plans import sqltext as S
 from adcredit.plans.ingest import SESSION_COLUMNS, split_usable_visits
 from adcredit.plans.leads import LEAD_FIELDS, source_scope
 from adcredit.plans.multitouch import VISIT_JOURNEYS_SQL
-from adcredit.sources.sinks import output_path, read_if_present, stream_checkpoint
+from adcredit.sources.sinks import output_path, stream_checkpoint
 from adcredit.sources.tables import ORDER_COLUMNS
 from adcredit.streaming.sources import run_to_end, stream_ads, stream_leads, stream_sessions
 
@@ -225,8 +225,8 @@ def stream_last_paid_click(spark: SparkSession, tables_dir: str, max_files_per_t
 
     Visits and leads arrive as one stream of events, late and in any order.
     Per batch: new paid visits are merged into the per-visitor last-visit
-    state; new leads are stored, bucketed by visitor; then only the visitors
-    the batch touched are re-attributed from the state and stored leads,
+    state and new leads into the stored leads, both bucketed by visitor; then only
+    the visitors the batch touched are attributed again, from their own buckets,
     and their rows replace the old ones.  Every step is an idempotent write,
     so a batch replayed after a failure gives the same table.
     """
@@ -266,46 +266,29 @@ def stream_last_paid_click(spark: SparkSession, tables_dir: str, max_files_per_t
         merge_state(
             spark, visit_state, paid, ["visitor_id"], _visit_rank, ["visitor_id", "visit_date", *UTM], "min"
         )
-        new_leads = batch.filter(F.col("kind") == "lead").select(
-            "visitor_id", "lead_id", "created_at", "amount", "closing_reason", "status_id",
-            bucket_of(["visitor_id"], 64).alias("bucket"), F.lit(batch_id).alias("batch_id"),
-        )
-        (
-            new_leads.write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("bucket", "batch_id")
-            .parquet(lead_store)
-        )
-        touched = batch.select("visitor_id").distinct()
-        visits = read_state(spark, visit_state)
-        if visits is None:  # no paid visit has arrived yet; the leads wait in their store
+        new_leads = batch.filter(F.col("kind") == "lead")
+        merge_state(spark, lead_store, new_leads, LEAD_FIELDS, lambda: F.lit(0), LEAD_FIELDS, bucket_by=["visitor_id"])
+
+        touched = batch.select("visitor_id", bucket_of(["visitor_id"], DEFAULT_BUCKETS).alias("bucket")).distinct()
+        buckets = [r.bucket for r in touched.select("bucket").distinct().collect()]
+        current = read_state(spark, visit_state, buckets)
+        if current is None:  # these visitors have no paid visit yet; their leads wait in the store
             batch.unpersist()
             return
-        current = visits.join(touched, "visitor_id", "left_semi")
-        stored = read_if_present(spark, lead_store)
-        lead_rows = (
-            stored.join(touched, "visitor_id", "left_semi").select(
-                F.col("visitor_id").alias("l_visitor"), "lead_id", "created_at", "amount",
-                "closing_reason", "status_id",
-            )
-            if stored is not None
-            else None
+        current = current.join(touched, ["visitor_id", "bucket"], "left_semi")
+        stored = read_state(spark, lead_store, buckets)
+        if stored is None:
+            stored = new_leads
+        lead_rows = stored.select(F.col("visitor_id").alias("l_visitor"), *[c for c in LEAD_FIELDS if c != "visitor_id"])
+        joined = current.join(
+            lead_rows,
+            (current["visitor_id"] == lead_rows["l_visitor"]) & (lead_rows["created_at"] >= current["visit_date"]),
+            "left",
+        )
+        best = F.min(F.struct(earliest_lead_key().alias("k"), "lead_id", "created_at", "amount")).alias("l")
+        rows = joined.groupBy("visitor_id", "visit_date", *UTM).agg(best).select(
+            "visitor_id", "visit_date", *UTM, "l.lead_id", "l.created_at", "l.amount"
         )
-        if lead_rows is None:
-            rows = current.select("visitor_id", "visit_date", *UTM).withColumns(
-                {"lead_id": F.lit(None).cast("string"), "created_at": F.lit(None).cast("timestamp_ntz"),
-                 "amount": F.lit(None).cast("long")}
-            )
-        else:
-            joined = current.join(
-                lead_rows,
-                (current["visitor_id"] == lead_rows["l_visitor"]) & (lead_rows["created_at"] >= current["visit_date"]),
-                "left",
-            )
-            best = F.min(F.struct(earliest_lead_key().alias("k"), "lead_id", "created_at", "amount")).alias("l")
-            rows = joined.groupBy("visitor_id", "visit_date", *UTM).agg(best).select(
-                "visitor_id", "visit_date", *UTM, "l.lead_id", "l.created_at", "l.amount"
-            )
         merge_state(
             spark,
             result,

@@ -53,3 +53,25 @@ def test_unreadable_table_is_not_taken_for_a_missing_one(spark, tmp_path):
     (path / "commits" / "version=1" / "part-0.parquet").write_text("not a Parquet file, made up for the test")
     with pytest.raises(Exception, match="(?i)parquet|footer"):
         _merge(spark, str(path), [("a", 1, 1)])
+
+
+def test_reading_and_merging_stay_as_cheap_after_many_merges(spark, tmp_path):
+    path = str(tmp_path / "table")
+    _merge(spark, path, [(f"k{i}", i, 1) for i in range(40)])
+    files = len(state.read_state(spark, path).inputFiles())
+    for rank in range(2, 8):
+        _merge(spark, path, [("k3", rank, rank)])
+    assert len(state.read_state(spark, path).inputFiles()) <= files
+    assert len(list((tmp_path / "table" / "commits").glob("*/*.parquet"))) == 2
+    assert _rows(spark, path)["k3"] == 7
+
+
+def test_one_bucket_holds_all_rows_of_what_it_is_dealt_by(spark, tmp_path):
+    path = str(tmp_path / "table")
+    rows = spark.createDataFrame([(f"k{i % 10}", i) for i in range(40)], "k string, v int")
+    for _ in range(2):
+        state.merge_state(spark, path, rows, ["k", "v"], lambda: F.lit(0), ["k", "v"], buckets=4, bucket_by=["k"])
+    [bucket] = {r.b for r in rows.where("k = 'k3'").select(state.bucket_of(["k"], 4).alias("b")).collect()}
+    part = state.read_state(spark, path, [bucket])
+    assert sorted(r.v for r in part.where("k = 'k3'").collect()) == [3, 13, 23, 33]
+    assert part.count() < state.read_state(spark, path).count() == 40
