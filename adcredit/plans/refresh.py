@@ -19,6 +19,8 @@ State kept under ``store`` (all Parquet):
   known amounts, spend and its number of lines), so that a delta can be
   added or subtracted exactly and NULL measures still come out NULL.  A day
   is current where N is largest; keys that lost all support have zeros there.
+* ``days/inc=N`` - all current days after increment N, written every few
+  increments; older changed days are not read again.
 * ``commits/inc=N`` - written last; increment N counts only once it exists.
 
 Every step of increment N writes its own folders and reads only folders of
@@ -112,12 +114,19 @@ def _sum_counters(rows: DataFrame) -> DataFrame:
     return rows.groupBy(*DAILY_KEY).agg(*[F.sum(c).alias(c) for c in COUNTERS])
 
 
-def _current_days(spark: SparkSession, store: str, upto: int) -> DataFrame | None:
-    """The supported rows of the daily table after increment ``upto``; None before the first."""
+def _current_days(spark: SparkSession, store: str, upto: int, done: int) -> DataFrame | None:
+    """The supported rows of the daily table after increment ``upto``; None before the first.
+
+    Starts from the last full set of days that increments up to ``done`` have stored.
+    """
     log = read_if_present(spark, f"{store}/daily") if upto else None
     if log is None:
         return None
-    log = log.where(F.col("inc") <= upto)
+    full = read_if_present(spark, f"{store}/days")
+    start = full.where(F.col("inc") <= done).agg(F.max("inc")).first()[0] if full is not None else None
+    log = log.where(F.col("inc").between((start or 0) + 1, upto))
+    if start:
+        log = log.unionByName(full.where(F.col("inc") == start))
     newest = log.groupBy(F.col("day").alias("_day")).agg(F.max("inc").alias("_inc"))
     current = log.join(newest, F.col("day").eqNullSafe(F.col("_day")) & (F.col("inc") == F.col("_inc")), "left_semi")
     return current.where("visit_rows > 0 OR spend_lines > 0").select(*DAILY_KEY, *COUNTERS)
@@ -244,14 +253,15 @@ def refresh_increment(
         changes = changes.unionByName(_contributions(replaced, -1))
     delta = write_table(_sum_counters(changes), f"{store}/deltas/inc={inc}")
     rows = delta
-    previous = _current_days(spark, store, done)
+    previous = _current_days(spark, store, done, done)
     if previous is not None:
         days = delta.select(F.col("day").alias("_day")).distinct()
         rows = delta.unionByName(previous.join(days, F.col("day").eqNullSafe(F.col("_day")), "left_semi"))
     _sum_counters(rows).write.mode("overwrite").parquet(f"{store}/daily/inc={inc}")
 
-    # 6. Now and then, one current row per visitor takes the place of the log.
+    # 6. Now and then, one current row per visitor and each day's current rows take the place of their logs.
     if inc % compact_every == 0:
+        _current_days(spark, store, inc, done).write.mode("overwrite").parquet(f"{store}/days/inc={inc}")
         everyone = now.withColumn("inc", F.lit(inc))
         _write_by_bucket(_newest(everyone if log is None else log.unionByName(everyone)), f"{store}/visitors/inc={inc}", buckets)
 
@@ -277,7 +287,7 @@ def stored_daily(spark: SparkSession, store: str) -> DataFrame:
     done = last_committed(spark, store)
     if done == 0:
         raise ValueError(f"no increment committed under {store}")
-    counters = _current_days(spark, store, done)
+    counters = _current_days(spark, store, done, done)
     visited = F.col("visit_rows") > 0
     return counters.select(
         *UTM,

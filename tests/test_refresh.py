@@ -115,10 +115,11 @@ def test_committed_increment_is_skipped(spark, store):
         refresh_increment(spark, store, 3, *_increment(spark, 2), buckets=4)
 
 
-def test_increment_redone_after_stop(spark, store):
-    refresh_increment(spark, store, 1, *_increment(spark, 0), buckets=4)
-    refresh_increment(spark, store, 2, *_increment(spark, 1), buckets=4)
+@pytest.mark.parametrize("compact_every", [2, 8])
+def test_increment_redone_after_stop(spark, store, compact_every):
+    refresh_increment(spark, store, 1, *_increment(spark, 0), buckets=4, compact_every=compact_every)
+    refresh_increment(spark, store, 2, *_increment(spark, 1), buckets=4, compact_every=compact_every)
     # Drop the commit mark: increment 2 now looks as if it stopped before committing.
     shutil.rmtree(f"{store}/commits/inc=2")
-    assert refresh_increment(spark, store, 2, *_increment(spark, 1), buckets=4)
+    assert refresh_increment(spark, store, 2, *_increment(spark, 1), buckets=4, compact_every=compact_every)
     assert_same_rows(stored_daily(spark, store).collect(), _rebuilt(spark, 2).collect(), "redone")
