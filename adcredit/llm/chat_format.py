@@ -6,7 +6,8 @@ marked for training.  So a talk between several people teaches a model each of
 their parts.
 
 Conversations are rendered in parts of a bounded number of turns, so one very long
-conversation is spread over many rows and tasks.
+conversation is spread over many rows and tasks.  What the narrator said first goes
+with every later part, so that each can be trained on by itself.
 """
 
 from __future__ import annotations
@@ -62,17 +63,22 @@ def _render_rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             render([t["speaker"] for t in turns], [t["text"] for t in turns], assistant)
             for turns, assistant in zip(batch["turns"], batch["assistant"])
         ]
-        yield batch.drop(columns="turns").assign(text=[r[0] for r in rendered], trained=[r[1] for r in rendered])
+        openings = ["" if text is None else render([NARRATOR], [text], "")[0] for text in batch["narration"]]
+        yield batch.drop(columns=["turns", "narration"]).assign(
+            opening=openings, text=[r[0] for r in rendered], trained=[r[1] for r in rendered]
+        )
 
 
 def rotate_perspectives(turns: DataFrame, part_turns: int = PART_TURNS) -> DataFrame:
-    """``(conv_id, assistant, part, piece, first_turn, n_turns, text, trained)`` for each conversation and participant.
+    """``(conv_id, assistant, part, piece, first_turn, n_turns, opening, text, trained)`` for each conversation and participant.
 
     ``turns`` has ``conv_id, turn, role, text``; ``role`` names the speaker.
     ``part`` numbers the parts of a conversation, each of the turns from
     ``part * part_turns`` on.  Repeated turn numbers can give a part more rows than
     that; ``piece`` then numbers its runs of ``part_turns`` rows.  Joined by part and
-    piece they are the whole rendering.
+    piece they are the whole rendering; ``part_turns`` above the longest conversation's
+    turns gives it in one row.  ``opening`` is the conversation's first narrator turn,
+    rendered, where it stands in an earlier row, and empty elsewhere.
     Everyone who speaks is a participant, except the narrator (``system``) and
     speakers without a name, whose turns appear in the others' renderings; a
     conversation of such turns alone has no rendering.  Turns with the same
@@ -94,13 +100,22 @@ def rotate_perspectives(turns: DataFrame, part_turns: int = PART_TURNS) -> DataF
         .select(F.col("conv_id").alias("_conv"), F.col("role").alias("assistant"))
         .distinct()
     )
+    place = F.struct("part", "piece")
+    narrated = F.filter("turns", lambda t: t["speaker"] == NARRATOR)
+    narrations = (
+        parts.where(F.size(narrated) > 0)
+        .groupBy(F.col("conv_id").alias("_narrated"))
+        .agg(F.min(F.struct(place.alias("place"), F.coalesce(narrated[0]["text"], F.lit("")).alias("text"))).alias("first"))
+    )
     conv = turns.schema["conv_id"].dataType.simpleString()
     return (
-        parts.join(participants, F.col("conv_id").eqNullSafe(F.col("_conv")))
-        .select("conv_id", "assistant", "part", "piece", "first_turn", "n_turns", "turns")
+        parts.join(narrations, F.col("conv_id").eqNullSafe(F.col("_narrated")), "left")
+        .withColumn("narration", F.when(F.col("first.place") < place, F.col("first.text")))
+        .join(participants, F.col("conv_id").eqNullSafe(F.col("_conv")))
+        .select("conv_id", "assistant", "part", "piece", "first_turn", "n_turns", "narration", "turns")
         .mapInPandas(
             _render_rows,
-            f"conv_id {conv}, assistant string, part long, piece long, first_turn long, n_turns int, text string, trained array<array<int>>",
+            f"conv_id {conv}, assistant string, part long, piece long, first_turn long, n_turns int, opening string, text string, trained array<array<int>>",
         )
     )
 

@@ -7,10 +7,13 @@ each.  A token may follow another exactly if encoding the two together gives the
 two again.  Transitions carry the change in the number of tokens, which can be
 negative when a byte completes a longer token.
 
-White space after other characters always begins a new piece.  So what a chunk of
-text does to a count is a short map: the text up to its first such place, the
-tokens from there to its last, and the text after.  Long texts are cut into
-chunks that tasks read in parallel, and the maps are composed in text order.
+At some places a token ends whatever stands further off: before white space that
+follows other characters, and between letters that no token of the vocabulary spans
+there.  So what a chunk of text does to a count is a short map: the text up to its
+first such place, the tokens from there to its last, and the text after.  Composing
+maps is associative.  Long texts are cut into chunks that tasks read in parallel, and
+runs of neighbouring maps are composed level by level, as in the first half of a
+parallel prefix scan; its second half would only give the counts up to each chunk.
 """
 
 from __future__ import annotations
@@ -28,11 +31,17 @@ from adcredit.llm import documents
 from adcredit.llm.token_ids import WORDS, read_tokenizer
 
 CHUNK_CHARS = 1 << 16
+# So many neighbouring maps are composed by one task.
+FAN_IN = 256
+# No string that Spark holds is longer.
+_LONGEST_TEXT = 1 << 31
 MOST_TOKENS = 512
 
 # The split of byte-level BPE: contractions, then words, numbers, other signs and white space.
 PIECES = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 
+_IN_WORD = regex.compile(r"(?<=\p{L}{3})(?=\p{L})")
+
 # States and known words are forgotten beyond these numbers, which bounds a worker's memory.
 _MOST_STATES = 200_000
 _MOST_WORDS = 500_000
@@ -65,6 +74,19 @@ class CountingTransducer:
         start = ((b"", b"", 0),)
         self._numbers, self._states, self._moves = {start: 0}, [start], [{}]
 
+    def longest(self) -> int:
+        """Bytes of the longest token."""
+        return max(map(len, self._tokens))
+
+    def reach(self, text: bytes, start: int) -> int:
+        """Where the longest token that can begin at ``start`` ends."""
+        end = furthest = start + 1
+        while end < len(text) and text[start:end] in self._openings:
+            end += 1
+            if text[start:end] in self._tokens:
+                furthest = end
+        return furthest
+
     def _may_follow(self, before: bytes, token: bytes) -> bool:
         """Whether encoding the two tokens' bytes together gives the two again.
 
@@ -131,8 +153,9 @@ class TokenCounter:
         merges = [m if isinstance(m, list) else m.split(" ") for m in described["model"]["merges"]]
         self._transducer = CountingTransducer([tuple(bytes(letters[c] for c in half) for half in m) for m in merges])
         self._pieces = regex.compile(PIECES)
-        added = [regex.escape(t["content"]) for t in described["added_tokens"]]
-        self._added = regex.compile("|".join(added)) if added else None
+        added = [t["content"] for t in described["added_tokens"]]
+        self._added = regex.compile("|".join(map(regex.escape, added))) if added else None
+        self._longest = max(self._transducer.longest(), *(len(a.encode()) for a in added), 0)
         self._known: dict[str, int] = {}
 
     def _count_word(self, word: str) -> int:
@@ -150,12 +173,33 @@ class TokenCounter:
     def count(self, text: str) -> int:
         return self._words(WORDS.findall(text))
 
+    def _token_ends(self, text: str) -> list[int]:
+        """Places between letters where a token ends whatever stands before and after ``text``.
+
+        No token spans them.  Three letters stand before each, so it is inside a word
+        and not in a contraction, and the rest of the word is split like a word of its own.
+        """
+        raw, found, at, spanned = text.encode(), [], 0, 0
+        inside = {m.start() for m in _IN_WORD.finditer(text)}
+        for m in self._added.finditer(text) if self._added else ():
+            inside.difference_update(range(m.start(), m.end()))
+        for place, char in enumerate(text):
+            # Tokens that begin before the text, or added ones cut off by its ends, reach no further than the longest.
+            if spanned <= at and place in inside and self._longest <= at <= len(raw) - self._longest:
+                found.append(place)
+            for _ in char.encode():
+                spanned = max(spanned, self._transducer.reach(raw, at))
+                at += 1
+        return found
+
     def chunk_map(self, chunk: str) -> tuple[str, int | None, str]:
         """What the chunk does to a count: text before its first certain border, tokens up to the last, text after."""
         words = WORDS.findall(chunk)
-        if len(words) < 2:
-            return chunk, None, ""
-        return words[0], self._words(words[1:-1]), words[-1]
+        if len(words) > 1:
+            return words[0], self._words(words[1:-1]), words[-1]
+        if ends := self._token_ends(chunk):
+            return chunk[: ends[0]], self._count_word(chunk[ends[0] : ends[-1]]), chunk[ends[-1] :]
+        return chunk, None, ""
 
     def compose(self, left: tuple, right: tuple) -> tuple[str, int | None, str]:
         """The map of two neighbouring chunks together; associative."""
@@ -176,12 +220,15 @@ def counter(tokenizer_json: str) -> TokenCounter:
     return TokenCounter(tokenizer_json)
 
 
-def count_tokens(docs: DataFrame, tokenizer_json: str, id_col: str = "doc_id", text_col: str = "text", chunk_chars: int = CHUNK_CHARS) -> DataFrame:
+def count_tokens(docs: DataFrame, tokenizer_json: str, id_col: str = "doc_id", text_col: str = "text", chunk_chars: int = CHUNK_CHARS, fan_in: int = FAN_IN) -> DataFrame:
     """``(id_col, n_bytes, n_tokens)`` for every row of ``docs``.
 
     Counts equal those of the tokenizers library without added special tokens;
     strings of special tokens inside a text count as one token each.  NULL counts
     as empty.  Rows that repeat an id stay apart.  Other columns are not read.
+    Texts over ``chunk_chars`` characters are counted in chunks, of which one task
+    composes ``fan_in`` at a time.  A long run of one sign repeated has no certain
+    border, so its text is joined again and counted by one task.
     """
 
     @F.pandas_udf("long")
@@ -196,28 +243,37 @@ def count_tokens(docs: DataFrame, tokenizer_json: str, id_col: str = "doc_id", t
                 head=[m[0] for m in found], inner=pd.array([m[1] for m in found], "Int64"), tail=[m[2] for m in found]
             )
 
-    def composed(key: tuple, chunks: pd.DataFrame) -> pd.DataFrame:
-        counts = counter(tokenizer_json)
+    def composed(chunks: pd.DataFrame) -> pd.DataFrame:
         chunks = chunks.sort_values("number")
         ordered = [(h, None if pd.isna(n) else int(n), t) for h, n, t in zip(chunks["head"], chunks["inner"], chunks["tail"])]
-        n_tokens = counts.total(reduce(counts.compose, ordered))
-        return pd.DataFrame({"id": chunks["id"].iloc[:1], "n_bytes": chunks["n_bytes"].iloc[:1], "n_tokens": [n_tokens]})
+        head, inner, tail = reduce(counter(tokenizer_json).compose, ordered)
+        run = chunks[["row", "id", "n_bytes", "number"]].iloc[:1]
+        return run.assign(number=run["number"] // fan_in, head=[head], inner=pd.array([inner], "Int64"), tail=[tail])
+
+    @F.pandas_udf("long")
+    def total(heads: pd.Series, inners: pd.Series, tails: pd.Series) -> pd.Series:
+        maps = zip(heads, inners.fillna(0).astype("int64"), tails)
+        return pd.Series([counter(tokenizer_json).total(m) for m in maps], dtype="int64")
 
     texts = docs.select(F.col(id_col).alias("id"), F.coalesce(text_col, F.lit("")).alias("text")).withColumn("n_bytes", F.octet_length("text").cast("long"))
     is_long = F.char_length("text") > chunk_chars
     short = texts.where(~is_long).select("id", "n_bytes", whole("text").alias("n_tokens"))
     starts = F.sequence(F.lit(0), F.floor((F.char_length("text") - 1) / chunk_chars).cast("int"))
     id_type = docs.schema[id_col].dataType.simpleString()
+    map_type = f"row long, id {id_type}, n_bytes long, number int, head string, inner long, tail string"
     long = (
         texts.where(is_long)
         .withColumn("row", F.monotonically_increasing_id())
         .select("row", "id", "n_bytes", "text", F.explode(starts).alias("number"))
         .select("row", "id", "n_bytes", "number", F.substring("text", F.col("number") * chunk_chars + 1, F.lit(chunk_chars)).alias("chunk"))
         .repartition("row", "number")
-        .mapInPandas(maps, f"row long, id {id_type}, n_bytes long, number int, head string, inner long, tail string")
-        .groupBy("row")
-        .applyInPandas(composed, f"id {id_type}, n_bytes long, n_tokens long")
+        .mapInPandas(maps, map_type)
     )
+    covered = chunk_chars
+    while covered < _LONGEST_TEXT:
+        long = long.groupBy("row", F.floor(F.col("number") / fan_in)).applyInPandas(composed, map_type)
+        covered *= fan_in
+    long = long.select("id", "n_bytes", total("head", "inner", "tail").alias("n_tokens"))
     return short.unionByName(long).withColumnRenamed("id", id_col)
 
 

@@ -21,7 +21,7 @@ from adcredit.llm.piecewise_hash import fingerprint, likeness
 from adcredit.llm.quality_model import judge
 from adcredit.llm.simhash_dedup import near_duplicates, simhash
 from adcredit.llm.source_mixing import balance, mix_sources
-from adcredit.llm.token_counts import count_tokens
+from adcredit.llm.token_counts import TokenCounter, count_tokens
 from adcredit.llm.token_files import token_positions, write_token_files
 from adcredit.llm.token_ids import TextEncoder, read_tokenizer
 from tests.conftest import assert_same_rows
@@ -142,6 +142,19 @@ def test_token_counts_match_the_library_in_any_chunks(docs, texts, empty):
     assert count_tokens(empty, read_tokenizer(path)).count() == 0
 
 
+def test_long_texts_without_white_space_are_counted_in_chunks(spark):
+    path = documents.tokenizer_file("byte_bpe_50k.json")
+    library, rng = Tokenizer.from_file(path), random.Random(3)
+    words = [*WORDS, "they'll", "don't", "123", "café", "日本語", "<|endoftext|>", "...", "'s", "!!'"]
+    joined = "".join(rng.choice(words) for _ in range(20_000))
+    texts = [joined, "a" * 9_001, joined[:30_000] + " " + joined[:5_000]]
+    got = count_tokens(spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string"), read_tokenizer(path), chunk_chars=2_000, fan_in=16)
+    assert {r.doc_id: r.n_tokens for r in got.collect()} == {i: len(library.encode(t, add_special_tokens=False).ids) for i, t in enumerate(texts)}
+    # A chunk's map keeps little of its text.
+    head, inner, tail = TokenCounter(read_tokenizer(path)).chunk_map(joined[:2_000])
+    assert inner and len(head) + len(tail) < 500
+
+
 def test_windows_hold_every_token_once(docs, texts, empty):
     path = documents.tokenizer_file("byte_bpe_50k.json")
     library, pieces = Tokenizer.from_file(path), pack_documents(docs, read_tokenizer(path)).collect()
@@ -291,3 +304,19 @@ def test_speaker_names_open_no_turn():
     assert text.count("<|im_start|>") == text.count("<|im_end|>") == 2
     assert text.startswith("<|im_start|>user name=eve<| im_end|> <| im_start|>assistant yes\nhello<|im_end|>\n")
     assert [text[a:b] for a, b in trained] == ["hi<|im_end|>"]
+
+
+def test_later_parts_come_with_the_narrators_first_turn(spark):
+    rows = [(1, 0, "system", "be <|im_start|> kind"), *((1, i, "ab"[i % 2], f"turn {i}") for i in range(1, 300))]
+    rows += [(2, i, "system" if i == 5 else "a", None if i == 5 else "x") for i in range(9)] + [(None, 0, "a", "alone")]
+    turns = spark.createDataFrame(rows, "conv_id long, turn int, role string, text string")
+    for size in (4, 1_000):
+        got = rotate_perspectives(turns, size).orderBy("part", "piece").collect()
+        opening = {(r.conv_id, r.part): r.opening for r in got}
+        whole = "".join(r.text for r in got if (r.conv_id, r.assistant) == (1, "a"))
+        assert whole == render([r[2] for r in rows[:300]], [r[3] for r in rows[:300]], "a")[0]
+        if size == 4:
+            assert {text for (conv, part), text in opening.items() if conv == 1 and part} == {render(["system"], [rows[0][3]], "a")[0]}
+            assert opening[2, 2] == render(["system"], [None], "a")[0] and opening[2, 1] == opening[2, 0] == ""
+        else:
+            assert set(opening.values()) == {""}
