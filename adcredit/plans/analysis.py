@@ -14,6 +14,7 @@ from adcredit.operators.attribution import attribute_all_leads, attribute_one_le
 from adcredit.operators.spend import UTM, tag_platforms
 from adcredit.plans import sqltext as S
 from adcredit.sources import read_ads, read_leads, read_sessions
+from adcredit.sources.sinks import checkpoint_dir
 
 # A visitor with more visits than this on one calendar day is treated as a crawler.
 MAX_DAILY_VISITS = 50
@@ -133,24 +134,45 @@ def _latencies(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def lead_latency_by_source(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Exact click-to-lead seconds per source: count, min, lower median, max.
+    """Exact click-to-lead seconds per source: count, min, lower median, max."""
+    return latency_summary(_latencies(spark, tables_dir))
 
-    Leads are counted per source and second first; the median is where the
-    running count reaches half, so no task keeps a source's latencies in memory.
+
+def latency_summary(latencies: DataFrame) -> DataFrame:
+    """Count, min, lower median and max of ``latency`` (seconds) per ``utm_source``.
+
+    Leads are counted per source and second, then per hour.  The hours' running counts
+    tell in which hour the median lies, and only that hour's seconds are put in order.
+    So no task keeps or sorts all latencies of a source.
     """
-    counts = _latencies(spark, tables_dir).groupBy("utm_source", "latency").agg(F.count(F.lit(1)).alias("n"))
-    source = Window.partitionBy("utm_source").orderBy("latency")
-    running = counts.select(
-        "*",
-        F.sum("n").over(source).alias("at_or_below"),
-        F.sum("n").over(source.rowsBetween(Window.currentRow, Window.unboundedFollowing)).alias("at_or_above"),
-    )
-    half = F.col("at_or_below") >= F.col("at_or_above") - F.col("n")
-    return running.groupBy("utm_source").agg(
-        F.sum("n").alias("leads"),
-        F.min("latency").alias("min_seconds"),
-        F.min(F.when(half, F.col("latency"))).alias("median_seconds"),
-        F.max("latency").alias("max_seconds"),
+    checkpoint_dir(latencies.sparkSession)
+    counts = latencies.groupBy("utm_source", "latency").agg(F.count(F.lit(1)).alias("n"))
+    counts = counts.withColumn("hour", F.floor(F.col("latency") / 3600)).checkpoint()
+    source = Window.partitionBy("utm_source")
+    middle = (
+        counts.groupBy("utm_source", "hour")
+        .agg(F.sum("n").alias("n"), F.min("latency").alias("least"), F.max("latency").alias("most"))
+        .select(
+            "utm_source",
+            "hour",
+            "n",
+            (F.sum("n").over(source.orderBy("hour")) - F.col("n")).alias("before"),
+            F.sum("n").over(source).alias("leads"),
+            F.min("least").over(source).alias("min_seconds"),
+            F.max("most").over(source).alias("max_seconds"),
+        )
+        .where("2 * before < leads AND 2 * (before + n) >= leads")
+        .drop("n")
+    )
+    seconds = counts.withColumnsRenamed({"utm_source": "s", "hour": "h"})
+    in_middle = middle.join(seconds, F.col("utm_source").eqNullSafe(F.col("s")) & (F.col("hour") == F.col("h")))
+    at_or_below = F.col("before") + F.sum("n").over(source.orderBy("latency"))
+    return (
+        in_middle.withColumn("at_or_below", at_or_below)
+        .where("2 * at_or_below >= leads")
+        .groupBy("utm_source", "leads", "min_seconds", "max_seconds")
+        .agg(F.min("latency").alias("median_seconds"))
+        .select("utm_source", "leads", "min_seconds", "median_seconds", "max_seconds")
     )
 
 

@@ -8,7 +8,7 @@ import random
 import numpy as np
 import pytest
 
-from adcredit.plans import reach, timing
+from adcredit.plans import analysis, reach, timing
 from tests.conftest import check_against_sql, duck_for
 
 
@@ -90,3 +90,18 @@ def test_spend_lag_effect_has_every_lag(spark, data_root):
 def test_time_to_lead_matches_sql(spark, data_root, which):
     tables = str(data_root / which)
     check_against_sql(timing.time_to_lead_curve(spark, tables), tables, timing.TIME_TO_LEAD_CURVE_SQL)
+
+
+def test_latency_summary_finds_the_lower_median(spark):
+    values = {"a": [5], "b": [0, 3600, 3600, 7300], None: [9000, 1, 7200, 7201, 7201, 40], "c": list(range(0, 90_000, 7))}
+    rows = [(s, v) for s, found in values.items() for v in found]
+    got = analysis.latency_summary(spark.createDataFrame(rows, "utm_source string, latency long")).collect()
+    assert {r.utm_source: tuple(r)[1:] for r in got} == {
+        s: (len(v), min(v), sorted(v)[(len(v) - 1) // 2], max(v)) for s, v in values.items()
+    }
+
+
+def test_latency_sums_only_grow_along_the_order(spark, sf001, capsys):
+    """A sum up to the end is worked out anew for each row, so its time grows with the square of the rows."""
+    analysis.lead_latency_by_source(spark, sf001).explain()
+    assert "currentrow$(), unboundedfollowing$()" not in capsys.readouterr().out
