@@ -6,14 +6,11 @@ on (visitor, calendar day) against the lead repeated once per day of its
 window, followed by the exact time test.  The day key spreads a crawler's
 visits over many join keys instead of one, and AQE can split what remains.
 
-Credit needs only, per lead and UTM triple, how many touches there are and
-their summed half-life weights; :func:`windowed_touch_counts` gets both
-from running sums without building the pairs at all.  :func:`lead_touches`
-still lists the pairs themselves, for auditing the touches of given leads.
-
-Credit is then computed without collecting any lead's touches: touches are
-summed per (lead, UTM triple) in a partial aggregate, each lead's total
-weight is a window over those few rows, and credits are summed per triple.
+Credit needs no pairs at all.  :func:`windowed_touch_counts` gets each lead's number
+of touches and their summed half-life weights from running sums over the visits,
+and :func:`credit_touches` gets each touch's share of the leads after it from
+running sums over the leads.  :func:`lead_touches` still lists the pairs
+themselves, for auditing the touches of given leads.
 """
 
 from __future__ import annotations
@@ -25,12 +22,11 @@ from pyspark.sql import functions as F
 
 from adcredit.functions.dates import epoch_micros
 from adcredit.functions.rules import is_paid, sale_or_won
-from adcredit.operators.sequences import hour_bucket
+from adcredit.operators.sequences import HOUR_MICROS
 from adcredit.operators.spend import UTM
 from adcredit.sources.sinks import checkpoint_dir
 
 DAY_MICROS = 86_400_000_000
-HOUR_MICROS = 3_600_000_000
 
 
 def lead_touches(sessions: DataFrame, leads: DataFrame, lookback_days: int = 30) -> DataFrame:
@@ -66,148 +62,141 @@ def lead_touches(sessions: DataFrame, leads: DataFrame, lookback_days: int = 30)
     return joined.drop("t_visitor", "t_day", "touch_day")
 
 
-def windowed_touch_counts(
-    sessions: DataFrame, leads: DataFrame, lookback_days: int = 30, half_life_days: float = 7.0
+def paid_visits(sessions: DataFrame) -> DataFrame:
+    """Paid visits with known visitor and time: ``visitor_id``, the UTM triple and ``at`` in microseconds."""
+    known = sessions.filter(is_paid() & F.col("visitor_id").isNotNull() & F.col("visit_date").isNotNull())
+    tags = [F.col(c).alias(u) for c, u in zip(("source", "medium", "campaign"), UTM)]
+    return known.select("visitor_id", *tags, epoch_micros("visit_date").alias("at"))
+
+
+def window_sums(
+    events: DataFrame,
+    asking: DataFrame,
+    keys: list[str],
+    sums: list[str],
+    decaying: list[str],
+    lookback_days: int,
+    half_life_days: float,
 ) -> DataFrame:
-    """Per (lead, UTM triple): the visitor's paid visits with created_at - lookback <= visit_date <= created_at.
+    """Two rows per row of ``asking``; together they sum its ``events`` with at - lookback <= event's at <= at.
 
-    The same touches as :func:`lead_touches`, summarised without pairing a
-    lead with each visit.  For every UTM triple the visitor used, the count
-    is the visitor's running number of paid visits of that triple at
-    created_at, minus the running number just before created_at - lookback.
-    Running numbers come from windows inside (visitor, triple, hour)
-    buckets plus a sum over the earlier buckets, so a task holds at most one
-    hour of one visitor's visits, and rows grow with leads times the
-    visitor's triples, not with its visits.
-
-    ``decayed`` is the sum of 2 ** (-(created_at - visit_date) / half_life)
-    over the same touches, from the same running sums.  Each visit's term is
-    split into exact factors: its offset inside its hour bucket, the bucket's
-    offset from the triple's latest visit, and that visit's offset from the
-    lead.  Every stored factor is at most about 1, so nothing overflows; terms
-    underflow only for histories longer than about 1000 half-lives.
-
-    Returns lead_id, the UTM triple, ``touches`` (> 0), ``decayed`` and the
-    lead's other columns.
+    Events and asking rows meet on ``keys`` (never NULL) and have a time ``at`` in
+    microseconds.  ``sums`` and ``decaying`` name value columns of the events;
+    the latter count 2 ** (-age / half_life) of their value.
+
+    Time is cut into blocks as long as the lookback.  A window is the end of one
+    block and the start of the next, one row for each, so nothing is ever
+    subtracted and sums without events are exactly 0.  Running sums come from
+    windows inside (keys, hour), plus the block's other hours, so a task holds
+    at most one hour of one key's rows, and rows grow with events plus asking rows.
     """
-    lookback = F.expr(f"INTERVAL {lookback_days} DAYS")
-    half_life = F.lit(float(half_life_days * DAY_MICROS))
-    triple = F.to_json(F.struct(*[F.col(c) for c in UTM]))
-    visits = sessions.filter(
-        is_paid() & F.col("visitor_id").isNotNull() & F.col("visit_date").isNotNull()
-    ).select(
-        "visitor_id",
-        F.col("source").alias("utm_source"),
-        F.col("medium").alias("utm_medium"),
-        F.col("campaign").alias("utm_campaign"),
-        F.col("visit_date").alias("t"),
-    ).withColumn("triple", triple)
-    # ``used`` (one row per visitor and triple) and ``asked`` (leads times
-    # their visitor's triples) feed several branches below; each is
-    # checkpointed once so the visits and leads are not scanned again per
-    # branch, and a lost executor re-reads the checkpoint.
-    checkpoint_dir(sessions.sparkSession)
-    used = visits.groupBy("visitor_id", "triple", *UTM).agg(F.max(epoch_micros("t")).alias("ref")).checkpoint()
-    lead_cols = [c for c in leads.columns if c not in ("visitor_id", *UTM)]
-    asked = (
-        leads.filter(F.col("visitor_id").isNotNull() & F.col("created_at").isNotNull())
-        .join(used, "visitor_id")
-        .checkpoint()
+    span, half_life = lookback_days * DAY_MICROS, half_life_days * DAY_MICROS
+    values = [*sums, *decaying]
+    hour = F.floor(F.col("at") / F.lit(HOUR_MICROS))
+    block = F.floor(F.col("hour") / F.lit(24 * lookback_days))
+
+    growth = F.pow(F.lit(2.0), F.pmod("at", F.lit(span)) / F.lit(half_life))
+    added = events.select(*keys, "at", *sums, *[(F.col(c) * growth).alias(c) for c in decaying])
+    ends = F.array(
+        F.struct(F.col("at").alias("at"), F.lit(True).alias("up_to")),
+        F.struct((F.col("at") - F.lit(span)).alias("at"), F.lit(False).alias("up_to")),
     )
-
-    # Visits count at their time; a window end counts visits at or before it
-    # (kind 2 sorts after a visit of the same instant), a window start counts
-    # visits strictly before it (kind 0 sorts first).
-    def probes(at: Column, kind: int) -> DataFrame:
-        return asked.select(
-            "visitor_id",
-            "triple",
-            at.alias("t"),
-            F.lit(kind).alias("kind"),
-            "lead_id",
-            F.lit(0).alias("is_visit"),
-            F.lit(0.0).alias("d"),
-        )
-
-    bucket_start = F.col("hb") * F.lit(HOUR_MICROS)
-    events = (
-        visits.select(
-            "visitor_id",
-            "triple",
-            "t",
-            F.lit(1).alias("kind"),
-            F.lit(None).cast("string").alias("lead_id"),
-            F.lit(1).alias("is_visit"),
+    probes = asking.select(*keys, F.struct(*asking.columns).alias("asking"), F.explode(ends).alias("end"))
+    rows = added.unionByName(probes.select(*keys, "asking", "end.*"), allowMissingColumns=True).withColumn("hour", hour)
+
+    # Rows of the same instant are in each other's sums, in either direction.
+    in_hour = Window.partitionBy(*keys, "hour")
+    inside = rows.select(
+        *keys,
+        "hour",
+        "asking",
+        "up_to",
+        *[
+            F.when(F.col("up_to"), F.sum(c).over(in_hour.orderBy("at")))
+            .otherwise(F.sum(c).over(in_hour.orderBy(F.desc("at"))))
+            .alias(c)
+            for c in values
+        ],
+    ).where("asking IS NOT NULL")
+    in_block = Window.partitionBy(*keys, "block")
+    before = in_block.orderBy("hour").rowsBetween(Window.unboundedPreceding, -1)
+    after = in_block.orderBy(F.desc("hour")).rowsBetween(Window.unboundedPreceding, -1)
+    around = (
+        rows.groupBy(*keys, "hour")
+        .agg(*[F.sum(c).alias(c) for c in values])
+        .withColumn("block", block)
+        .select(
+            *keys,
+            "hour",
+            *[F.sum(c).over(before).alias(f"{c}_before") for c in values],
+            *[F.sum(c).over(after).alias(f"{c}_after") for c in values],
         )
-        .withColumn("hb", hour_bucket("t"))
-        .withColumn("d", F.pow(F.lit(2.0), (epoch_micros("t") - bucket_start).cast("double") / half_life))
-        .unionByName(probes(F.col("created_at"), 2).withColumn("hb", hour_bucket("t")))
-        .unionByName(probes(F.col("created_at") - lookback, 0).withColumn("hb", hour_bucket("t")))
-    )
-    inside = Window.partitionBy("visitor_id", "triple", "hb").orderBy("t", "kind", "lead_id").rowsBetween(
-        Window.unboundedPreceding, Window.currentRow
     )
-    running = events.select(
-        "visitor_id",
-        "triple",
-        "hb",
-        "kind",
-        "lead_id",
-        F.sum("is_visit").over(inside).alias("n_in"),
-        F.sum("d").over(inside).alias("d_in"),
-    ).filter(F.col("kind") != 1)
-
-    totals = events.groupBy("visitor_id", "triple", "hb").agg(
-        F.sum("is_visit").alias("n"), F.sum("d").alias("d")
-    ).join(used.select("visitor_id", "triple", "ref"), ["visitor_id", "triple"])
-    to_ref = F.pow(F.lit(2.0), (bucket_start - F.col("ref")).cast("double") / half_life)
-    earlier = Window.partitionBy("visitor_id", "triple").orderBy("hb").rowsBetween(Window.unboundedPreceding, -1)
-    before = totals.select(
-        "visitor_id",
-        "triple",
-        "hb",
-        to_ref.alias("to_ref"),
-        F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("n_before"),
-        F.coalesce(F.sum(F.col("d") * to_ref).over(earlier), F.lit(0.0)).alias("d_before"),
-    )
-    count_at = F.col("n_before") + F.col("n_in")
-    decay_at = F.col("d_before") + F.col("d_in") * F.col("to_ref")
+    decay = F.pow(F.lit(2.0), (block * F.lit(span) - F.col("asking.at")) / F.lit(half_life))
 
-    def end_minus_start(value: Column) -> Column:
-        return F.sum(F.when(F.col("kind") == 2, value).otherwise(0)) - F.sum(
-            F.when(F.col("kind") == 0, value).otherwise(0)
-        )
+    def total(c: str) -> Column:
+        rest = F.when(F.col("up_to"), F.col(f"{c}_before")).otherwise(F.col(f"{c}_after"))
+        return F.coalesce(c, F.lit(0)) + F.coalesce(rest, F.lit(0))
 
-    counted = running.join(before, ["visitor_id", "triple", "hb"]).groupBy("lead_id", "triple").agg(
-        end_minus_start(count_at).alias("touches"),
-        end_minus_start(decay_at).alias("decayed_at_ref"),
+    return inside.join(around, [*keys, "hour"]).select(
+        "asking.*", *[total(c).alias(c) for c in sums], *[(total(c) * decay).alias(c) for c in decaying]
     )
-    from_ref = F.pow(F.lit(2.0), (F.col("ref") - epoch_micros("created_at")).cast("double") / half_life)
+
+
+def windowed_touch_counts(
+    sessions: DataFrame,
+    leads: DataFrame,
+    lookback_days: int = 30,
+    half_life_days: float = 7.0,
+    by: tuple[str, ...] = tuple(UTM),
+) -> DataFrame:
+    """Per lead and ``by``: the visitor's paid visits with created_at - lookback <= visit_date <= created_at.
+
+    The same touches as :func:`lead_touches`, summarised without pairing a
+    lead with each visit.  ``by`` is the UTM triple or a part of it; a visitor
+    with many leads and many triples has a row for each pair of them.  With an
+    empty ``by`` there is one row per lead.
+
+    Returns the lead's columns, ``by``, ``touches`` (> 0) and ``decayed``, the sum of
+    2 ** (-(created_at - visit_date) / half_life) over the same touches.
+    """
+    visits = paid_visits(sessions).withColumns({"touches": F.lit(1), "decayed": F.lit(1.0)})
+    asking = leads.filter(F.col("visitor_id").isNotNull() & F.col("created_at").isNotNull())
+    asking = asking.drop(*by).withColumn("at", epoch_micros("created_at"))
+    keys = ["visitor_id"]
+    if by:
+        keys.append("tags")
+        visits = visits.withColumn("tags", F.to_json(F.struct(*by)))
+        asking = asking.join(visits.select(*keys, *by).distinct(), "visitor_id")
+    found = window_sums(visits, asking, keys, ["touches"], ["decayed"], lookback_days, half_life_days)
+    per_lead = [c for c in asking.columns if c not in ("at", "tags")]
     return (
-        counted.filter(F.col("touches") > 0)
-        .join(
-            asked.select("lead_id", "triple", "ref", *UTM, *[c for c in lead_cols if c != "lead_id"]),
-            ["lead_id", "triple"],
-        )
-        .withColumn("decayed", F.col("decayed_at_ref") * from_ref)
-        .drop("triple", "ref", "decayed_at_ref")
+        found.groupBy(*per_lead)
+        .agg(F.sum("touches").alias("touches"), F.sum("decayed").alias("decayed"))
+        .filter(F.col("touches") > 0)
     )
 
 
-def credit_touches(touches: DataFrame, weight: Column) -> DataFrame:
-    """Sum each lead's unit, amount and purchase flag over UTM triples by weight share."""
-    per_triple = touches.groupBy("lead_id", *UTM).agg(
-        F.sum(weight).alias("w"),
-        F.first("amount_value").alias("amount_value"),
-        F.first("purchase_value").alias("purchase_value"),
-    )
-    share = F.col("w") / F.sum("w").over(Window.partitionBy("lead_id"))
-    credited = per_triple.withColumn("share", share)
-    return credited.groupBy(*UTM).agg(
-        F.sum("share").alias("credited_leads"),
-        F.sum(F.col("share") * F.col("amount_value")).alias("credited_revenue"),
-        F.sum(F.col("share") * F.col("purchase_value")).alias("credited_purchases"),
-    )
+def credit_touches(
+    sessions: DataFrame, counts: DataFrame, weight: str, lookback_days: int = 30, half_life_days: float = 7.0
+) -> DataFrame:
+    """Sum each lead's unit, amount and purchase flag over UTM triples by weight share.
+
+    ``counts`` has one row per lead, from :func:`windowed_touch_counts` with the same
+    lookback and half-life.  ``weight`` is ``touches`` for equal shares or ``decayed``
+    for shares that halve with every half-life.  A touch gets its share of every
+    lead up to ``lookback_days`` after it: the same sums as for a lead's touches, with
+    time running backwards.  So leads never meet the triples of their visitor.
+    """
+    checkpoint_dir(sessions.sparkSession)
+    parts = {"credited_leads": F.lit(1.0), "credited_revenue": F.col("amount_value"), "credited_purchases": F.col("purchase_value")}
+    shares = counts.select(
+        "visitor_id", (-epoch_micros("created_at")).alias("at"), *[(v / F.col(weight)).alias(c) for c, v in parts.items()]
+    ).checkpoint()
+    touches = paid_visits(sessions).withColumn("at", -F.col("at"))
+    kinds = ([], [*parts]) if weight == "decayed" else ([*parts], [])
+    credited = window_sums(shares, touches, ["visitor_id"], *kinds, lookback_days, half_life_days)
+    return credited.groupBy(*UTM).agg(*[F.sum(c).alias(c) for c in parts]).filter(F.col("credited_leads") > 0)
 
 
 def lead_values(leads: DataFrame, won: Callable[..., Column] = sale_or_won) -> DataFrame:

@@ -17,6 +17,7 @@ from adcredit.operators.sequences import collapsed_paths, journeys
 from adcredit.operators.state import latest_per_key
 from adcredit.plans import sqltext as S
 from adcredit.sources import read_leads, read_sessions
+from adcredit.sources.sinks import checkpoint_dir
 from adcredit.sources.tables import ORDER_COLUMNS
 
 LEAD_FIELDS = ["visitor_id", "lead_id", "created_at", "amount", "closing_reason", "status_id"]
@@ -29,26 +30,44 @@ def _current_leads_with_visitor(spark: SparkSession, tables_dir: str) -> DataFra
     return lead_values(latest_per_key(leads, "lead_id", ORDER_COLUMNS, LEAD_FIELDS))
 
 
+def _visits_and_leads(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
+    """Current leads with a visitor, and the paid visits of these visitors, who are numbered in both.
+
+    Credit is worked out in several shuffles by visitor; numbers make them much smaller than the long ids.
+    """
+    checkpoint_dir(spark)
+    leads = _current_leads_with_visitor(spark, tables_dir).drop(*ORDER_COLUMNS)
+    numbers = leads.select("visitor_id").distinct().withColumn("number", F.monotonically_increasing_id()).checkpoint()
+
+    def numbered(rows: DataFrame) -> DataFrame:
+        return rows.join(numbers, "visitor_id").drop("visitor_id").withColumnRenamed("number", "visitor_id").checkpoint()
+
+    visits = read_sessions(spark, tables_dir).where(is_paid() & F.col("visit_date").isNotNull())
+    return (
+        numbered(visits.select("visitor_id", "visit_date", "source", "medium", "campaign")),
+        numbered(leads.select("visitor_id", "lead_id", "created_at", "amount_value", "purchase_value")),
+    )
+
+
 def linear_touch_attribution(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each lead split equally over its visitor's paid visits in the 30 days before it.
 
-    Touches are counted per (lead, UTM triple) from running visit counts, so
-    no lead is paired with each of its visitor's visits.
+    Touches are counted per lead and credited per visit from running sums, so no lead
+    is paired with each of its visitor's visits or campaigns.
     """
-    counts = windowed_touch_counts(read_sessions(spark, tables_dir), _current_leads_with_visitor(spark, tables_dir))
-    return credit_touches(counts, F.col("touches").cast("double"))
+    visits, leads = _visits_and_leads(spark, tables_dir)
+    return credit_touches(visits, windowed_touch_counts(visits, leads, by=()), "touches")
 
 
 def time_decay_attribution(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each lead split over its paid touches in 30 days by a seven-day half-life weight.
 
-    The weights are summed per (lead, UTM triple) from running decayed sums,
-    so no lead is paired with each of its visitor's visits.
+    The weights are summed per lead and credited per visit from running decayed sums,
+    so no lead is paired with each of its visitor's visits or campaigns.
     """
-    counts = windowed_touch_counts(
-        read_sessions(spark, tables_dir), _current_leads_with_visitor(spark, tables_dir), half_life_days=7.0
-    )
-    return credit_touches(counts, F.col("decayed"))
+    visits, leads = _visits_and_leads(spark, tables_dir)
+    counts = windowed_touch_counts(visits, leads, half_life_days=7.0, by=())
+    return credit_touches(visits, counts, "decayed", half_life_days=7.0)
 
 
 def first_lead_times(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -225,6 +225,35 @@ def test_windowed_counts_equal_pairs_at_window_edges(spark):
     assert got[("L1", "ya", "cpc", "a")][0] == 3
 
 
+@pytest.mark.parametrize("weight", ["touches"])
+def test_leads_do_not_meet_the_campaigns_of_their_visitor(spark, weight):
+    """A made-up crawler with a lead and a new campaign every hour: rows stay as many as leads and visits."""
+    from adcredit.operators.multitouch import credit_touches, lead_values, windowed_touch_counts
+    from adcredit.sources.schemas import SESSIONS_SCHEMA
+
+    n, window = 1500, 720
+    times = [T0 + dt.timedelta(hours=i) for i in range(n)]
+    sessions = spark.createDataFrame([("v", t, "vk", "cpc", f"c{i}", None) for i, t in enumerate(times)], SESSIONS_SCHEMA)
+    leads = spark.createDataFrame(
+        [("v", f"L{i}", t, 10 if i < 100 else 0, None, 142 if i < 100 else 1) for i, t in enumerate(times)],
+        "visitor_id string, lead_id string, created_at timestamp_ntz, amount long, closing_reason string, status_id int",
+    )
+    counts = windowed_touch_counts(sessions, lead_values(leads), by=())
+    assert counts.count() == n
+
+    def share_of(age: int) -> float:
+        return 1.0 if weight == "touches" else 2.0 ** (-age / (7 * 24))
+
+    totals = [sum(share_of(age) for age in range(min(i, window) + 1)) for i in range(n)]
+    share = [[share_of(i - c) / totals[i] for i in range(c, min(n, c + window + 1))] for c in range(n)]
+    got = {int(r.utm_campaign[1:]): r for r in credit_touches(sessions, counts, weight).collect()}
+    assert len(got) == n
+    for c, r in got.items():
+        sold = sum(share[c][: max(0, 100 - c)])
+        assert (r.credited_leads, r.credited_revenue, r.credited_purchases) == pytest.approx((sum(share[c]), 10 * sold, sold), rel=1e-9)
+        assert c < 100 or r.credited_revenue == 0
+
+
 @pytest.mark.parametrize("job", [M.conversion_paths, spend_reconciliation])
 def test_visits_are_scanned_once(spark, sf001, job, capsys):
     job(spark, sf001).explain()
