@@ -225,7 +225,7 @@ def test_windowed_counts_equal_pairs_at_window_edges(spark):
     assert got[("L1", "ya", "cpc", "a")][0] == 3
 
 
-@pytest.mark.parametrize("weight", ["touches"])
+@pytest.mark.parametrize("weight", ["touches", "decayed"])
 def test_leads_do_not_meet_the_campaigns_of_their_visitor(spark, weight):
     """A made-up crawler with a lead and a new campaign every hour: rows stay as many as leads and visits."""
     from adcredit.operators.multitouch import credit_touches, lead_values, windowed_touch_counts
