@@ -13,6 +13,7 @@ from adcredit.operators.multitouch import (
     lead_values,
     windowed_touch_counts,
 )
+from adcredit.operators.prefilter import probably_among
 from adcredit.operators.sequences import collapsed_paths, journeys
 from adcredit.operators.state import latest_per_key
 from adcredit.plans import sqltext as S
@@ -34,6 +35,7 @@ def _visits_and_leads(spark: SparkSession, tables_dir: str) -> tuple[DataFrame,
     """Current leads with a visitor, and the paid visits of these visitors, who are numbered in both.
 
     Credit is worked out in several shuffles by visitor; numbers make them much smaller than the long ids.
+    Leads are numbered too.
     """
     checkpoint_dir(spark)
     leads = _current_leads_with_visitor(spark, tables_dir).drop(*ORDER_COLUMNS)
@@ -43,10 +45,9 @@ def _visits_and_leads(spark: SparkSession, tables_dir: str) -> tuple[DataFrame,
         return rows.join(numbers, "visitor_id").drop("visitor_id").withColumnRenamed("number", "visitor_id").checkpoint()
 
     visits = read_sessions(spark, tables_dir).where(is_paid() & F.col("visit_date").isNotNull())
-    return (
-        numbered(visits.select("visitor_id", "visit_date", "source", "medium", "campaign")),
-        numbered(leads.select("visitor_id", "lead_id", "created_at", "amount_value", "purchase_value")),
-    )
+    visits = probably_among(visits.select("visitor_id", "visit_date", "source", "medium", "campaign"), numbers)
+    lead_id = F.monotonically_increasing_id().alias("lead_id")
+    return numbered(visits), numbered(leads.select("visitor_id", lead_id, "created_at", "amount_value", "purchase_value"))
 
 
 def linear_touch_attribution(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from adcredit.operators.sequences import collapsed_paths, journeys
 from adcredit.plans import multitouch as M
 from adcredit.plans.economics import spend_reconciliation
+from adcredit.plans.sqltext import PAID_LIST
 from tests.conftest import duck_for
 
 T0 = dt.datetime(2025, 1, 1, 9, 50)
@@ -258,3 +259,32 @@ def test_leads_do_not_meet_the_campaigns_of_their_visitor(spark, weight):
 def test_visits_are_scanned_once(spark, sf001, job, capsys):
     job(spark, sf001).explain()
     assert len(re.findall(r"FileScan parquet \[[^]]*visit_date#", capsys.readouterr().out)) == 1
+
+
+def test_first_cut_keeps_all_visits_of_the_visitors_and_few_others(spark):
+    from adcredit.operators.prefilter import probably_among
+
+    # Made-up ids; every hundredth visitor has a lead.
+    visits = spark.range(20_000).selectExpr("concat('v', id % 10000) AS visitor_id", "id AS n").unionByName(
+        spark.sql("SELECT CAST(NULL AS STRING) AS visitor_id, -1L AS n")
+    )
+    authors = spark.range(0, 10_000, 100).selectExpr("concat('v', id) AS visitor_id").unionByName(
+        spark.sql("SELECT CAST(NULL AS STRING) AS visitor_id")
+    )
+    kept = [r.n for r in probably_among(visits, authors).collect()]
+    assert len(kept) == len(set(kept)) < 300
+    assert set(range(0, 20_000, 100)) <= set(kept)
+
+
+def test_only_visits_of_lead_authors_are_joined_for_credit(spark, sf001, monkeypatch):
+    """The join on visitor ids gets few of the visits of people who never left a lead."""
+    joined = []
+    cut = M.probably_among
+    monkeypatch.setattr(M, "probably_among", lambda *a: joined.append(cut(*a)) or joined[-1])
+    M.time_decay_attribution(spark, sf001)
+    authors, strangers = duck_for(sf001).execute(
+        f"""SELECT count(*) FILTER (known), count(*) FILTER (NOT known) FROM (
+              SELECT visitor_id IN (SELECT visitor_id FROM leads WHERE visitor_id IS NOT NULL) AS known
+              FROM sessions WHERE medium IN {PAID_LIST} AND visitor_id IS NOT NULL AND visit_date IS NOT NULL)"""
+    ).fetchone()
+    assert authors <= joined[0].count() < authors + strangers / 10
