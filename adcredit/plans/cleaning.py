@@ -101,7 +101,8 @@ def clean_campaign_performance(spark: SparkSession, tables_dir: str) -> DataFram
         "leads": read_leads(spark, tables_dir, stored_order=True),
         "lead_opens": read_lead_opens(spark, tables_dir),
     }
-    found = crawlers(raw["sessions"]).checkpoint()
+    # Read back from its files, the list has a known size: a short one is sent to the rows, which then stay where they are.
+    found = store(spark, crawlers(raw["sessions"]), f"set_aside/visitors/{scope}")
     kept = {}
     for name, rows in raw.items():
         store(spark, rows.join(found, "visitor_id", "left_semi").withColumn("reason", F.lit("crawler")), f"set_aside/{name}/{scope}")

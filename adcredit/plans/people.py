@@ -14,8 +14,8 @@ from adcredit.sources import read_lead_opens, read_leads, read_sessions
 from adcredit.sources.sinks import checkpoint_dir, store
 
 
-def people(visitors: DataFrame, lead_visitors: DataFrame) -> DataFrame:
-    """``(visitor_id, person_id, person_visitors)`` for every distinct non-NULL id of ``visitors``.
+def persons(visitors: DataFrame, lead_visitors: DataFrame) -> DataFrame:
+    """``(visitor_id, person_id)`` for every distinct non-NULL id of ``visitors``.
 
     ``lead_visitors`` holds (lead_id, visitor_id) rows; ids seen with one lead
     are one person, also through other ids.  Each id is linked to the smallest
@@ -27,19 +27,24 @@ def people(visitors: DataFrame, lead_visitors: DataFrame) -> DataFrame:
     smallest = seen.groupBy("lead_id").agg(F.min("visitor_id").alias("first_id"))
     groups = connected_components(seen.join(smallest, "lead_id"), "visitor_id", "first_id")
     ids = visitors.select("visitor_id").where(F.col("visitor_id").isNotNull()).distinct()
-    persons = (
+    return (
         ids.join(groups, ids["visitor_id"] == groups["node"], "left")
         .select("visitor_id", F.coalesce("component", "visitor_id").alias("person_id"))
         .checkpoint()
     )
-    sizes = persons.groupBy("person_id").agg(F.count(F.lit(1)).alias("person_visitors"))
-    return persons.join(sizes, "person_id").select("visitor_id", "person_id", "person_visitors")
+
+
+def people(visitors: DataFrame, lead_visitors: DataFrame) -> DataFrame:
+    """The :func:`persons`, with ``person_visitors``, the number of their ids."""
+    found = persons(visitors, lead_visitors)
+    sizes = found.groupBy("person_id").agg(F.count(F.lit(1)).alias("person_visitors"))
+    return found.join(sizes, "person_id").select("visitor_id", "person_id", "person_visitors")
 
 
 def people_of(sessions: DataFrame, leads: DataFrame, lead_opens: DataFrame) -> tuple[DataFrame, DataFrame]:
     """``(visitor_id, person_id)`` of every visitor, and ``(lead_id, person_id)`` of every lead that anyone was seen with."""
     on_leads = leads.select("lead_id", "visitor_id").unionByName(lead_opens.select("lead_id", "visitor_id"))
-    visitors = people(sessions.select("visitor_id").unionByName(on_leads.select("visitor_id")), on_leads).drop("person_visitors")
+    visitors = persons(sessions.select("visitor_id").unionByName(on_leads.select("visitor_id")), on_leads)
     # All visitors of a lead are one person, so any of them tells who it is.
     one_visitor = on_leads.dropna().groupBy("lead_id").agg(F.min("visitor_id").alias("visitor_id"))
     return visitors, one_visitor.join(visitors, "visitor_id").select("lead_id", "person_id")

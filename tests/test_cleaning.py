@@ -5,7 +5,10 @@ from __future__ import annotations
 import pytest
 
 from adcredit.plans import cleaning, people
+from adcredit.plans.leads import source_scope
 from adcredit.plans.sqltext import ALL_SPEND, PAID_LIST, SALE_OR_WON
+from adcredit.sources import read_lead_opens, read_leads, read_sessions
+from adcredit.sources.sinks import output_path
 from tests.conftest import assert_same_rows, check_against_sql, duck_for
 
 
@@ -100,3 +103,20 @@ def test_clean_campaign_performance(spark, data_root, which):
         """
     )
     assert_same_rows(cleaning.clean_campaign_performance(spark, tables).collect(), expected.fetchall())
+
+
+def test_persons_are_not_joined_with_their_sizes_in_reports(spark, data_root):
+    """Reports don't use the number of a person's ids; the join for it shuffled every visitor twice."""
+    tables = str(data_root / "sf0.001")
+    visitors, _ = people.people_of(read_sessions(spark, tables), read_leads(spark, tables), read_lead_opens(spark, tables))
+    assert visitors.columns == ["visitor_id", "person_id"]
+    assert "Join" not in visitors._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_crawlers_are_stored_so_that_their_number_is_known(spark, data_root):
+    tables = str(data_root / "sf0.01")
+    cleaning.clean_campaign_performance(spark, tables)
+    stored = spark.read.parquet(output_path(spark, f"set_aside/visitors/src={source_scope(tables)}"))
+    bad = duck_for(tables).execute(f"SELECT DISTINCT visitor_id FROM sessions WHERE {BAD}").fetchall()
+    assert len(bad) > 0
+    assert_same_rows(stored.collect(), bad)
