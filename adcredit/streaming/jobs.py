@@ -21,7 +21,7 @@ from adcredit.plans.leads import LEAD_FIELDS, source_scope
 from adcredit.plans.multitouch import VISIT_JOURNEYS_SQL
 from adcredit.sources.sinks import output_path, stream_checkpoint
 from adcredit.sources.tables import ORDER_COLUMNS
-from adcredit.streaming.sources import run_to_end, stream_ads, stream_leads, stream_sessions
+from adcredit.streaming.sources import run_to_end, state_on_disk, stream_ads, stream_leads, stream_sessions
 
 UTM = ["utm_source", "utm_medium", "utm_campaign"]
 
@@ -156,6 +156,9 @@ def stream_visit_journeys(spark: SparkSession, tables_dir: str, max_files_per_tr
     A journey ends with 30 minutes without a visit.  Visits arrive up to seven days
     late and may join two journeys, so a journey is final, and leaves the stream's
     state, seven days after it ended.  Until then it isn't reported.
+
+    All journeys of a batch pass through the state, so it is kept on disk.  A
+    crawler's visits are merged into journeys before they meet in one task.
     """
     out, cp = _places(spark, "stream_visit_journeys", tables_dir)
     visits = stream_sessions(spark, tables_dir, max_files_per_trigger=max_files_per_trigger).dropna(subset=["visitor_id", "visit_date"])
@@ -173,9 +176,8 @@ def stream_visit_journeys(spark: SparkSession, tables_dir: str, max_files_per_tr
         )
         .select(*JOURNEY_COLUMNS[:4], F.col("first.source").alias("first_source"), F.col("first.medium").alias("first_medium"), "paid_visits")
     )
-    query = (
-        finished.writeStream.format("parquet").option("checkpointLocation", cp).trigger(availableNow=True).start(out)
-    )
+    with state_on_disk(spark):
+        query = finished.writeStream.format("parquet").option("checkpointLocation", cp).trigger(availableNow=True).start(out)
     run_to_end(query)
     return spark.read.schema(finished.schema).parquet(out)
 

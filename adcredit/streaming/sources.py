@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -61,6 +64,35 @@ def stream_ads(spark: SparkSession, tables_dir: str, **kw) -> DataFrame:
     return parts[0].unionByName(parts[1])
 
 
+# For streams whose state has about as many rows as their input.
+_LARGE_STATE = {
+    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.boundedMemoryUsage": "true",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+    "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
+}
+
+
+@contextmanager
+def state_on_disk(spark: SparkSession) -> Iterator[None]:
+    """Streams started inside keep their state in RocksDB; the default store holds every row in memory.
+
+    A stream copies the settings when it starts, so the session gets its own back.
+    """
+    before = {name: spark.conf.get(name, None) for name in _LARGE_STATE}
+    try:
+        for name, value in _LARGE_STATE.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
+
+
 def run_to_end(query: StreamingQuery) -> None:
     """Wait for an available-now query to finish and surface its failure, if any."""
     query.awaitTermination()

@@ -147,3 +147,13 @@ def test_a_new_checkpoint_folder_does_not_restart_a_stream(spark, data_root, scr
     total = jobs.stream_spend_totals(spark, str(root)).agg(F.sum("daily_spent")).first()[0]
     batch = sum(df.agg(F.sum("daily_spent")).first()[0] for df in read_ads(spark, source).values())
     assert total == batch
+
+
+def test_journey_state_is_on_disk_and_settings_are_given_back(spark, data_root):
+    """Every journey passes through the stream's state, which must not have to fit in memory."""
+    tables_dir = str(data_root / "sf0.001")
+    before = dict(spark.conf.getAll)
+    jobs.stream_visit_journeys(spark, tables_dir)
+    assert dict(spark.conf.getAll) == before
+    _, progress = jobs._places(spark, "stream_visit_journeys", tables_dir)
+    assert "RocksDBStateStoreProvider" in spark.read.text(f"{progress}/offsets/0").agg(F.array_join(F.collect_list("value"), "")).first()[0]
