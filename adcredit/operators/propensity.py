@@ -31,6 +31,7 @@ from pyspark.sql import functions as F
 
 from adcredit.functions.dates import calendar_date, epoch_micros
 from adcredit.functions.rules import ORGANIC_MEDIUM, is_paid
+from adcredit.operators.prefilter import probably_among
 from adcredit.operators.sequences import hour_bucket
 
 HASH_SLOTS = 256
@@ -130,7 +131,8 @@ def lead_history_features(sessions: DataFrame, leads: DataFrame) -> tuple[DataFr
     visit counts when its visit_date is at or before created_at.  Leads
     without a visitor, a creation time or earlier visits get zero counts.
     """
-    visit_events = sessions.filter(F.col("visitor_id").isNotNull() & F.col("visit_date").isNotNull()).select(
+    # Most visitors leave no lead; their visits needn't be put in order.
+    visit_events = probably_among(sessions.filter(F.col("visit_date").isNotNull()), leads).select(
         "visitor_id",
         F.col("visit_date").alias("t"),
         F.lit(0).alias("kind"),

@@ -9,7 +9,10 @@ calibrated in the large: their mean is the label rate.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
+from datetime import date
+from multiprocessing.pool import ThreadPool
+
+from pyspark import StorageLevel, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -26,6 +29,7 @@ from adcredit.sources import read_leads, read_sessions
 from adcredit.sources.sinks import output_path, store, write_table
 
 LABEL = "label"
+WEEKS_AT_ONCE = 4
 
 
 def _train_and_score(
@@ -79,11 +83,18 @@ def lead_scoring_backtest(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
     try:
         weeks = [r.week for r in data.select("week").distinct().orderBy("week").collect() if r.week]
-        scored = data.select("lead_id", F.lit(None).cast("double").alias("probability")).limit(0)
-        for week in weeks[1:]:
+
+        def score_week(week: date) -> DataFrame:
             model = fit_propensity(data.where(F.col("week") < week), numeric, categorical, LABEL, f"{folder}/models/{week}")
             scores = score(model, data.where(F.col("week") == week), "lead_id", "probability")
-            scored = scored.unionByName(write_table(scores, f"{folder}/scores/{week}"))
+            return write_table(scores, f"{folder}/scores/{week}")
+
+        # Learning is hundreds of short jobs in a row; several weeks at once fill the time between them.
+        with ThreadPool(WEEKS_AT_ONCE) as pool:
+            scores = pool.map(inheritable_thread_target(spark)(score_week), weeks[1:])
+        scored = data.select("lead_id", F.lit(None).cast("double").alias("probability")).limit(0)
+        for week_scores in scores:
+            scored = scored.unionByName(week_scores)
         return ranking_quality(data.where("week IS NOT NULL").join(scored, "lead_id", "left"), "week", LABEL, "probability")
     finally:
         data.unpersist()

@@ -137,3 +137,22 @@ def test_backtest_learns_from_earlier_weeks_only(spark, sf001):
             assert r.auc is None
         assert r.brier_score == pytest.approx(((scores.probability - scores.label) ** 2).mean())
         assert r.brier_score >= (r.mean_probability - r.purchase_rate) ** 2 - 1e-12
+
+
+def test_only_visits_of_lead_authors_are_put_in_order(spark, monkeypatch):
+    """Lead histories sort few of the visits of people who never left a lead."""
+    from adcredit.operators import propensity
+
+    kept = []
+    cut = propensity.probably_among
+    monkeypatch.setattr(propensity, "probably_among", lambda *a: kept.append(cut(*a)) or kept[-1])
+    # Made-up visits: ten visitors in a thousand leave a lead.
+    visits = spark.range(5000).selectExpr(
+        "concat('v', id % 1000) AS visitor_id", "TIMESTAMP_NTZ'2024-03-01 10:00:00' AS visit_date", "'vk' AS source", "'cpc' AS medium"
+    )
+    leads = spark.range(10).selectExpr(
+        "concat('v', id) AS visitor_id", "concat('L', id) AS lead_id", "TIMESTAMP_NTZ'2024-03-02 10:00:00' AS created_at"
+    )
+    features, _, _ = propensity.lead_history_features(visits, leads)
+    assert [round(r.log_visits, 6) for r in features.collect()] == [round(math.log1p(5), 6)] * 10
+    assert 50 <= kept[0].count() < 500
