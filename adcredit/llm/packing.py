@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adcredit.llm import documents
-from adcredit.llm.token_ids import encoder, read_tokenizer
+from adcredit.llm.token_ids import encoder, read_tokenizer, text_batches
 
 WINDOW_TOKENS = 1024
 END_ID = 0
@@ -33,8 +33,6 @@ POOL_WINDOWS = 96
 PIECES_PER_WINDOW = 8
 SPARE_TOKENS = 6
 
-_TEXT_BATCH = 256
-
 _SCHEMA = pa.schema(
     [
         ("doc_id", pa.int64()),
@@ -194,12 +192,11 @@ def pack_documents(
         encode = encoder(tokenizer_json).encode
         packer = _Packer(window_tokens, TaskContext.get().partitionId() << 40)
         end = np.array([end_id], "<u4").tobytes()
-        for batch in batches:
-            for at in range(0, batch.num_rows, _TEXT_BATCH):
-                ids, texts = (column.to_pylist() for column in batch.slice(at, _TEXT_BATCH).columns)
-                for doc, tokens in zip(ids, encode(texts)):
-                    packer.add(doc, tokens + end)
-                yield packer.take()
+        for batch in text_batches(batches):
+            ids, texts = (column.to_pylist() for column in batch.columns)
+            for doc, tokens in zip(ids, encode(texts)):
+                packer.add(doc, tokens + end)
+            yield packer.take()
         packer.flush()
         yield packer.take()
 

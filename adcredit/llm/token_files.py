@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from adcredit.llm import documents
-from adcredit.llm.token_ids import encoder, read_tokenizer
+from adcredit.llm.token_ids import encoder, read_tokenizer, text_batches
 from adcredit.sources.sinks import output_path
 
 END_ID = 1
@@ -26,8 +26,6 @@ ROW_GROUP_BYTES = 32 << 20
 PAGE_BYTES = 256 << 10
 PAGE_ROWS = 2000
 
-_TEXT_BATCH = 256
-
 
 def write_token_files(
     docs: DataFrame,
@@ -49,14 +47,12 @@ def write_token_files(
     def tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode = encoder(tokenizer_json, drops_white_space).encode
         end = np.array([end_id], "<u4").tobytes()
-        for batch in batches:
-            for at in range(0, batch.num_rows, _TEXT_BATCH):
-                part = batch.slice(at, _TEXT_BATCH)
-                encoded = [ids + end for ids in encode(part.column(1).to_pylist())]
-                counts = np.array([len(ids) // 4 for ids in encoded], np.int32)
-                offsets = np.concatenate([[0], counts.cumsum()]).astype(np.int32)
-                lists = pa.ListArray.from_arrays(offsets, np.frombuffer(b"".join(encoded), np.int32))
-                yield pa.RecordBatch.from_arrays([part.column(0), pa.array(counts), lists], schema=row)
+        for part in text_batches(batches):
+            encoded = [ids + end for ids in encode(part.column(1).to_pylist())]
+            counts = np.array([len(ids) // 4 for ids in encoded], np.int32)
+            offsets = np.concatenate([[0], counts.cumsum()]).astype(np.int32)
+            lists = pa.ListArray.from_arrays(offsets, np.frombuffer(b"".join(encoded), np.int32))
+            yield pa.RecordBatch.from_arrays([part.column(0), pa.array(counts), lists], schema=row)
 
     (
         docs.select(F.col(id_col).cast("long").alias("doc_id"), text_col)

@@ -2,30 +2,34 @@
 
 Tokenizers that never join characters across the start of white space give a text
 the ids of its words one after another.  So each distinct word (with the white
-space before it) is encoded once and then looked up.  Most new words are letters
-with signs behind them, which tokenizers take apart before anything else.  Such
-letters go straight to the tokenizer's model, and only once for all their signs.
+space before it) is encoded once and then looked up, for many texts at a time in
+Arrow columns.  Most new words are letters with signs behind them, which tokenizers
+take apart before anything else.  Such letters and signs go straight to the
+tokenizer's model, all new ones in a few calls.
 """
 
 from __future__ import annotations
 
-import re
-import struct
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
 from functools import lru_cache
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import Split
 
-# White space as tokenizers see it: Python's, without the separators 1C to 1F.
-WORDS = re.compile(r"[^\S\x1c-\x1f]*[\S\x1c-\x1f]+|[^\S\x1c-\x1f]+")
-_SEPARATORS = "\x1c\x1d\x1e\x1f"
+_WHITE = np.isin(np.arange(256), list(b" \t\n\v\f\r"))
+# Other white space as the last bytes of a number; no word is ended behind it.
+_RARE_WHITE = [int.from_bytes(chr(c).encode()) for c in (0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000)]
 
 # Latin and Cyrillic letters, whose kind and case are the same in every version of Unicode, and signs behind them.
-_PLAIN = re.compile(r"(\n?)( ?[a-zA-ZÀ-ÖØ-öø-\u024f\u0400-\u0481\u048a-\u052f]+)([!-&(-/:-@[-`{-~]*)")
+_PLAIN = r"^(?P<line>\n?)(?P<letters> ?[a-zA-ZÀ-ÖØ-öø-\x{24f}\x{400}-\x{481}\x{48a}-\x{52f}]+)(?P<signs>[!-&(-/:-@\[-`{-~]*)$"
 
-# Words not seen for so many characters of new ones are forgotten, which bounds a worker's memory.
-_MOST_CHARS = 4_000_000
+# Beyond so many characters of known words and their ids, in bytes, the less used are forgotten, which bounds a worker's memory.
+_MOST_CHARS = 16_000_000
+_BATCH_BYTES = 4_000_000
+_WORDS_PER_CALL = 16_384
 
 
 def _byte_letters() -> dict[int, str]:
@@ -35,6 +39,33 @@ def _byte_letters() -> dict[int, str]:
     return {byte: chr(byte if byte in printable else next(others)) for byte in range(256)}
 
 
+def _binary(offsets: np.ndarray, data: pa.Buffer | bytes) -> pa.LargeBinaryArray:
+    """The parts of ``data`` between neighbouring offsets."""
+    return pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(offsets) - 1, [None, pa.py_buffer(offsets.astype(np.int64)), pa.py_buffer(data)])
+
+
+def _offsets(column: pa.LargeBinaryArray) -> np.ndarray:
+    return np.frombuffer(column.buffers()[1], np.int64)[column.offset : column.offset + len(column) + 1]
+
+
+def _words(texts: pa.LargeBinaryArray) -> tuple[pa.LargeBinaryArray, np.ndarray]:
+    """Words of all texts, each with the white space before it, and where among them each text begins and the last ends."""
+    borders, raw = _offsets(texts), texts.buffers()[2]
+    if borders[0] == borders[-1]:
+        return _binary(np.zeros(1), b""), np.zeros(len(borders), np.int64)
+    data = np.frombuffer(raw, np.uint8)[: borders[-1]]
+    begins = _WHITE[data]
+    begins[1:] &= ~begins[:-1]
+    # The first bytes have too few before them to look back at; words may be longer than they need to be.
+    begins[:3] = False
+    behind = np.flatnonzero(begins[3:] & (data[2:-1] > 127)) + 3
+    last = data[behind - 3].astype(np.int64) << 16 | data[behind - 2].astype(np.int64) << 8 | data[behind - 1]
+    begins[behind[np.isin(last, _RARE_WHITE) | np.isin(last & 0xFFFF, _RARE_WHITE)]] = False
+    begins[borders[:-1][borders[:-1] < borders[-1]]] = True
+    starts = np.append(np.flatnonzero(begins), borders[-1])
+    return _binary(starts, raw), np.searchsorted(starts, borders)
+
+
 class TextEncoder:
     """Encodes texts with the byte-level BPE tokenizer given as JSON, without adding special tokens.
 
@@ -48,72 +79,92 @@ class TextEncoder:
         special = [(i, t.content) for i, t in self._tokenizer.get_added_tokens_decoder().items() if t.special and not t.normalized]
         self._border_id, self._border = special[0] if special else (None, None)
         self._letters = _byte_letters()
-        # Words and their parts, and those known before: a word moves on when it is met again.
-        self._known: dict[str, bytes] = {}
-        self._parts: dict[str, bytes] = {"": b""}
-        self._known_before: dict[str, bytes] = {}
-        self._chars = 0
+        # The model alone, for parts of words with a zero byte between them.
+        self._model = Tokenizer(self._tokenizer.model)
+        self._model.pre_tokenizer = Split(self._letters[0], "isolated")
+        (self._zero_id,) = self._model.encode(self._letters[0], add_special_tokens=False).ids
+        self._known = self._ids = _binary(np.zeros(1), b"")
+        self._uses, self._chars = np.zeros(0, np.int64), 0
 
     def encode(self, texts: Iterable[str | None]) -> list[bytes]:
         """Per text its ids as little-endian unsigned 32-bit integers; NULL counts as empty."""
-        texts = [self._words(t or "") for t in texts]
         if self._chars > _MOST_CHARS:
-            self._known_before, self._known, self._parts, self._chars = self._known, {}, {"": b""}, 0
-        new = []
-        for word in set().union(*texts).difference(self._known):
-            ids = self._known_before.get(word)
-            if ids is None:
-                new.append(word)
-            else:
-                self._known[word] = ids
-        self._learn(new)
-        return [b"".join(map(self._known.__getitem__, words)) for words in texts]
-
-    def _words(self, text: str) -> list[str]:
-        if self._drops_white_space and not any(c in text for c in _SEPARATORS):
-            return text.split()
-        return WORDS.findall(text)
-
-    def _learn(self, words: list[str]) -> None:
-        self._chars += sum(map(len, words))
-        forms, odd = words, []
+            self._forget()
+        words, borders = _words(pa.array([t or "" for t in texts], pa.large_string()).cast(pa.large_binary()))
+        known = len(self._known)
+        # Known words come first and so keep their places; new ones get the next.
+        found = pa.concat_arrays([self._known, words]).dictionary_encode()
+        places = found.indices[known:]
+        self._known = found.dictionary
+        self._ids = pa.concat_arrays([self._ids, self._learn(self._known[known:])])
+        self._uses = np.append(self._uses, np.zeros(len(self._known) - known, np.int64)) + np.bincount(places, minlength=len(self._known))
+        ids = self._ids.take(places)
+        encoded = _binary(_offsets(ids)[borders], ids.buffers()[2] or b"").to_pylist()
+        self._chars = self._known.nbytes + self._ids.nbytes
+        return encoded
+
+    def _forget(self) -> None:
+        """Keeps the words used most, half of them by size; older uses count less and less."""
+        order = np.argsort(-self._uses, kind="stable")
+        sizes = 16 + np.diff(_offsets(self._known)) + np.diff(_offsets(self._ids))
+        kept = np.sort(order[np.cumsum(sizes[order]) <= min(sizes.sum(), _MOST_CHARS) // 2])
+        self._known, self._ids, self._uses = self._known.take(pa.array(kept)), self._ids.take(pa.array(kept)), self._uses[kept] // 2
+
+    def _learn(self, words: pa.LargeBinaryArray) -> pa.LargeBinaryArray:
+        """Ids of each word."""
+        words = words.cast(pa.large_string())
+        forms = words
         if self._tokenizer.normalizer:
-            forms = self._tokenizer.normalizer.normalize_str(" ".join(words)).split(" ")
-            if len(forms) != len(words):
-                forms = [self._tokenizer.normalizer.normalize_str(word) for word in words]
-        for word, form in zip(words, forms):
-            plain = _PLAIN.fullmatch(form)
-            if plain:
-                self._known[word] = b"".join([self._parts.get(part) or self._part(part) for part in plain.groups()])
-            else:
-                odd.append(word)
-        self._learn_odd(odd)
-
-    def _part(self, part: str) -> bytes:
-        """Ids of what the tokenizer's model sees as one word."""
-        if part:
-            ids = [token.id for token in self._tokenizer.model.tokenize(part.encode().decode("latin-1").translate(self._letters))]
-            self._parts[part] = struct.pack(f"<{len(ids)}I", *ids)
-        return self._parts[part]
-
-    def _learn_odd(self, words: list[str]) -> None:
-        if self._border:
-            # One call for all, with a special token between the words.
-            odd = [w for w in words if self._border in w]
-            words = [w for w in words if self._border not in w] if odd else words
-            ids = _array(self._tokenizer.encode_batch_fast([self._border.join(words)], add_special_tokens=False)[0].ids)
-            ends = (np.flatnonzero(ids == self._border_id) * 4).tolist()
-            raw, start = ids.tobytes(), 0
-            for word, end in zip(words, [*ends, len(raw)]):
-                self._known[word] = raw[start:end]
-                start = end + 4
-            words = odd
-        for word, encoded in zip(words, self._tokenizer.encode_batch_fast(words, add_special_tokens=False)):
-            self._known[word] = _array(encoded.ids).tobytes()
-
-
-def _array(ids: list[int]) -> np.ndarray:
-    return np.array(ids, "<u4")
+            normal = self._tokenizer.normalizer.normalize_str("\0".join(words.to_pylist())).split("\0")
+            if len(normal) != len(words):
+                normal = [self._tokenizer.normalizer.normalize_str(word) for word in words.to_pylist()]
+            forms = pa.array(normal, pa.large_string())
+        if self._drops_white_space:
+            forms = pc.ascii_trim_whitespace(forms)
+        parts = pc.extract_regex(forms, _PLAIN)
+        plain = parts.is_valid()
+        fields = parts.filter(plain).flatten()
+        different = pa.concat_arrays(fields).dictionary_encode()
+        ids = self._part_ids(different.dictionary.to_pylist()).take(different.indices)
+        n = len(fields[0])
+        ids = pc.binary_join_element_wise(ids[:n], ids[n : 2 * n], ids[2 * n :], pa.scalar(b"", pa.large_binary()))
+        odd = self._odd_ids(words.filter(pc.invert(plain)).to_pylist())
+        order = np.argsort(~plain.to_numpy(zero_copy_only=False), kind="stable")
+        return pa.concat_arrays([ids, odd]).take(pa.array(np.argsort(order)))
+
+    def _part_ids(self, parts: list[str]) -> pa.LargeBinaryArray:
+        """Ids of what the tokenizer's model sees as one word each."""
+        letters = "\0".join(parts).encode().decode("latin-1").translate(self._letters).split(self._letters[0]) if parts else []
+        return _between(self._model, self._letters[0], self._zero_id, letters)
+
+    def _odd_ids(self, words: list[str]) -> pa.LargeBinaryArray:
+        if self._border and not any(self._border in word for word in words):
+            return _between(self._tokenizer, self._border, self._border_id, words)
+        encoded = [np.array(e.ids, "<u4").tobytes() for e in self._tokenizer.encode_batch_fast(words, add_special_tokens=False)]
+        return pa.array(encoded, pa.large_binary())
+
+
+def _between(tokenizer: Tokenizer, border: str, border_id: int, words: list[str]) -> pa.LargeBinaryArray:
+    """Ids of each word, many in one call with a token between them that none of them holds."""
+    found = [_binary(np.zeros(1), b"")]
+    for at in range(0, len(words), _WORDS_PER_CALL):
+        joined = border.join(words[at : at + _WORDS_PER_CALL])
+        ids = np.array(tokenizer.encode_batch_fast([joined], add_special_tokens=False)[0].ids, "<u4")
+        is_border = ids == border_id
+        ends = np.flatnonzero(is_border)
+        offsets = np.concatenate([[0], ends - np.arange(len(ends)), [len(ids) - len(ends)]])
+        found.append(_binary(4 * offsets, ids[~is_border].tobytes()))
+    return pa.concat_arrays(found)
+
+
+def text_batches(batches: Iterable[pa.RecordBatch], column: int = 1) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches whose texts have few megabytes together, or a single row with a longer text."""
+    for batch in batches:
+        sizes = pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False).astype(np.int64)
+        number = np.cumsum(sizes) // _BATCH_BYTES
+        cuts = [0, *(np.flatnonzero(np.diff(number)) + 1).tolist(), batch.num_rows]
+        for start, end in zip(cuts, cuts[1:]):
+            yield batch.slice(start, end - start)
 
 
 @lru_cache(maxsize=2)
