@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
+from string import ascii_letters, punctuation
 
 import numpy as np
 import pyarrow as pa
@@ -19,7 +20,11 @@ import pyarrow.compute as pc
 from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import Split
 
-_WHITE = np.isin(np.arange(256), list(b" \t\n\v\f\r"))
+# ASCII by kind.  An apostrophe may belong to the letters around it, other signs end them.
+_WHITE, _LETTERS, _SIGNS = (
+    np.isin(np.arange(256), list(chars))
+    for chars in (b" \t\n\v\f\r", ascii_letters.encode(), punctuation.replace("'", "").encode())
+)
 # Other white space as the last bytes of a number; no word is ended behind it.
 _RARE_WHITE = [int.from_bytes(chr(c).encode()) for c in (0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000)]
 
@@ -48,8 +53,12 @@ def _offsets(column: pa.LargeBinaryArray) -> np.ndarray:
     return np.frombuffer(column.buffers()[1], np.int64)[column.offset : column.offset + len(column) + 1]
 
 
-def _words(texts: pa.LargeBinaryArray) -> tuple[pa.LargeBinaryArray, np.ndarray]:
-    """Words of all texts, each with the white space before it, and where among them each text begins and the last ends."""
+def _words(texts: pa.LargeBinaryArray, added: list[bytes]) -> tuple[pa.LargeBinaryArray, np.ndarray]:
+    """Words of all texts, each with the white space before it, and where among them each text begins and the last ends.
+
+    Signs behind ASCII letters are words of their own, unless a text holds one of
+    the ``added`` tokens, which could be cut.
+    """
     borders, raw = _offsets(texts), texts.buffers()[2]
     if borders[0] == borders[-1]:
         return _binary(np.zeros(1), b""), np.zeros(len(borders), np.int64)
@@ -61,6 +70,9 @@ def _words(texts: pa.LargeBinaryArray) -> tuple[pa.LargeBinaryArray, np.ndarray]
     behind = np.flatnonzero(begins[3:] & (data[2:-1] > 127)) + 3
     last = data[behind - 3].astype(np.int64) << 16 | data[behind - 2].astype(np.int64) << 8 | data[behind - 1]
     begins[behind[np.isin(last, _RARE_WHITE) | np.isin(last & 0xFFFF, _RARE_WHITE)]] = False
+    whole = data.tobytes()
+    if not any(token in whole for token in added):
+        begins[1:] |= _SIGNS[data[1:]] & _LETTERS[data[:-1]]
     begins[borders[:-1][borders[:-1] < borders[-1]]] = True
     starts = np.append(np.flatnonzero(begins), borders[-1])
     return _binary(starts, raw), np.searchsorted(starts, borders)
@@ -77,6 +89,7 @@ class TextEncoder:
         self._tokenizer = Tokenizer.from_str(tokenizer_json)
         self._drops_white_space = drops_white_space
         special = [(i, t.content) for i, t in self._tokenizer.get_added_tokens_decoder().items() if t.special and not t.normalized]
+        self._added = [t.content.encode() for t in self._tokenizer.get_added_tokens_decoder().values()]
         self._border_id, self._border = special[0] if special else (None, None)
         self._letters = _byte_letters()
         # The model alone, for parts of words with a zero byte between them.
@@ -90,7 +103,7 @@ class TextEncoder:
         """Per text its ids as little-endian unsigned 32-bit integers; NULL counts as empty."""
         if self._chars > _MOST_CHARS:
             self._forget()
-        words, borders = _words(pa.array([t or "" for t in texts], pa.large_string()).cast(pa.large_binary()))
+        words, borders = _words(pa.array([t or "" for t in texts], pa.large_string()).cast(pa.large_binary()), self._added)
         known = len(self._known)
         # Known words come first and so keep their places; new ones get the next.
         found = pa.concat_arrays([self._known, words]).dictionary_encode()
