incremental_daily_campaign_refresh: read each increment's rows once

Symptom: Every increment scanned its visits up to six times, because several steps each worked out the newest paid visits again.
Evidence: 380,000 visits in four increments made 10,204,454 rows read and 89 MB shuffled.
Fix: The newest paid visits and the replaced attribution rows are stored with the increment and read back by later steps; the buckets in play are a plain partition filter.
Effect: at 1 GB of input CPU 1699 -> 1155 s, shuffle 8.22 -> 5.12 GB, spill 0.00 -> 0.00 GB, read 18.44 -> 7.37 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 424 -> 201 MB; at 6 GB of input CPU 6178 -> 3387 s, shuffle 48.61 -> 30.15 GB, spill 0.00 -> 0.00 GB, read 109.94 -> 43.61 GB, longest task 7 -> 7 s, peak JVM execution memory of a task 512 -> 310 MB; with hot keys, at 1 GB of input CPU 2024 -> 1200 s, shuffle 7.50 -> 4.72 GB, spill 0.00 -> 0.00 GB, read 16.22 -> 6.74 GB, longest task 9 -> 8 s, peak JVM execution memory of a task 412 -> 201 MB.

@@ -14,6 +14,9 @@ State kept under ``store`` (all Parquet):
 * ``visitors/inc=N/bucket=B`` - the current row of every visitor after
   increment N, written every few increments; older touches are not read again.
 * ``leads/inc=N/bucket=B`` - the lead rows of increment N (non-NULL visitor).
+* ``clicks/inc=N`` and ``replaced/inc=N`` - each visitor's newest paid visit
+  in increment N, and the attribution rows that increment N takes the place of.
+  Several steps of the increment read them; later increments don't.
 * ``daily/inc=N`` - the days that increment N changed, whole, kept as additive
   counters (visit rows, visitors, leads, purchases, revenue and its count of
   known amounts, spend and its number of lines), so that a delta can be
@@ -155,14 +158,12 @@ def _newest(log: DataFrame) -> DataFrame:
     return latest.select("visitor_id", *[F.col("t")[c].alias(c) for c in rest])
 
 
-def _latest_touches(log: DataFrame | None, visitors: DataFrame) -> DataFrame | None:
-    """Current attribution rows of ``visitors``."""
+def _latest_touches(log: DataFrame | None, visitors: DataFrame, buckets: list[int]) -> DataFrame | None:
+    """Current attribution rows of ``visitors``, who are all in ``buckets``."""
     if log is None:
         return None
-    ids = visitors.select("visitor_id", "bucket").distinct()
-    theirs = log.join(F.broadcast(ids.select("bucket").distinct()), "bucket", "left_semi")
-    wanted = ids.select("visitor_id")
-    return _newest(theirs.join(wanted, _same_visitor(theirs, wanted), "left_semi"))
+    theirs = log.where(F.col("bucket").isin(buckets))
+    return _newest(theirs.join(visitors, _same_visitor(theirs, visitors), "left_semi"))
 
 
 def _write_by_bucket(rows: DataFrame, path: str, buckets: int) -> None:
@@ -200,32 +201,33 @@ def refresh_increment(
     # 1. Store the increment's leads; the lead store now holds increments 1..inc.
     new_leads = leads.filter(F.col("visitor_id").isNotNull()).select("visitor_id", *LEAD_COLUMNS)
     _write_by_bucket(new_leads, f"{store}/leads/inc={inc}", buckets)
+    stored_leads = spark.read.parquet(f"{store}/leads").filter(F.col("inc") <= inc)
 
     # 2. Visitors the increment touches: new paid visits (a NULL visitor_id is
-    #    one visitor) and new leads.
+    #    one visitor) and new leads.  Both are read back from the store, so the
+    #    increment's own rows are read and reduced once.
     paid = sessions.filter(is_paid("medium"))
-    newest_paid = pick_first(
-        paid, ["visitor_id"], latest_visit_key(), ["visit_date", "source", "medium", "campaign"]
-    ).select(
-        "visitor_id",
-        "visit_date",
-        F.col("source").alias("utm_source"),
-        F.col("medium").alias("utm_medium"),
-        F.col("campaign").alias("utm_campaign"),
-    )
-    touched = (
-        newest_paid.select("visitor_id")
-        .unionByName(new_leads.select("visitor_id"))
-        .distinct()
-        .withColumn("bucket", bucket_of(["visitor_id"], buckets))
+    newest_paid = write_table(
+        pick_first(paid, ["visitor_id"], latest_visit_key(), ["visit_date", "source", "medium", "campaign"]).select(
+            "visitor_id",
+            "visit_date",
+            F.col("source").alias("utm_source"),
+            F.col("medium").alias("utm_medium"),
+            F.col("campaign").alias("utm_campaign"),
+        ),
+        f"{store}/clicks/inc={inc}",
     )
+    lead_authors = stored_leads.filter(F.col("inc") == inc).select("visitor_id").distinct()
+    touched = newest_paid.select("visitor_id").unionByName(lead_authors)
+    in_play = [r.bucket for r in touched.select(bucket_of(["visitor_id"], buckets).alias("bucket")).distinct().collect()]
 
     # 3. Their last paid visit: the later of the stored one and the new ones.
     log = _touch_log(spark, store, inc, compact_every)
-    before = _latest_touches(log, touched)
+    replaced = _latest_touches(log, touched, in_play)
     candidates = newest_paid
-    if before is not None:
-        candidates = candidates.unionByName(before.select(*VISIT_COLUMNS))
+    if replaced is not None:
+        replaced = write_table(replaced, f"{store}/replaced/inc={inc}")
+        candidates = candidates.unionByName(replaced.select(*VISIT_COLUMNS))
     visits = pick_first(
         candidates,
         ["visitor_id"],
@@ -234,13 +236,7 @@ def refresh_increment(
     )
 
     # 4. Attach the earliest qualifying lead among all stored leads of these visitors.
-    stored_leads = spark.read.parquet(f"{store}/leads").filter(F.col("inc") <= inc)
-    visit_ids = visits.select("visitor_id").filter(F.col("visitor_id").isNotNull()).withColumn(
-        "bucket", bucket_of(["visitor_id"], buckets)
-    )
-    their_leads = stored_leads.join(
-        F.broadcast(visit_ids.select("bucket").distinct()), "bucket", "left_semi"
-    ).join(visit_ids.select("visitor_id"), "visitor_id", "left_semi")
+    their_leads = stored_leads.filter(F.col("bucket").isin(in_play)).join(touched, "visitor_id", "left_semi")
     attributed = keep_earliest_lead(join_later_leads(visits, their_leads.select("visitor_id", *LEAD_COLUMNS)))
     _write_by_bucket(attributed, f"{store}/touches/inc={inc}", buckets)
 
@@ -248,7 +244,6 @@ def refresh_increment(
     #    It is stored with the increment, as both the days and their sums are read from it.
     now = spark.read.parquet(f"{store}/touches/inc={inc}")
     changes = _contributions(now.select(*ATTRIBUTION_COLUMNS), 1).unionByName(_spend_contributions(ads))
-    replaced = _latest_touches(log, now.select("visitor_id", "bucket"))
     if replaced is not None:
         changes = changes.unionByName(_contributions(replaced, -1))
     delta = write_table(_sum_counters(changes), f"{store}/deltas/inc={inc}")

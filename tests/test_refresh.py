@@ -108,6 +108,30 @@ def test_only_changed_days_are_written(spark, store):
     assert days == {date(2023, 6, 1), date(2023, 6, 7)}
 
 
+def _counted(df, reads):
+    """The same rows; ``reads`` grows by one whenever one of them is read."""
+
+    def count(batches):
+        for batch in batches:
+            reads.add(batch.num_rows)
+            yield batch
+
+    return df.mapInArrow(count, df.schema)
+
+
+def test_each_row_of_an_increment_is_read_once(spark, store):
+    for k in range(2):
+        sessions, leads, ads = _increment(spark, k)
+        reads = {name: spark.sparkContext.accumulator(0) for name in ("sessions", "leads", "ads")}
+        ads = ads | {"yandex": _counted(ads["yandex"], reads["ads"])}
+        increment = _counted(sessions, reads["sessions"]), _counted(leads, reads["leads"]), ads
+        refresh_increment(spark, store, k + 1, *increment, buckets=4)
+        assert {name: n.value for name, n in reads.items()} == {
+            "sessions": len(SESSIONS[k]), "leads": len(LEADS[k]), "ads": len(ADS[k])
+        }
+    assert_same_rows(stored_daily(spark, store).collect(), _rebuilt(spark, 2).collect(), "read once")
+
+
 def test_committed_increment_is_skipped(spark, store):
     assert refresh_increment(spark, store, 1, *_increment(spark, 0), buckets=4)
     assert not refresh_increment(spark, store, 1, *_increment(spark, 0), buckets=4)
