@@ -9,8 +9,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from adcredit.operators.funnel import cost_funnel
+from adcredit.operators.traffic import count_new_visitors
 from adcredit.plans import economics, traffic
 from adcredit.plans.campaigns import ad_spend_by_platform
+from adcredit.sources import read_sessions
 from adcredit.sources.sinks import checkpoint_dir, export_csv, output_path, read_csv_text, store
 
 # Columns each report is sorted by, all descending with missing values first.
@@ -34,18 +36,23 @@ PLACES = {"avg_daily_visits": 1}
 
 
 def dashboard_reports(spark: SparkSession, tables_dir: str) -> dict[str, DataFrame]:
-    """Every report in its own order; visits are attributed once for the two that need it."""
+    """Every report in its own order.
+
+    Visits are counted once for the seven reports on traffic, and attributed once for the two on profit.
+    """
     checkpoint_dir(spark)
+    counted = count_new_visitors(read_sessions(spark, tables_dir)).checkpoint()
+    authors = traffic.lead_authors(spark, tables_dir).checkpoint()
     funnel = cost_funnel(economics.costed_visits(spark, tables_dir)).checkpoint()
     reports = {
-        "traffic_totals": traffic.traffic_totals(spark, tables_dir),
-        "visitors_by_source": traffic.visitors_by_source(spark, tables_dir),
-        "channel_overview": traffic.channel_overview(spark, tables_dir),
-        "daily_traffic": traffic.daily_traffic(spark, tables_dir),
-        "weekly_traffic": traffic.weekly_traffic(spark, tables_dir),
-        "monthly_traffic": traffic.monthly_traffic(spark, tables_dir),
-        "lead_authors": traffic.lead_authors(spark, tables_dir),
-        "click_to_lead_conversion": traffic.click_to_lead_conversion(spark, tables_dir),
+        "traffic_totals": traffic.traffic_totals(spark, tables_dir, counted),
+        "visitors_by_source": traffic.visitors_by_source(spark, tables_dir, counted),
+        "channel_overview": traffic.channel_overview(spark, tables_dir, counted),
+        "daily_traffic": traffic.daily_traffic(spark, tables_dir, counted),
+        "weekly_traffic": traffic.weekly_traffic(spark, tables_dir, counted),
+        "monthly_traffic": traffic.monthly_traffic(spark, tables_dir, counted),
+        "lead_authors": authors,
+        "click_to_lead_conversion": traffic.click_to_lead_conversion(spark, tables_dir, counted, authors),
         "lead_to_purchase_conversion": traffic.lead_to_purchase_conversion(spark, tables_dir),
         "ad_spend_by_platform": ad_spend_by_platform(spark, tables_dir),
         "source_roi": economics.roi_by_source(funnel),

@@ -1,4 +1,8 @@
-"""Dashboard traffic and lead-conversion reports."""
+"""Dashboard traffic and lead-conversion reports.
+
+Reports on visits take ``counted``, the visits' ``count_new_visitors``, where
+a job has it for several of them; otherwise they read the visits themselves.
+"""
 
 from __future__ import annotations
 
@@ -8,29 +12,29 @@ from pyspark.sql import functions as F
 from adcredit.functions.dates import calendar_date, iso_week, iso_weekday, month_name, week_end, week_start
 from adcredit.functions.numbers import percent, rounded_ratio
 from adcredit.functions.rules import PURCHASE_RULES, done_or_won
-from adcredit.operators.traffic import visits_and_visitors
+from adcredit.operators.traffic import all_visits, distinct_visitors, visits_and_visitors
 from adcredit.plans import sqltext as S
 from adcredit.sources import read_leads, read_sessions
 
 
-def traffic_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+def traffic_totals(spark: SparkSession, tables_dir: str, counted: DataFrame | None = None) -> DataFrame:
     """All recorded visits and distinct visitors."""
-    return read_sessions(spark, tables_dir).agg(
-        F.count(F.lit(1)).alias("total_visits_count"),
-        F.count_distinct("visitor_id").alias("unique_visitors_count"),
+    sessions = read_sessions(spark, tables_dir) if counted is None else counted
+    return sessions.agg(
+        all_visits(sessions).alias("total_visits_count"),
+        distinct_visitors(sessions, "all").alias("unique_visitors_count"),
     )
 
 
-def visitors_by_source(spark: SparkSession, tables_dir: str) -> DataFrame:
+def visitors_by_source(spark: SparkSession, tables_dir: str, counted: DataFrame | None = None) -> DataFrame:
     """Distinct visitors per traffic source as stored."""
-    return (
-        read_sessions(spark, tables_dir)
-        .groupBy(F.col("source").alias("utm_source"))
-        .agg(F.count_distinct("visitor_id").alias("unique_visitors"))
+    sessions = read_sessions(spark, tables_dir) if counted is None else counted
+    return sessions.groupBy(F.col("source").alias("utm_source")).agg(
+        distinct_visitors(sessions, "source").alias("unique_visitors")
     )
 
 
-def channel_overview(spark: SparkSession, tables_dir: str) -> DataFrame:
+def channel_overview(spark: SparkSession, tables_dir: str, counted: DataFrame | None = None) -> DataFrame:
     """Visitors, visits and share of all visits per (source, medium).
 
     The grand total comes from a window over the aggregated channels (one
@@ -39,8 +43,9 @@ def channel_overview(spark: SparkSession, tables_dir: str) -> DataFrame:
     equals total_visits; ``channel_avg_daily_visits`` has the true average.
     """
     channels = visits_and_visitors(
-        read_sessions(spark, tables_dir),
+        read_sessions(spark, tables_dir) if counted is None else counted,
         [F.col("source").alias("utm_source"), F.col("medium").alias("utm_medium")],
+        "channel",
     )
     everything = Window.partitionBy()
     return channels.select(
@@ -67,27 +72,29 @@ def channel_avg_daily_visits(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def daily_traffic(spark: SparkSession, tables_dir: str) -> DataFrame:
+def daily_traffic(spark: SparkSession, tables_dir: str, counted: DataFrame | None = None) -> DataFrame:
     """Visitors and visits per calendar day, source and medium."""
     return visits_and_visitors(
-        read_sessions(spark, tables_dir),
+        read_sessions(spark, tables_dir) if counted is None else counted,
         [
             F.col("source").alias("utm_source"),
             F.col("medium").alias("utm_medium"),
             calendar_date("visit_date").alias("visit_date"),
         ],
+        "day",
     )
 
 
-def weekly_traffic(spark: SparkSession, tables_dir: str) -> DataFrame:
+def weekly_traffic(spark: SparkSession, tables_dir: str, counted: DataFrame | None = None) -> DataFrame:
     """Visitors and visits per ISO week, source and medium."""
     grouped = visits_and_visitors(
-        read_sessions(spark, tables_dir),
+        read_sessions(spark, tables_dir) if counted is None else counted,
         [
             week_start("visit_date").alias("week_start"),
             F.col("source").alias("utm_source"),
             F.col("medium").alias("utm_medium"),
         ],
+        "week",
     )
     return grouped.select(
         "week_start",
@@ -100,15 +107,16 @@ def weekly_traffic(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def monthly_traffic(spark: SparkSession, tables_dir: str) -> DataFrame:
+def monthly_traffic(spark: SparkSession, tables_dir: str, counted: DataFrame | None = None) -> DataFrame:
     """Visitors and visits per calendar month, source and medium."""
     grouped = visits_and_visitors(
-        read_sessions(spark, tables_dir),
+        read_sessions(spark, tables_dir) if counted is None else counted,
         [
             F.col("source").alias("utm_source"),
             F.col("medium").alias("utm_medium"),
             F.trunc(calendar_date("visit_date"), "month").alias("month_start"),
         ],
+        "month",
     )
     return grouped.select(
         "utm_source",
@@ -138,15 +146,19 @@ def lead_authors(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_leads(spark, tables_dir).agg(F.count_distinct("visitor_id").alias("unique_lead_authors"))
 
 
-def click_to_lead_conversion(spark: SparkSession, tables_dir: str) -> DataFrame:
+def click_to_lead_conversion(
+    spark: SparkSession, tables_dir: str, counted: DataFrame | None = None, authors: DataFrame | None = None
+) -> DataFrame:
     """Lead authors as a percentage of all distinct visitors.
 
     The lead-author count is a scalar subquery beside the visitor count.
     Lead authors are not matched to visitors, so the rate can pass 100.
+    ``authors`` is the result of ``lead_authors``, where a job has it.
     """
-    authors = read_leads(spark, tables_dir).agg(F.count_distinct("visitor_id"))
-    both = read_sessions(spark, tables_dir).agg(
-        F.count_distinct("visitor_id").alias("total_unique_visitors"),
+    authors = lead_authors(spark, tables_dir) if authors is None else authors
+    sessions = read_sessions(spark, tables_dir) if counted is None else counted
+    both = sessions.agg(
+        distinct_visitors(sessions, "all").alias("total_unique_visitors"),
         authors.scalar().alias("total_lead_authors"),
     )
     return both.withColumn(
