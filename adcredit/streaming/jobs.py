@@ -258,13 +258,13 @@ def stream_last_paid_click(spark: SparkSession, tables_dir: str, max_files_per_t
         "closing_reason",
         "status_id",
     )
-    events = visits.unionByName(leads).filter(F.col("visitor_id").isNotNull())
+    # Other visits change no attribution, so they are left out before a batch is kept and shuffled.
+    counts = (F.col("kind") == "lead") | (is_paid("utm_medium") & F.col("visit_date").isNotNull())
+    events = visits.unionByName(leads).filter(F.col("visitor_id").isNotNull() & counts)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
-        paid = batch.filter(
-            (F.col("kind") == "visit") & is_paid("utm_medium") & F.col("visit_date").isNotNull()
-        )
+        paid = batch.filter(F.col("kind") == "visit")
         merge_state(
             spark, visit_state, paid, ["visitor_id"], _visit_rank, ["visitor_id", "visit_date", *UTM], "min"
         )

@@ -8,6 +8,7 @@ end with exactly the batch answer over all files.
 from __future__ import annotations
 
 import tempfile
+from datetime import datetime
 from pathlib import Path
 
 import pytest
@@ -16,6 +17,7 @@ from pyspark.sql import functions as F
 from adcredit.plans import campaigns, leads as lead_jobs
 from adcredit.plans.ingest import ingest_sessions
 from adcredit.sources import read_ads
+from adcredit.sources.schemas import LEADS_SCHEMA, SESSIONS_SCHEMA
 from adcredit.streaming import jobs
 from tests.conftest import assert_same_rows
 
@@ -157,3 +159,33 @@ def test_journey_state_is_on_disk_and_settings_are_given_back(spark, data_root):
     assert dict(spark.conf.getAll) == before
     _, progress = jobs._places(spark, "stream_visit_journeys", tables_dir)
     assert "RocksDBStateStoreProvider" in spark.read.text(f"{progress}/offsets/0").agg(F.array_join(F.collect_list("value"), "")).first()[0]
+
+
+def test_only_new_paid_visits_and_leads_are_attributed_again(spark, tmp_path, monkeypatch):
+    """Made-up visits and leads; those without a visitor, a date or a paid medium change nothing."""
+    noon, later = datetime(2023, 6, 1, 12), datetime(2023, 6, 2, 12)
+
+    def land(visits, leads):
+        for name, rows, schema in (("sessions", visits, SESSIONS_SCHEMA), ("leads", leads, LEADS_SCHEMA)):
+            spark.createDataFrame(rows, schema).coalesce(1).write.mode("append").parquet(str(tmp_path / f"{name}.parquet"))
+
+    attributed, merge = [], jobs.merge_state
+
+    def noted(session, path, updates, *args, **kw):
+        if path.endswith("/result"):
+            attributed.append(sorted(r.visitor_id for r in updates.collect()))
+        merge(session, path, updates, *args, **kw)
+
+    monkeypatch.setattr(jobs, "merge_state", noted)
+    click = ("v1", noon, "vk", "cpc", "a", None)
+    land([click, click, ("v2", noon, "vk", "cpm", None, None), (None, noon, "vk", "cpc", "a", None)], [])
+    jobs.stream_last_paid_click(spark, str(tmp_path))
+    land(
+        [("v1", later, "google", "organic", None, None), ("v1", None, "vk", "cpc", "b", None), ("v3", later, "vk", None, None, None)],
+        [("v2", "L1", later, None, None, None), ("v2", "L1", later, None, None, None), (None, "L2", later, 5, "", 142)],
+    )
+    rows = jobs.stream_last_paid_click(spark, str(tmp_path)).collect()
+    assert attributed == [["v1", "v2"], ["v2"]]
+    assert sorted(map(tuple, rows)) == [
+        ("v1", noon, "vk", "cpc", "a", None, None, None), ("v2", noon, "vk", "cpm", None, "L1", later, None)
+    ]
